@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import from_units
 
+EPOCH = date(1970, 1, 1)
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -36,6 +38,11 @@ def elapsed_micros(start: Column, end: Column) -> Column:
     return (elapsed_seconds(start, end) * MICROS_PER_SECOND).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A wall-clock time as microseconds since ``EPOCH``."""
+    return elapsed_micros(midnight(EPOCH), time)
+
+
 def elapsed_minutes(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to a later ``end``, rounded half up to decimal(10,2)."""
     hundredth = MICROS_PER_MINUTE // 100
@@ -48,3 +55,8 @@ def slot_start(time: Column, minutes: int) -> Column:
     day_start = time.cast("date").cast("timestamp_ntz")
     slot = F.floor((time - day_start).cast("bigint") / (60 * minutes))
     return day_start + seconds_interval(60 * minutes) * slot
+
+
+def days_between(first: date, last: date) -> Column:
+    """An array of the dates from ``first`` to ``last``."""
+    return F.sequence(F.lit(first), F.lit(last))

@@ -1,9 +1,10 @@
 """Joins of a large, possibly skewed table to a lookup of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024**2
 SALTS = 32
@@ -12,12 +13,20 @@ _BYTES_PER_FIELD = 16
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """An upper estimate of the memory that flat rows take, from their count and the length of their text."""
-    size = F.count("*") * _BYTES_PER_FIELD * (len(rows.columns) + 1)
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.zeroifnull(F.sum(F.octet_length(name)))
-    return rows.agg(size).collect()[0][0]
+    """An upper estimate of the memory that rows take, from their count and the length of their text."""
+    return rows.agg(F.expr(" + ".join(_size_terms(rows.schema)))).collect()[0][0]
+
+
+def _size_terms(struct: StructType, prefix: str = "") -> Iterator[str]:
+    yield f"count(*) * {_BYTES_PER_FIELD * (len(struct) + 1)}"
+    for field in struct:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            yield from _size_terms(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            yield f"zeroifnull(sum(octet_length({name})))"
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            yield f"zeroifnull(sum(octet_length(to_json({name})))) * {_BYTES_PER_FIELD}"
 
 
 def join_lookup(

@@ -1,6 +1,6 @@
 """Work that needs a total order, without a window over the whole table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,27 +26,35 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pin_as_table(ranged.drop("_tie").sortWithinPartitions(*order).withColumns(places))
 
 
-def _with_earlier_totals(slices: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Add each aggregate in ``totals`` summed over all earlier slices; the window sees one row per slice."""
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = slices.groupBy(SLICE).agg(*(total.alias(name) for name, total in totals.items()))
-    offsets = per_slice.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in totals})
-    return join_lookup(slices, pin(offsets), [SLICE])
-
-
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Put a gapless number from 1 in front of the rows, ascending by ``order``, in a single shuffle."""
-    slices = _with_earlier_totals(sorted_slices(rows, order), {name: F.count("*")})
-    return slices.select((F.col(name) + F.col(SLICE_ROW) + 1).alias(name), *rows.columns)
+    slices = sorted_slices(rows, order)
+    earlier = pin(_before_each_slice(slices.withColumn(name, F.lit(1)), [name], F.sum))
+    number = F.zeroifnull(name) + F.col(SLICE_ROW) + 1
+    return join_lookup(slices, earlier, [SLICE]).select(number.alias(name), *rows.columns)
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str]) -> DataFrame:
-    """Add running sums along ``order``, each row included. ``sums`` maps new columns to summed columns."""
-    totals = {name: F.sum(summed) for name, summed in sums.items()}
-    slices = _with_earlier_totals(sorted_slices(rows, order), totals)
+def accumulate(
+    rows: DataFrame, order: Sequence[Column | str], names: Sequence[str], merge: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """Replace the named columns by their running aggregate along ``order``, each row included.
+
+    ``merge`` is an aggregate that also combines its own results, such as a sum or a union of sketches.
+    Each slice starts from a seed row that holds everything before it.
+    """
+    slices = sorted_slices(rows, order)
+    seeds = _before_each_slice(slices, names, merge).withColumn(SLICE_ROW, F.lit(-1))
     so_far = Window.partitionBy(SLICE).orderBy(SLICE_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + total.over(so_far) for name, total in totals.items()}
-    return slices.withColumns(running).drop(SLICE, SLICE_ROW)
+    seeded = slices.unionByName(seeds, allowMissingColumns=True)
+    running = seeded.withColumns({name: merge(name).over(so_far) for name in names})
+    return running.where(F.col(SLICE_ROW) >= 0).select(*rows.columns)
+
+
+def _before_each_slice(slices: DataFrame, names: Sequence[str], merge: Callable[[str], Column]) -> DataFrame:
+    """The named columns merged over all earlier slices. The window sees one row per slice."""
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = slices.groupBy(SLICE).agg(*(merge(name).alias(name) for name in names))
+    return per_slice.withColumns({name: merge(name).over(earlier) for name in names})
 
 
 def top_per_group(

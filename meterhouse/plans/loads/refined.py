@@ -97,6 +97,13 @@ def build_refined(
     return report_headlines(warehouse)
 
 
+def rebuild_stored_reports(spark: SparkSession, location: Location, *, day: date = REPORT_DAY) -> DataFrame:
+    """Rebuild the five reports of an existing warehouse from its stored layers, as after a reload."""
+    warehouse = Warehouse.existing(spark, location)
+    rebuild_reports(warehouse, warehouse.raw.read(), day)
+    return report_headlines(warehouse)
+
+
 def describe_layers(
     spark: SparkSession, data_dir: str, *, location: Location = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

@@ -18,14 +18,14 @@ _TIE_BREAK = ("pickup_ts", "dropoff_ts", "distance_mi", "distance_km", "duration
 
 def longest_by(trips: DataFrame, criterion: str) -> DataFrame:
     """The one longest trip, found without a sort. Ties go to the earliest pickup, then to smaller values."""
-    return trips.orderBy(F.desc(CRITERIA[criterion]), *_TIE_BREAK).limit(1)
+    shown = [name for name in ("trip_id", "pickup_date", *_TIE_BREAK) if name in trips.columns]
+    return trips.select(*shown).orderBy(F.desc(CRITERIA[criterion]), *_TIE_BREAK).limit(1)
 
 
 def record_trips(trips: DataFrame) -> DataFrame:
     """The longest trip by each criterion, labelled. A trip that wins both appears twice."""
-    shown = trips.select("trip_id", "pickup_date", *_TIE_BREAK)
     by_distance, by_duration = (
-        longest_by(shown, criterion).select(F.lit(criterion).alias("criterion"), "*") for criterion in CRITERIA
+        longest_by(trips, criterion).select(F.lit(criterion).alias("criterion"), "*") for criterion in CRITERIA
     )
     return by_distance.unionByName(by_duration)
 

@@ -10,6 +10,7 @@ from meterhouse.operators.distribution import WEIGHT, Distribution, total_weight
 from meterhouse.plans.reports.days import REPORT_DAY, activity_counts
 from meterhouse.sources.inputs import read_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
+from meterhouse.warehouse.layout import Location, Warehouse
 
 # More days than lie between any two dates with four-digit years.
 _DAYS_SPAN = 4_000_000
@@ -43,3 +44,8 @@ def answer_questions(
 ) -> DataFrame:
     """Answer the four standing questions from the trusted trips themselves, not from stored reports."""
     return standing_answers(read_trips(spark, data_dir, limits), day)
+
+
+def answer_from_warehouse(spark: SparkSession, location: Location, *, day: date = REPORT_DAY) -> DataFrame:
+    """Answer the four standing questions from the trusted table of an existing warehouse."""
+    return standing_answers(Warehouse.existing(spark, location).trusted.read(), day)

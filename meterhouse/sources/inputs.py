@@ -1,5 +1,7 @@
 """The input tables of a data folder. Each is ``<name>.parquet``: one Parquet file or a folder of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.schemas import RAW_COLUMNS, TRIP_COLUMNS, Columns, ddl
@@ -20,9 +22,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record, unfiltered."""
-    return read_input(spark, data_dir, "raw_trips")
+def read_raw(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Every raw record, valid or not, of the named source files or of all."""
+    raw = read_input(spark, data_dir, "raw_trips")
+    return raw if files is None else raw.where(raw.source_file.isin(list(files)))
 
 
 def read_trips(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

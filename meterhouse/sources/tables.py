@@ -135,10 +135,12 @@ class KeyedTable(Table):
             for folder in {file.split("/")[-2] for file in left_over}:
                 self._write_empty(f"{self.path}/{folder}")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, or replace the stored ones that have the same key."""
-        rows = pin(rows)
-        self.replace(rows.select(*self.key), rows)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert rows, or replace the stored ones that have the same key. Returns the rows, pinned."""
+        placed = rows.withColumn(self.partition, self.partition_value).hint("rebalance", self.partition)
+        rows = pin(placed.drop(self.partition))
+        self.replace(rows, rows)
+        return rows
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, keys.select(*self.key), self.key, how, nulls_match=True)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -32,7 +32,6 @@ JOURNAL_COLUMNS: Columns = {
     "rows_before": "bigint",
     "rows_after": "bigint",
     "last_trip_id": "bigint",
-    "run_no": "int",
     "load_no": "int",
     "recorded_at": "timestamp",
 }
@@ -78,8 +77,7 @@ class Wave:
 class Layer:
     """A table replaceable by ``source_file``, with a journal entry for every attempt to load a file.
 
-    One instance stands for one run. All state lives in the two tables, so a new run can pick up where a
-    stopped one left off.
+    All state lives in the two tables, so any run can pick up where a stopped one left off.
     """
 
     def __init__(self, entry: CatalogEntry, journal: Table, rows_per_wave: int = ROWS_PER_WAVE):
@@ -87,11 +85,15 @@ class Layer:
         self.table: KeyedTable = entry.table
         self.journal = journal
         self._rows_per_wave = rows_per_wave
-        self._run_no: int | None = None
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def with_columns(self, extra: Columns) -> "Layer":
+        """The same layer, reading and writing some more columns."""
+        entry = replace(self.entry, table=self.table.with_columns(extra))
+        return Layer(entry, self.journal, self._rows_per_wave)
+
     def clear(self) -> None:
         """Empty the layer. The journal goes first, so that it never vouches for rows that are gone."""
         for table in (self.journal, self.table):
@@ -126,7 +128,7 @@ class Layer:
         """
         if not self.table.exists():
             return at_least
-        floor = max(at_least, self._highest("last_trip_id")[0] + 1)
+        floor = max(at_least, self._highest("last_trip_id") + 1)
         stray = self.read().where(F.col("trip_id") >= floor).agg(F.max("trip_id")).collect()[0][0]
         return floor if stray is None else stray + 1
 
@@ -139,19 +141,18 @@ class Layer:
         fails, each of its partitions is retried alone; ``LoadError`` follows once all others are in.
         """
         attempts = pin(attempts.withColumn("file_group", self.table.partition_value))
-        last_run, last_load = self._highest("run_no", "load_no")
-        self._run_no = self._run_no or last_run + 1
+        load_no = self._highest("load_no") + 1
 
         errors = []
         for wave in self._plan(attempts):
-            if self._try(wave, rows_of, last_load + 1, tries=1):
+            if self._try(wave, rows_of, load_no, tries=1):
                 alone = (Wave(attempts, [group]) for group in wave.groups)
-                errors += filter(None, (self._try(part, rows_of, last_load + 1, RETRIES) for part in alone))
+                errors += filter(None, (self._try(part, rows_of, load_no, RETRIES) for part in alone))
         self.entry.sync()
         if errors:
             raise LoadError(f"Gave up on {len(errors)} partitions of {self.entry.name}.") from errors[0]
 
-        entries = self.journal.read().where(F.col("load_no") == last_load + 1)
+        entries = self.journal.read().where(F.col("load_no") == load_no)
         self._log(entries)
         return entries
 
@@ -194,22 +195,17 @@ class Layer:
         last_id = F.max("trip_id") if "trip_id" in self.table.columns else F.lit(None)
         after = self._stored(wave).agg(F.count("*").alias("rows_after"), last_id.alias("last_trip_id"))
         outcome = "CASE WHEN reason IS NOT NULL THEN 'failed' WHEN rows_after = 0 THEN 'cleared' ELSE 'replaced' END"
-        stamps = {
-            "outcome": F.expr(outcome),
-            "run_no": F.lit(self._run_no),
-            "load_no": F.lit(load_no),
-            "recorded_at": F.current_timestamp(),
-        }
+        stamps = {"outcome": F.expr(outcome), "load_no": F.lit(load_no), "recorded_at": F.current_timestamp()}
         entries = entries.join(after, "source_file", "left").fillna(0, ["rows_before", "rows_after"])
         self.journal.append(entries.withColumns(stamps).hint("rebalance"))
 
     def _stored(self, wave: Wave):
         return self.table.read_partitions(wave.partitions).groupBy("source_file")
 
-    def _highest(self, *names: str) -> Sequence[int]:
+    def _highest(self, name: str) -> int:
         if not self.journal.exists():
-            return [0] * len(names)
-        return self.journal.read().agg(*(F.zeroifnull(F.max(name)) for name in names)).collect()[0]
+            return 0
+        return self.journal.read().agg(F.zeroifnull(F.max(name))).collect()[0][0]
 
     def _log(self, entries: DataFrame) -> None:
         """Log the first entries, failures before the others. The journal has them all."""
@@ -223,7 +219,7 @@ class Layer:
 
 
 def require_loaded(entries: DataFrame) -> None:
-    """Raise ``LoadError`` if any of these journal entries is a failure."""
-    failures = entries.where("outcome = 'failed'").take(5)
+    """Raise ``LoadError`` if any of these load attempts or journal entries was refused."""
+    failures = entries.where("reason IS NOT NULL").take(5)
     if failures:
         raise LoadError("; ".join(f"{entry.source_file}: {entry.reason}" for entry in failures))

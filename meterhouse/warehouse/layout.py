@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.functions.file_names import file_group
 from meterhouse.operators.constraints import require_key
@@ -55,11 +56,13 @@ class Warehouse:
         """The warehouse that a job's ``location`` argument stands for."""
         return location if isinstance(location, cls) else cls(spark, location)
 
-    def reopen(self) -> "Warehouse":
-        """The same warehouse for a new run, which knows only what is stored."""
-        return Warehouse(
-            self.spark, self.location, catalog_prefix=self.catalog_prefix, rows_per_wave=self._rows_per_wave
-        )
+    @classmethod
+    def existing(cls, spark: SparkSession, location: "Location") -> "Warehouse":
+        """Like ``at``, but a mistyped location is an error rather than an empty warehouse."""
+        warehouse = cls.at(spark, location)
+        if not warehouse.trusted.table.exists():
+            raise FileNotFoundError(f"There is no trusted table under {warehouse.location}.")
+        return warehouse
 
     @cached_property
     def raw(self) -> Layer:
@@ -108,6 +111,10 @@ class Warehouse:
         group = file_group("source_file")
         return KeyedTable(self.spark, self.path(name), columns, ["source_file"], "file_group", group, sort_by)
 
+    def month_table(self, name: str, columns: Columns, key: Sequence[str], time: str) -> KeyedTable:
+        """A table for upserts by ``key``, partitioned by the month of the year of its key column ``time``."""
+        return KeyedTable(self.spark, self.path(name), columns, key, "month", F.month(F.col(time).cast("date")))
+
     def _namespace(self, name: str) -> Namespace:
         return Namespace(self.catalog_prefix + name, self.path(name), NAMESPACES[name])
 

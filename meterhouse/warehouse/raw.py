@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.ordering import top_per_group
-from meterhouse.session import pin
 from meterhouse.sources.trip_files import read_landed, verify_landed
 from meterhouse.trips.cleaning import without_nan
 from meterhouse.warehouse.layer import Wave
@@ -46,10 +45,7 @@ def load_landed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     ``files`` has ``source_file``, and a ``reason`` for those that failed to land. These, and files that
     are missing or unreadable, are journalled as failed and keep their earlier rows.
     """
-    # Two published names may land under one; it is bad only if both are.
-    reason = F.when(F.count("reason") == F.count("*"), F.min("reason"))
-    names = pin(files.groupBy("source_file").agg(reason.alias("reason")))
-    verified = verify_landed(names, warehouse.landing)
+    verified = verify_landed(files, warehouse.landing)
 
     def rows_of(wave: Wave) -> DataFrame:
         return as_deliveries(read_landed(wave.accepted, warehouse.landing, wave.input_rows))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import percentage
 from meterhouse.operators.constraints import refuse_nulls
-from meterhouse.session import pin
+from meterhouse.session import pin, run_together
 from meterhouse.trips.cleaning import (
     REQUIRED_COLUMNS,
     overflow_checks,
@@ -22,7 +22,7 @@ from meterhouse.trips.cleaning import (
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid
 from meterhouse.warehouse.layer import Wave
 from meterhouse.warehouse.layout import Warehouse
-from meterhouse.warehouse.raw import DELIVERY, as_deliveries, latest_per_file
+from meterhouse.warehouse.raw import DELIVERY, as_deliveries, latest_per_file, load_deliveries
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +47,8 @@ def load_audited(
     warehouse: Warehouse, attempts: DataFrame, raw: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Load some of ``audit_deliveries(raw)``, at most one per file, and return the journal entries."""
-    raw = as_deliveries(raw)
-    return warehouse.trusted.load(attempts, lambda wave: new_trips(warehouse, wave.own_rows(raw), limits))
+    layer, raw = warehouse.trusted, as_deliveries(raw)
+    return layer.load(attempts, lambda wave: new_trips(wave.own_rows(raw), limits, layer.next_trip_id()))
 
 
 def load_unfinished(
@@ -65,6 +65,12 @@ def load_unfinished(
     return load_audited(warehouse, attempts, raw, limits)
 
 
+def load_both_layers(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
+    """Give the raw and the trusted layer those files of ``raw`` that they do not hold yet."""
+    loads = [lambda: load_deliveries(warehouse, raw), lambda: load_unfinished(warehouse, raw, limits)]
+    run_together(warehouse.spark, loads)
+
+
 def load_from_raw_layer(warehouse: Warehouse, files: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Replace the trips of the given raw journal entries' files from the raw layer.
 
@@ -75,7 +81,8 @@ def load_from_raw_layer(warehouse: Warehouse, files: DataFrame, limits: Limits =
     attempts = files.select(*DELIVERY).join(audit, list(DELIVERY), "left").fillna(0, ["input_rows", "valid_rows"])
 
     def rows_of(wave: Wave) -> DataFrame:
-        return new_trips(warehouse, wave.own_rows(raw.read_partitions(wave.partitions)), limits)
+        records = wave.own_rows(raw.read_partitions(wave.partitions))
+        return new_trips(records, limits, warehouse.trusted.next_trip_id())
 
     return warehouse.trusted.load(attempts, rows_of)
 
@@ -107,10 +114,10 @@ def load_quarantine(
     return warehouse.quarantine.load(attempts, lambda wave: rejected_rows(wave.own_rows(raw), limits))
 
 
-def new_trips(warehouse: Warehouse, raw: DataFrame, limits: Limits, first_id: int | None = None) -> DataFrame:
-    """The valid trips of ``raw`` as the layer stores them, with ids that it has not used yet."""
+def new_trips(raw: DataFrame, limits: Limits, first_id: int) -> DataFrame:
+    """The valid trips of audited records as the layer stores them, with ids from ``first_id`` up."""
     trips = refuse_nulls(trusted_trips(raw, limits, audited=True), REQUIRED_COLUMNS)
-    return with_trip_ids(trips, first_id or warehouse.trusted.next_trip_id())
+    return with_trip_ids(trips, first_id)
 
 
 def finalize(warehouse: Warehouse) -> DataFrame:
