@@ -1,18 +1,19 @@
 """Connected components, of a graph and of points that lie near each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.ordering import sort_evenly
 from meterhouse.session import pin, pin_as_table
 
 # Half of a grid cell's eight neighbours; the other half see it from their side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
-_CELLS_PER_BLOCK = 360
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (``a``, ``b``) to its component's smallest node, the ``root``.
@@ -42,34 +43,55 @@ def _are_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def drop_lone_points(points: DataFrame, by: Sequence[str], x: str, radius: int) -> DataFrame:
-    """Drop points that certainly have no other point of their group within ``radius`` along ``x``.
-
-    Only a hash of group and coarse block is shuffled. Hash collisions and points at a block's edge are
-    kept, so nothing that has a neighbour is lost.
-    """
-    block = radius * _CELLS_PER_BLOCK
-    offset = F.pmod(x, F.lit(block))
-    marked = points.withColumn("_block", F.xxhash64(*by, F.col(x) - offset))
-    crowded = marked.groupBy("_block").agg((F.count("*") > 1).alias("_crowded")).where("_crowded")
-    known = join_lookup(marked, pin_as_table(crowded), ["_block"], "left")
-    return known.where(F.col("_crowded") | (offset < radius) | (offset >= block - radius)).select(*points.columns)
-
-
 def cluster_nearby(points: DataFrame, by: Sequence[str], x: str, y: str, radius: int) -> DataFrame:
-    """Add a ``cluster`` label that is shared by all points connected through a chain of links.
+    """The points that may have company, with a ``cluster`` label shared along every chain of links.
 
     Two points are linked if they agree in ``by``, null equalling null, and differ by at most ``radius`` in
-    both of the whole-number columns ``x`` and ``y``. No pairs are formed: the points of a grid cell as wide
-    as the radius are all linked, so only the links between adjacent cells need finding.
+    both of the non-null bigint columns ``x`` and ``y``. Every linked point is returned; a few lone ones may be.
+
+    No pairs are formed. One sorted sweep settles nearly all points. The others are put on a grid as wide as
+    the radius, where the points of a cell are all linked and only links between adjacent cells need finding.
     """
-    u, v = F.pmod(x, F.lit(radius)), F.pmod(y, F.lit(radius))
-    placed = pin_as_table(points).withColumn("node", _cell(F.struct(*by), F.col(x) - u, F.col(y) - v))
-    edges = _links_between_cells(placed.select("node.*", u.alias("u"), v.alias("v")), radius)
+    swept = pin_as_table(_sweep(points, by, x, y, radius))
+    left, bottom = (F.col(name) - F.pmod(name, F.lit(radius)) for name in ("_anchor_x", "_anchor_y"))
+    placed = swept.withColumn("node", _cell(F.struct(*by), left, bottom))
+    offsets = [F.pmod(x, F.lit(radius)).alias("u"), F.pmod(y, F.lit(radius)).alias("v")]
+    edges = _links_between_cells(placed.where("NOT _settled").select("node.*", *offsets), radius)
     labelled = join_lookup(placed, connected_components(edges), ["node"], "left")
     return labelled.select(*points.columns, F.coalesce("root", "node").alias("cluster"))
 
 
+def _sweep(points: DataFrame, by: Sequence[str], x: str, y: str, radius: int) -> DataFrame:
+    """Cut each group, sorted by ``x``, into runs at the gaps that no link can cross.
+
+    A run is ``_settled`` if it lies inside one Arrow batch and each point links to the next. It is then one
+    whole cluster, anchored at its first point, or is dropped if it has no other. All remaining points are
+    their own anchors. Range partitioning lets even a single huge group fill all tasks.
+    """
+
+    def label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, xs, ys = (batch[name].to_numpy() for name in ("_group", x, y))
+            starts = np.r_[True, (np.diff(group) != 0) | (np.diff(xs) > radius)]
+            run, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+
+            unlinked = np.abs(np.diff(ys)) > radius
+            for name in by:
+                # Two groups may share a hash.
+                unlinked |= np.diff(batch[name].dictionary_encode("encode").indices.to_numpy()) != 0
+            settled = np.bincount(run, np.r_[False, unlinked] & ~starts) == 0
+            settled[[0, -1]] = False
+
+            anchor = np.where(settled[run], first[run], np.arange(len(run)))
+            for name, values in (("_anchor_x", xs[anchor]), ("_anchor_y", ys[anchor]), ("_settled", settled[run])):
+                batch = batch.append_column(name, pa.array(values))
+            yield batch.filter(~(settled & (np.bincount(run) == 1))[run])
+
+    hashed = points.withColumn("_group", F.xxhash64(*by))
+    labelled = hashed.selectExpr("*", "0L AS _anchor_x", "0L AS _anchor_y", "false AS _settled")
+    return sort_evenly(hashed, ["_group", x, y]).mapInArrow(label_runs, labelled.schema)
+
+
 def _cell(key: Column, left: Column, bottom: Column) -> Column:
     return F.struct(key.alias("key"), left.alias("left"), bottom.alias("bottom"))
 

@@ -15,15 +15,19 @@ SLICE_ROW = "_slice_row"
 _ROW_MASK = 2**33 - 1
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows, spreading ties by input position so that a value most rows share fills many partitions."""
+    ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, "_tie")
+    return ranged.drop("_tie").sortWithinPartitions(*order)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into even slices, adding ``SLICE`` and the row's place in it, ``SLICE_ROW``.
 
-    Ties are spread by input position, so a value that most rows share still fills many slices. The
-    result is stored because slice borders come from a sample and would differ between two evaluations.
+    The result is stored because slice borders come from a sample and would differ between two evaluations.
     """
-    ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, "_tie")
     places = {SLICE: F.spark_partition_id(), SLICE_ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    return pin_as_table(ranged.drop("_tie").sortWithinPartitions(*order).withColumns(places))
+    return pin_as_table(sort_evenly(rows, order).withColumns(places))
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -6,34 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.distribution import WEIGHT, value_counts
+from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordering import top_per_group
+from meterhouse.session import pin
 
 
-def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
+def stored_position(rows: DataFrame) -> Column:
+    """Where a row lies in the Parquet files that it was read from. This tells even equal rows apart."""
+    origin = rows.metadataColumn("_metadata")
+    return F.struct(origin["file_name"], origin["file_size"], origin["row_index"])
+
+
+def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, identity: str, seed: int) -> DataFrame:
     """Draw ``size`` rows from each group, with equal chances and without replacement.
 
-    Adds ``draw_no`` and the group's exact ``group_rows``. Every row gets a random waiting time and the
-    earliest win. The times are hashed from the rows' values, so the sample depends on neither partitioning
-    nor row order, and a retried task repeats it. Equal rows are counted rather than listed: the gap before
-    the next of ``n`` waiting copies is exponential with rate ``n``.
+    Adds ``draw_no`` and the group's exact ``group_rows``, and drops the column ``identity``, which must
+    differ between rows. Each row's ticket is a hash of it and the lowest tickets win, so the sample does not
+    depend on partitioning and a retried task repeats it. A first pass counts tickets by order of magnitude,
+    which shows how low a winning one must be; the second shuffles only the few rows that are.
     """
-
-    def gap(copy_no: Column) -> Column:
-        # Hashing skips nulls, so the flags tell apart rows whose values merely sit in different columns.
-        values = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy_no, *values), 11) + 1) / 2**53
-        return -F.log(uniform) / (F.col(WEIGHT) - copy_no)
-
-    distinct = value_counts(rows, *rows.columns)
-    contenders = top_per_group(distinct, by, [gap(F.lit(0)), *rows.columns], size).drop("place")
-
-    last_copy = (F.least(WEIGHT, F.lit(size)) - 1).cast("int")
-    in_turn = Window.partitionBy(*rows.columns).orderBy("copy_no")
-    copies = contenders.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last_copy)))
-    timed = copies.withColumn("wait", F.sum(gap(F.col("copy_no"))).over(in_turn))
-    drawn = top_per_group(timed, by, ["wait", *rows.columns], size, "draw_no")
-
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-    group = F.struct(*by).alias("_group")
-    sized = drawn.select(group, "draw_no", *rows.columns).join(sizes.select(group, "group_rows"), "_group")
-    return sized.select(*by, "draw_no", "group_rows", *(name for name in rows.columns if name not in by))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 1)
+    ticketed = rows.withColumns({"_ticket": ticket, "_magnitude": F.floor(F.log1p(ticket))})
+
+    rising = Window.partitionBy(*by).orderBy("_magnitude")
+    counts = value_counts(ticketed, *by, "_magnitude").withColumn("lower", F.sum(WEIGHT).over(rising) - F.col(WEIGHT))
+    groups = counts.groupBy(*by).agg(
+        F.sum(WEIGHT).alias("group_rows"), F.max(F.when(F.col("lower") < size, F.col("_magnitude"))).alias("_cut")
+    )
+    contenders = join_lookup(ticketed, pin(groups), by, nulls_match=True).where("_magnitude <= _cut")
+    others = [name for name in rows.columns if name not in (*by, identity)]
+    return top_per_group(contenders, by, ["_ticket"], size, "draw_no").select(*by, "draw_no", "group_rows", *others)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.operators.sampling import sample_per_group
+from meterhouse.operators.sampling import sample_per_group, stored_position
 from meterhouse.schemas import DROPOFF, PICKUP
 from meterhouse.sources.inputs import read_raw
 from meterhouse.trips.cleaning import TRUSTED_NAMES, without_nan
@@ -17,10 +17,11 @@ PREVIEW_ONE_IN = 10
 def draw_for_audit(
     raw: DataFrame, size: int = AUDIT_ROWS, seed: int = DEFAULT_SEED, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """``size`` random records per file and first failed rule, rule 0 standing for the kept ones."""
+    """``size`` random stored records per file and first failed rule, rule 0 standing for the kept ones."""
     shown = ["vendor_id", PICKUP, DROPOFF, "trip_distance", "total_amount"]
-    judged = raw.select("source_file", trip_rules(limits).first_failure().alias("rule_no"), *shown)
-    drawn = sample_per_group(without_nan(judged), ["source_file", "rule_no"], size, seed)
+    rule_no, position = trip_rules(limits).first_failure(), stored_position(raw)
+    judged = raw.select("source_file", rule_no.alias("rule_no"), *shown, position.alias("position"))
+    drawn = sample_per_group(without_nan(judged), ["source_file", "rule_no"], size, "position", seed)
     return drawn.withColumnsRenamed(TRUSTED_NAMES)
 
 

@@ -7,6 +7,7 @@ from meterhouse.functions.exact import nan_to_null, percentage
 from meterhouse.functions.file_names import file_month
 from meterhouse.operators.distribution import WEIGHT, value_counts
 from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.rules import Rule, RuleSet
 from meterhouse.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from meterhouse.sources.inputs import read_input, read_raw
 from meterhouse.trips.cleaning import overflow_checks
@@ -85,14 +86,17 @@ def count_violations(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
         ("trip_distance", "not_null"): nan_to_null("trip_distance").isNull(),
         **{(name, "fits_type"): overflows for name, overflows in overflow_checks().items()},
     }
-    violations = (
-        deliveries.where(F.greatest(*checks.values()))
-        .select(*DELIVERY, is_valid(limits).alias("valid"), F.posexplode(F.array(*checks.values())))
-        .where("col")
+    constraints = RuleSet(
+        Rule(no, check_name, ~violated.eqNullSafe(True))
+        for no, ((_, check_name), violated) in enumerate(checks.items(), start=1)
     )
-    column_names, check_names = (F.lit(list(names))[F.col("pos")] for names in zip(*checks))
+    patterns = deliveries.groupBy(*DELIVERY, constraints.failure_mask().alias("mask")).agg(
+        F.count("*").alias("rows"), F.count_if(is_valid(limits)).alias("valid_rows")
+    )
+    violations = patterns.withColumn("check_no", F.explode(constraints.numbers_in(F.col("mask"))))
+    column_names, check_names = (F.element_at(F.lit(list(names)), F.col("check_no")) for names in zip(*checks))
     return violations.groupBy(*DELIVERY, column_names.alias("column_name"), check_names.alias("check_name")).agg(
-        F.count("*").alias("violations"), F.count_if("valid").alias("violations_in_valid")
+        F.sum("rows").alias("violations"), F.sum("valid_rows").alias("violations_in_valid")
     )
 
 

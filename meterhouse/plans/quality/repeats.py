@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import MICROS_PER_SECOND, epoch_micros
-from meterhouse.operators.components import cluster_nearby, drop_lone_points
-from meterhouse.operators.distribution import WEIGHT, value_counts
+from meterhouse.operators.components import cluster_nearby
+from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import RIDE_KEY, ROUTE
+from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.trips.cleaning import TRUSTED_NAMES
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, valid_rows
@@ -15,8 +16,15 @@ MAX_DRIFT_SECONDS = 60
 
 
 def repeated_rides(trips: DataFrame) -> DataFrame:
-    """The ride keys held by several trips, with the revenue that counting every copy adds."""
-    rides = trips.groupBy(*RIDE_KEY).agg(
+    """The ride keys held by several trips, with the revenue that counting every copy adds.
+
+    Nearly all rides occur once. Counting hashes of the key weeds them out with a narrow shuffle; a
+    collision merely lets a single trip through to the exact grouping.
+    """
+    hashed = trips.withColumn("ride", F.xxhash64(*RIDE_KEY))
+    repeated = pin(hashed.groupBy("ride").count().where("count > 1").select("ride"))
+    suspects = join_lookup(hashed, repeated, ["ride"], "semi")
+    rides = suspects.groupBy(*RIDE_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("source_files"),
         F.min("source_file").alias("first_file"),
@@ -37,14 +45,13 @@ def drifting_repeats(
         .withColumns({"x": epoch_micros(F.col("pickup_ts")), "y": epoch_micros(F.col("dropoff_ts"))})
         .select(*same, "x", "y", "pickup_ts", "source_file")
     )
-    candidates = value_counts(drop_lone_points(records, same, "x", radius), *records.columns)
     clusters = (
-        cluster_nearby(candidates, same, "x", "y", radius)
+        cluster_nearby(records, same, "x", "y", radius)
         .groupBy("cluster", "vendor_id", *ROUTE)
         .agg(
             F.min("pickup_ts").alias("first_pickup"),
             F.max("pickup_ts").alias("last_pickup"),
-            F.sum(WEIGHT).alias("records"),
+            F.count("*").alias("records"),
             F.count_distinct("source_file").alias("source_files"),
         )
     )

@@ -1,6 +1,8 @@
 """The longest trips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.ordering import top_per_group
@@ -13,21 +15,30 @@ from meterhouse.warehouse.refined import LONGEST_TRIPS
 # The two readings of "longest", and the measure that each ranks by.
 CRITERIA = {"distance": "distance_mi", "duration": "duration_min"}
 
-_TIE_BREAK = ("pickup_ts", "dropoff_ts", "distance_mi", "distance_km", "duration_min", "total_amount")
-
-
-def longest_by(trips: DataFrame, criterion: str) -> DataFrame:
-    """The one longest trip, found without a sort. Ties go to the earliest pickup, then to smaller values."""
-    shown = [name for name in ("trip_id", "pickup_date", *_TIE_BREAK) if name in trips.columns]
-    return trips.select(*shown).orderBy(F.desc(CRITERIA[criterion]), *_TIE_BREAK).limit(1)
-
-
-def record_trips(trips: DataFrame) -> DataFrame:
-    """The longest trip by each criterion, labelled. A trip that wins both appears twice."""
-    by_distance, by_duration = (
-        longest_by(trips, criterion).select(F.lit(criterion).alias("criterion"), "*") for criterion in CRITERIA
-    )
-    return by_distance.unionByName(by_duration)
+RECORD_FIELDS = (
+    "pickup_date",
+    "pickup_ts",
+    "dropoff_ts",
+    "distance_mi",
+    "distance_km",
+    "duration_min",
+    "total_amount",
+    "trip_id",
+)
+
+
+def record_trips(trips: DataFrame, *by: Column | str, criteria: Sequence[str] = tuple(CRITERIA)) -> DataFrame:
+    """The longest trip by each ``criterion``, overall or per group. A trip that wins both appears twice.
+
+    All records come from one pass without a sort, which also works on a stream. Ties go to the earliest
+    pickup, then to smaller values in the later ``RECORD_FIELDS``; those that ``trips`` lacks are left out.
+    """
+    fields = [name for name in RECORD_FIELDS if name in trips.columns]
+    best = [F.min(F.struct((-F.col(CRITERIA[name])).alias("rank"), *fields)).alias(name) for name in criteria]
+    groups = trips.groupBy(*by).agg(*best)
+    keys = groups.columns[: len(by)]
+    records = groups.unpivot(keys, list(criteria), "criterion", "trip").where("trip IS NOT NULL")
+    return records.select(*keys, "criterion", "trip.*").drop("rank")
 
 
 def daily_longest(trips: DataFrame, k: int = 3) -> DataFrame:

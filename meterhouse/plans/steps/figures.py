@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.exact import percentage
 from meterhouse.operators.distribution import Distribution, value_counts
 from meterhouse.plans.reports.days import REPORT_DAY, activity_counts, daily_figures
-from meterhouse.plans.reports.longest import longest_by, record_trips
+from meterhouse.plans.reports.longest import record_trips
 from meterhouse.plans.reports.volume import volume_of_layers
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.trips.cleaning import trusted_trips
@@ -90,12 +90,12 @@ def sort_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trip with the most miles."""
-    return longest_by(read_trips(spark, data_dir), "distance")
+    return record_trips(read_trips(spark, data_dir), criteria=["distance"]).drop("criterion")
 
 
 def longest_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trip with the most minutes."""
-    return longest_by(read_trips(spark, data_dir), "duration")
+    return record_trips(read_trips(spark, data_dir), criteria=["duration"]).drop("criterion")
 
 
 def union_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from meterhouse.functions.exact import total
 from meterhouse.operators.distribution import value_counts
 from meterhouse.plans.reports.days import daily_figures
 from meterhouse.plans.reports.distance import miles_summary
-from meterhouse.plans.reports.longest import CRITERIA
+from meterhouse.plans.reports.longest import record_trips
 from meterhouse.schemas import TRUSTED_COLUMNS
 from meterhouse.session import local_frame, pin
 from meterhouse.sources.tables import KeyedTable
@@ -43,10 +43,7 @@ _SPELL_COLUMNS = {
 
 def monthly_records(trips: DataFrame) -> DataFrame:
     """Each pickup month's longest trip by each criterion. Ties go to earlier times, then fewer miles."""
-    best = [F.min(F.struct((-F.col(by)).alias("rank"), *_RECORD_FIELDS)).alias(name) for name, by in CRITERIA.items()]
-    months = trips.groupBy(F.month("pickup_date").alias("pickup_month")).agg(*best)
-    records = months.unpivot("pickup_month", list(CRITERIA), "criterion", "trip")
-    return records.select("pickup_month", "criterion", "trip.*").drop("rank")
+    return record_trips(trips.select(*_RECORD_FIELDS), F.month("pickup_ts").alias("pickup_month"))
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:

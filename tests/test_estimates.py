@@ -4,10 +4,12 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.plans.estimates import samples, sketches
 from meterhouse.plans.loads.refined import table_statistics
+from meterhouse.session import session_settings
 from meterhouse.sources.inputs import read_raw, read_trips
 from tests.compare import assert_same_rows, select, tuples
 from tests.samples import month_file, trip, write_inputs
@@ -98,11 +100,13 @@ def test_the_audit_sample_has_up_to_25_real_rows_of_each_group(spark, data_dir):
     assert not Counter(row[:2] + row[4:] for row in found) - Counter(population)
 
 
-def test_the_audit_sample_depends_on_the_seed_alone(spark, awkward):
-    raw = read_raw(spark, awkward)
-    drawn = tuples(samples.draw_for_audit(raw, seed=1))
-    assert_same_rows(tuples(samples.draw_for_audit(raw.repartition(7), seed=1)), drawn)
-    assert Counter(tuples(samples.draw_for_audit(raw, seed=2))) != Counter(drawn)
+def test_the_audit_sample_depends_on_the_seed_and_not_on_the_splits(spark, awkward, tmp_path):
+    pq.write_table(pq.read_table(f"{awkward}/raw_trips.parquet"), tmp_path / "raw_trips.parquet", row_group_size=100)
+    drawn = tuples(samples.audit_sample(spark, str(tmp_path), seed=1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert read_raw(spark, str(tmp_path)).rdd.getNumPartitions() > 3
+        assert_same_rows(tuples(samples.audit_sample(spark, str(tmp_path), seed=1)), drawn)
+    assert Counter(tuples(samples.audit_sample(spark, str(tmp_path), seed=2))) != Counter(drawn)
 
 
 def test_previews_are_within_five_standard_errors(spark, data_dir):

@@ -121,8 +121,8 @@ def test_peak_overlap_of_intervals_that_span_days(spark):
 
 def test_copies_are_drawn_as_often_as_single_rows(spark):
     # In each of 400 groups, value 0 has six copies and values 6 to 9 have one each.
-    rows = spark.range(4000).selectExpr("id DIV 10 AS grp", "IF(id % 10 < 6, 0, id % 10) AS value")
-    drawn = tuples(sample_per_group(rows, ["grp"], 5, seed=11).select("grp", "value"))
+    rows = spark.range(4000).selectExpr("id DIV 10 AS grp", "IF(id % 10 < 6, 0, id % 10) AS value", "id")
+    drawn = tuples(sample_per_group(rows, ["grp"], 5, "id", seed=11).select("grp", "value"))
     counts = Counter(value for _, value in drawn)
     assert counts[0] == pytest.approx(1200, abs=65)
     assert all(counts[value] == pytest.approx(200, abs=40) for value in range(6, 10))
@@ -139,10 +139,10 @@ def test_components_of_long_chains_and_tangles(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_nearby_points_cluster_as_if_all_pairs_were_compared(spark, seed):
+def test_nearby_points_cluster_as_if_all_pairs_were_compared(spark, small_partitions, seed):
     draw, radius = random.Random(seed), 10
     scattered = [(draw.choice([1, None]), draw.randrange(-150, 150), draw.randrange(-60, 60)) for _ in range(600)]
-    sparse = [(2, draw.randrange(400_000), 0) for _ in range(100)]
+    sparse = [(2, draw.randrange(6000), draw.randrange(25)) for _ in range(400)]
     chain = [(3, 3000 + 10 * step, -10 * step) for step in range(700)]
     points = [(no, *point) for no, point in enumerate([*scattered, *scattered[:20], *sparse, *chain])]
     links = [
@@ -153,8 +153,8 @@ def test_nearby_points_cluster_as_if_all_pairs_were_compared(spark, seed):
     expected = [sorted(group) for group in groups_of(range(len(points)), links) if len(group) > 1]
 
     frame = local_frame(spark, dict.fromkeys(("no", "kind", "x", "y"), "bigint"), points)
-    candidates = components.drop_lone_points(frame, ["kind"], "x", radius)
-    clusters = components.cluster_nearby(candidates, ["kind"], "x", "y", radius).groupBy("cluster")
+    candidates = components.cluster_nearby(frame, ["kind"], "x", "y", radius)
+    clusters = candidates.groupBy("cluster")
     found = [sorted(members) for _, members in clusters.agg(F.collect_list("no")).collect() if len(members) > 1]
     assert sorted(found) == sorted(expected)
     assert candidates.count() < len(points)
