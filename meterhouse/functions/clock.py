@@ -1,7 +1,8 @@
 """Wall-clock time.
 
 Meters record local time without a zone. ``timestamp_diff`` and ``date_trunc`` pass such times through
-the session's zone and go wrong around daylight saving; nothing here does.
+the session's zone and go wrong around daylight saving, and subtracting them builds two calendar objects
+per row. Everything here is whole-number arithmetic on microseconds, which does neither.
 """
 
 from datetime import date
@@ -9,13 +10,12 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import from_units
-
 EPOCH = date(1970, 1, 1)
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def midnight(day: date) -> Column:
@@ -23,38 +23,41 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
-def seconds_interval(seconds: float) -> Column:
-    """An interval literal to compare with the difference of two times."""
-    return F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
+def epoch_micros(time: Column | str) -> Column:
+    """A wall-clock time as microseconds since ``EPOCH``."""
+    # Given any pattern, this keeps a time's reading as it is; without one it would apply the session's zone.
+    return F.unix_micros(F.to_timestamp_ltz(time, F.lit("yyyy")))
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` as an exact decimal."""
-    return (end - start).cast("decimal(19,6)")
+def from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock time that ``epoch_micros`` stand for."""
+    return midnight(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
-def elapsed_micros(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``."""
-    return (elapsed_seconds(start, end) * MICROS_PER_SECOND).cast("bigint")
+def to_micros(seconds: float) -> int:
+    """Seconds as the whole microseconds that ``elapsed_micros`` can be compared with."""
+    return round(seconds * MICROS_PER_SECOND)
 
 
-def epoch_micros(time: Column) -> Column:
-    """A wall-clock time as microseconds since ``EPOCH``."""
-    return elapsed_micros(midnight(EPOCH), time)
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
-def elapsed_minutes(start: Column, end: Column) -> Column:
-    """Minutes from ``start`` to a later ``end``, rounded half up to decimal(10,2)."""
+def elapsed_minute_hundredths(start: Column | str, end: Column | str) -> Column:
+    """Hundredths of a minute from ``start`` to a later ``end``, rounded half up."""
     hundredth = MICROS_PER_MINUTE // 100
-    hundredths = F.call_function("div", elapsed_micros(start, end) + hundredth // 2, F.lit(hundredth))
-    return from_units(hundredths, 2, 10)
+    return F.call_function("div", elapsed_micros(start, end) + hundredth // 2, F.lit(hundredth))
+
+
+def hour_of_day(time: Column | str) -> Column:
+    """The hour that the clock shows, from 0 to 23."""
+    return F.floor(F.pmod(epoch_micros(time), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
 
 
-def slot_start(time: Column, minutes: int) -> Column:
-    """The start of the ``minutes``-long slot of the day that holds ``time``."""
-    day_start = time.cast("date").cast("timestamp_ntz")
-    slot = F.floor((time - day_start).cast("bigint") / (60 * minutes))
-    return day_start + seconds_interval(60 * minutes) * slot
+def slot_micros(time: Column | str, minutes: int) -> Column:
+    """The start of the ``minutes``-long slot that holds ``time``, as ``epoch_micros``."""
+    return epoch_micros(time) - F.pmod(epoch_micros(time), F.lit(minutes * MICROS_PER_MINUTE))
 
 
 def days_between(first: date, last: date) -> Column:

@@ -2,6 +2,9 @@
 
 A double stands for the decimal it prints as, so 1.005 rounds to 1.01. Halves round away from zero,
 every result is rounded once, and NaN means missing.
+
+Spark makes an object of every decimal that it computes, so per-row work is done in whole hundredths
+and only results become decimals.
 """
 
 import math
@@ -32,21 +35,28 @@ def exceeds_smallint(name: str) -> Column:
     return (value <= low) | (value >= high)
 
 
-def to_decimal(name: str) -> Column:
-    """A double as decimal(10,2). Only meaningful where ``exceeds_decimal`` is not true."""
-    return F.col(name).cast("decimal(10,2)")
-
-
-def to_smallint(name: str) -> Column:
-    """A number rounded to smallint. Only meaningful where ``exceeds_smallint`` is not true."""
+def to_smallint(value: Column) -> Column:
+    """A number rounded to smallint. It must not be NaN, nor one for which ``exceeds_smallint`` holds."""
     # The cast cuts the fraction off. Adding a full 0.5 first would also lift the double just below it.
     almost_half = math.nextafter(0.5, 0)
-    return nan_to_null(F.col(name) + F.signum(name) * almost_half).cast("smallint")
+    return (value + F.signum(value) * almost_half).cast("smallint")
 
 
-def to_hundredths(value: Column | str) -> Column:
-    """A two-place decimal as a whole number of hundredths."""
-    return F.try_multiply(value, F.lit(100)).cast("bigint")
+def rounded_hundredths(value: Column) -> Column:
+    """A double rounded to whole hundredths. It must not be NaN, nor one for which ``exceeds_decimal`` holds.
+
+    Nothing is printed: division rounds correctly, so ``(n + 0.5) / 100`` is the very double that prints as
+    that half.
+    """
+    size = F.abs(value)
+    below = F.floor(size * 100).cast("double")
+    nearest = below + (size >= (below + 0.5) / 100).cast("double")
+    return F.floor(F.signum(value) * nearest)
+
+
+def to_hundredths(value: Column) -> Column:
+    """A decimal(10,2) as a whole number of hundredths. A double has five digits to spare for it."""
+    return F.floor(value.cast("double") * 100 + 0.5)
 
 
 def from_units(units: Column, places: int, precision: int) -> Column:
@@ -55,8 +65,13 @@ def from_units(units: Column, places: int, precision: int) -> Column:
     return (units.cast(f"decimal({precision},0)") * unit).cast(f"decimal({precision},{places})")
 
 
-def rounded_product(value: Column, factor: Decimal) -> Column:
-    """A double times an exact factor, as decimal(10,2).
+def from_hundredths(hundredths: Column) -> Column:
+    """A whole number of hundredths as decimal(10,2)."""
+    return from_units(hundredths, 2, 10)
+
+
+def product_hundredths(value: Column, factor: Decimal) -> Column:
+    """A double times an exact factor, rounded to whole hundredths.
 
     Floating point settles every product that is not next to a half; only those pay for wide decimals.
     """
@@ -64,7 +79,7 @@ def rounded_product(value: Column, factor: Decimal) -> Column:
     nearest = F.rint(hundredths)
     exact = (value.cast("decimal(28,20)") * F.lit(factor)).cast("decimal(10,2)")
     clear_of_half = F.abs(hundredths - nearest) < 0.4999
-    return F.when(clear_of_half, from_units(nearest.cast("bigint"), 2, 10)).otherwise(exact)
+    return F.when(clear_of_half, F.floor(nearest)).otherwise(to_hundredths(exact))
 
 
 def rounded_ratio(numerator: Column, count: Column, places: int, precision: int) -> Column:
@@ -84,6 +99,6 @@ def percentage(part: Column, whole: Column, places: int = 4, precision: int = 12
     return rounded_ratio(part * 100, whole, places, precision)
 
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the exact sum of two-place decimals as decimal(20,2), 0.00 when there are none."""
-    return F.zeroifnull(F.sum(value)).cast("decimal(20,2)")
+def total(hundredths: Column | str) -> Column:
+    """Aggregate: the exact sum of hundredths as decimal(20,2), 0.00 when there are none."""
+    return from_units(F.zeroifnull(F.sum(hundredths)), 2, 20)

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterhouse.session import pin
+from meterhouse.session import pin, run_together
 
 Point = tuple[float, ...]
 
@@ -47,7 +48,8 @@ def _grid_centres(points: DataFrame, k: int, cell: float, tolerance: float) -> l
         return sorted(tuple(cell.mean) for cell in few)
     weighted = cells.withColumn("features", array_to_vector(F.col("mean")))
     learners = (KMeans(k=k, weightCol="size", seed=seed, tol=tolerance / 2, maxIter=100) for seed in range(STARTS))
-    best = min((learner.fit(weighted) for learner in learners), key=lambda model: model.summary.trainingCost)
+    models = run_together(points.sparkSession, [partial(learner.fit, weighted) for learner in learners])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.operators.batches import enlarged
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordering import sort_evenly
 from meterhouse.session import pin, pin_as_table
@@ -70,7 +71,7 @@ def _sweep(points: DataFrame, by: Sequence[str], x: str, y: str, radius: int) ->
     """
 
     def label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in enlarged(batches):
             group, xs, ys = (batch[name].to_numpy() for name in ("_group", x, y))
             starts = np.r_[True, (np.diff(group) != 0) | (np.diff(xs) > radius)]
             run, first = np.cumsum(starts) - 1, np.flatnonzero(starts)

@@ -11,10 +11,10 @@ class ConstraintError(ValueError):
 
 
 def refuse_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The same rows, except that computing a null in one of the named columns fails the job."""
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in names}
-    )
+    """The same rows, except that writing one with a null in any of the named columns fails the job."""
+    has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
+    refusal = F.raise_error(f"None of {', '.join(names)} may be null.")
+    return rows.withColumn(names[0], F.when(has_null, refusal).otherwise(F.col(names[0])))
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:

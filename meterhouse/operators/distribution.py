@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import from_units, rounded_ratio, to_hundredths
+from meterhouse.functions.exact import from_hundredths, from_units, rounded_ratio
 
 WEIGHT = "weight"
 
@@ -27,11 +27,10 @@ def total_weight() -> Column:
 
 
 class Distribution:
-    """Aggregates over value counts that describe one non-null decimal(10,2) column."""
+    """Aggregates over value counts that describe one non-null column of whole hundredths."""
 
     def __init__(self, name: str):
-        self._name = name
-        self._hundredths = to_hundredths(name)
+        self._hundredths = F.col(name)
         wide = self._hundredths.cast("decimal(10,0)")
         self._sum = F.sum(wide * F.col(WEIGHT))
         self._sum_of_squares = F.sum(wide * wide * F.col(WEIGHT))
@@ -63,8 +62,8 @@ class Distribution:
 
     def summary(self, unit: str, *, quartiles: bool = True) -> Sequence[Column]:
         """Mean, deviation, minimum, quartiles and maximum, named like ``mean_<unit>``."""
-        figures = {"mean": self.mean(), "stddev": self.stddev(), "min": F.min(self._name)}
+        figures = {"mean": self.mean(), "stddev": self.stddev(), "min": from_hundredths(F.min(self._hundredths))}
         if quartiles:
             figures.update(zip(("q1", "median", "q3"), self.quartiles()))
-        figures["max"] = F.max(self._name)
+        figures["max"] = from_hundredths(F.max(self._hundredths))
         return [figure.alias(f"{label}_{unit}") for label, figure in figures.items()]

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import EPOCH, MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, midnight
-
-_DAY = 24 * MICROS_PER_HOUR
+from meterhouse.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
 
 
 def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -16,12 +14,13 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
     then across a day's 1,440 minutes; no task sees more than a minute's distinct instants.
     """
     spans = intervals.where(F.col(start) < F.col(end)).select(
-        epoch_micros(F.col(start)).alias("opens"), epoch_micros(F.col(end)).alias("closes")
+        epoch_micros(start).alias("opens"), epoch_micros(end).alias("closes")
     )
-    pieces = spans.selectExpr("*", f"explode(sequence(opens - pmod(opens, {_DAY}), closes - 1, {_DAY})) AS day")
+    midnights = f"sequence(opens - pmod(opens, {MICROS_PER_DAY}), closes - 1, {MICROS_PER_DAY})"
+    pieces = spans.selectExpr("*", f"explode({midnights}) AS day")
     steps = (
         pieces.selectExpr("day", "stack(2, greatest(opens, day), 1, closes, -1) AS (instant, step)")
-        .where(f"instant < day + {_DAY}")
+        .where(f"instant < day + {MICROS_PER_DAY}")
         .groupBy("instant")
         .agg(F.sum("step").alias("step"))
         .withColumn("minute", F.expr(f"instant - pmod(instant, {MICROS_PER_MINUTE})"))
@@ -33,7 +32,7 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
         steps.withColumn("level", F.sum("step").over(in_minute))
         .groupBy("minute")
         .agg(F.sum("step").alias("net"), F.expr("max(struct(level, -instant AS earliness))").alias("top"))
-        .withColumn("day", F.expr(f"minute - pmod(minute, {_DAY})"))
+        .withColumn("day", F.expr(f"minute - pmod(minute, {MICROS_PER_DAY})"))
     )
     before = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     days = (
@@ -41,5 +40,5 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
         .groupBy("day")
         .agg(F.expr("max(struct(level, top.earliness AS earliness))").alias("top"))
     )
-    peak_ts = midnight(EPOCH) - F.expr("INTERVAL '0.000001' SECOND * top.earliness")
+    peak_ts = from_epoch_micros(-F.col("top.earliness"))
     return days.select(peak_ts.cast("date").alias("day"), F.col("top.level").alias("peak"), peak_ts.alias("peak_ts"))

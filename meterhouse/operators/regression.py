@@ -1,17 +1,23 @@
-"""Additive models of numbers and categories, fitted with MLlib."""
+"""Additive models of numbers and categories.
 
-from collections.abc import Sequence
+Fitting reduces the rows to a summary whose size depends on the model alone. The fitted model is a plain
+column expression, so applying it costs no more than any other projection.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.distribution import WEIGHT, value_counts
-from meterhouse.session import pin, pin_as_table
+from meterhouse.session import pin
 
 # Every effect is pulled towards zero as if this many rows had shown none, which tames rare categories.
 PRIOR_ROWS = 10
@@ -24,51 +30,81 @@ class Features:
     """What a model may look at.
 
     A missing number counts as 0. A category is a whole number with a count of slots; larger values wrap
-    around and null has a slot of its own, so the model's size never depends on the data.
+    around and null has a slot of its own, so the model's size never depends on the data. A model has one
+    effect per number, followed by one per slot.
     """
 
     numbers: Sequence[Column] = ()
     categories: Sequence[tuple[Column, int]] = ()
 
+    @property
+    def bounds(self) -> list[int]:
+        """Where each category's effects start, and last the number of all effects."""
+        return list(accumulate((count + 1 for _, count in self.categories), initial=len(self.numbers)))
+
     def columns(self) -> list[Column]:
-        """The features as plain columns, ready for ``assemble``."""
-        numbers = [F.zeroifnull(number).alias(f"_number_{no}") for no, number in enumerate(self.numbers)]
+        """The numbers as ``_number_0`` and so on, then each category's slot as ``_slot_0`` and so on."""
+        numbers = [F.zeroifnull(value).cast("double").alias(f"_number_{no}") for no, value in enumerate(self.numbers)]
         slots = [
-            F.coalesce(F.pmod(value, F.lit(count)), F.lit(count)).alias(
-                f"_slot_{no}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-            )
+            F.coalesce(F.pmod(value, F.lit(count)), F.lit(count))
+            .cast("int")
+            .alias(f"_slot_{no}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
             for no, (value, count) in enumerate(self.categories)
         ]
         return numbers + slots
 
-    @staticmethod
-    def assemble(rows: DataFrame) -> DataFrame:
-        """Gather the ``columns`` into one sparse vector, ``features``. This reads no data."""
-        numbers, slots = ([name for name in rows.columns if name.startswith(kind)] for kind in ("_number_", "_slot_"))
-        flags = [f"{slot}_flags" for slot in slots]
-        encoded = OneHotEncoder(inputCols=slots, outputCols=flags, dropLast=False).fit(rows).transform(rows)
-        return VectorAssembler(inputCols=numbers + flags, outputCol="features").transform(encoded)
+    def apply(self, rows: DataFrame, intercept: float, effects: Sequence[float], name: str) -> DataFrame:
+        """Add to ``rows`` the sum of the intercept and of their features' effects."""
+        terms = [F.col(f"_number_{no}") * effects[no] for no in range(len(self.numbers))]
+        for no, (start, end) in enumerate(zip(self.bounds, self.bounds[1:])):
+            by_slot = F.from_json(F.lit(json.dumps(effects[start:end])), "array<double>")
+            terms.append(F.get(by_slot, f"_slot_{no}"))
+        return rows.select("*", *self.columns()).select(*rows.columns, sum(terms, F.lit(intercept)).alias(name))
 
 
 def predict_value(training: DataFrame, label: Column, features: Features, rows: DataFrame, name: str) -> DataFrame:
-    """Add to ``rows`` the ridge-regression estimate of ``label``; null if there is nothing to learn from.
+    """Add to ``rows`` the ridge-regression estimate of ``label``; null if there is nothing to learn from."""
+    products = _summed_products(training, label, features)
+    if not products.any():
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    penalty = np.diag([0, *[PRIOR_ROWS] * features.bounds[-1]])
+    intercept, *effects = np.linalg.solve(products[1:, 1:] + penalty, products[0, 1:]).tolist()
+    return features.apply(rows, intercept, effects, name)
+
 
-    The normal equations are summed up in one pass, however many rows there are.
+def _summed_products(training: DataFrame, label: Column, features: Features) -> np.ndarray:
+    """The products of every two terms, summed over the rows. The terms are the label, 1, and the features.
+
+    Each task sums its own rows, and a shuffle adds the tasks' matrices up cell by cell.
     """
-    examples = pin_as_table(training.select(label.alias("label"), *features.columns()))
-    count = examples.count()
-    if count == 0:
-        return rows.withColumn(name, F.lit(None).cast("double"))
-    learner = LinearRegression(solver="normal", regParam=PRIOR_ROWS / count, standardization=False)
-    model = learner.fit(features.assemble(examples))
-    scored = model.transform(features.assemble(rows.select("*", *features.columns())))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+    *starts, size = (2 + bound for bound in features.bounds)
+    dense = 2 + len(features.numbers)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            numbers = np.stack(columns[:dense])
+            slots = [start + column for start, column in zip(starts, columns[dense:])]
+            sums[:dense, :dense] += numbers @ numbers.T
+            for no, slot in enumerate(slots):
+                sums[:dense] += [np.bincount(slot, number, size) for number in numbers]
+                for other in slots[no:]:
+                    np.add.at(sums.ravel(), slot * size + other, 1.0)
+        cells = np.flatnonzero(np.triu(sums))
+        yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
+
+    terms = training.select(label.cast("double").alias("_label"), F.lit(1.0).alias("_one"), *features.columns())
+    cells, values = terms.mapInArrow(sum_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    upper = np.zeros((size, size))
+    upper.ravel()[cells.to_numpy()] = values.to_numpy()
+    return upper + np.triu(upper, 1).T
 
 
 def predict_chance(training: DataFrame, label: Column, features: Features, rows: DataFrame, name: str) -> DataFrame:
     """Add to ``rows`` the chance that ``label`` is true, strictly between 0 and 1, by logistic regression.
 
-    Equal examples are counted first, so with coarse features the iterations run on a small table.
+    Equal examples are counted first, so with coarse features MLlib's iterations run on a small table.
     """
     examples = pin(value_counts(training, label.cast("double").alias("label"), *features.columns()))
     count, hits = examples.selectExpr(f"zeroifnull(sum({WEIGHT}))", f"zeroifnull(sum({WEIGHT} * label))").first()
@@ -76,10 +112,17 @@ def predict_chance(training: DataFrame, label: Column, features: Features, rows:
         return rows.withColumn(name, F.lit((hits + 1) / (count + 2)))
     # A row of a yes-or-no outcome carries at most a quarter of the curvature that it has in least squares.
     learner = LogisticRegression(weightCol=WEIGHT, regParam=PRIOR_ROWS / 4 / count, standardization=False, tol=1e-5)
-    model = learner.fit(features.assemble(examples))
-    scored = model.transform(features.assemble(rows.select("*", *features.columns())))
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*rows.columns, clamp(chance, _MIN_CHANCE, 1 - _MIN_CHANCE).alias(name))
+    model = learner.fit(_with_vector(examples))
+    scored = features.apply(rows, model.intercept, model.coefficients.toArray().tolist(), name)
+    return scored.withColumn(name, clamp(1 / (1 + F.exp(-F.col(name))), _MIN_CHANCE, 1 - _MIN_CHANCE))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    """Gather ``Features.columns`` into the sparse vector ``features``. This reads no data."""
+    numbers, slots = ([name for name in rows.columns if name.startswith(kind)] for kind in ("_number_", "_slot_"))
+    flags = [f"{slot}_flags" for slot in slots]
+    encoded = OneHotEncoder(inputCols=slots, outputCols=flags, dropLast=False).fit(rows).transform(rows)
+    return VectorAssembler(inputCols=numbers + flags, outputCol="features").transform(encoded)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

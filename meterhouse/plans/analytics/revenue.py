@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.exact import total
 from meterhouse.schemas import MONEY_COLUMNS, RIDE_KEY
 from meterhouse.sources.inputs import read_raw, read_trips
-from meterhouse.trips.cleaning import TRUSTED_NAMES, trusted_values
+from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths, trusted_hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid
 
 # The grains of a cube over month and payment type, in the order of Spark's grouping ids.
@@ -32,9 +32,9 @@ def daily_net_revenue(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
         F.col("pickup_ts").cast("date").alias("pickup_date"),
         "trips",
         F.expr(f"IF({identified}, least(trips, refunds), 0) AS refunded"),
-        trusted_values()["total_amount"],
+        trusted_hundredths()["total_amount"].alias("cents"),
     )
-    gross, refunded = (total(F.col("total_amount") * F.col(count)) for count in ("trips", "refunded"))
+    gross, refunded = (total(F.col("cents") * F.col(count)) for count in ("trips", "refunded"))
     return matched.groupBy("pickup_date").agg(
         F.sum("trips").alias("trips"),
         gross.alias("gross_revenue"),
@@ -46,10 +46,11 @@ def daily_net_revenue(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 
 def charges_by_month_and_payment(trips: DataFrame) -> DataFrame:
     """The sum of each money column at all four ``GRAINS``. Subtotals are built from the finest sums."""
+    cents = [F.sum(hundredths(trips, name)).alias(name) for name in MONEY_COLUMNS]
     sums = [total(name).alias(name) for name in MONEY_COLUMNS]
     finest = trips.groupBy(
         F.month("pickup_date").alias("pickup_month"), F.col("payment_type").cast("bigint").alias("payment_type")
-    ).agg(F.count("*").alias("trips"), *sums)
+    ).agg(F.count("*").alias("trips"), *cents)
     cube = finest.cube("pickup_month", "payment_type").agg(
         F.grouping_id().cast("int").alias("grain_no"), F.sum("trips").alias("trips"), *sums
     )

@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import days_between
+from meterhouse.functions.clock import days_between, hour_of_day
 from meterhouse.functions.exact import from_units, percentage, rounded_ratio, total
-from meterhouse.operators.distribution import WEIGHT, Distribution, value_counts
+from meterhouse.operators.distribution import WEIGHT, Distribution
+from meterhouse.plans.reports.distance import miles_counts
 from meterhouse.sources.inputs import read_trips
+from meterhouse.trips.cleaning import hundredths
+from meterhouse.trips.figures import trip_sums
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 
 COMPARED_WEEKS = 4
@@ -21,7 +24,7 @@ def every_day(trips: DataFrame, year: int) -> DataFrame:
     """Trips and revenue for every date of a year, 0 where there are none."""
     days = F.explode(days_between(date(year, 1, 1), date(year, 12, 31))).alias("pickup_date")
     calendar = trips.sparkSession.range(0, 1, numPartitions=1).select(days)
-    found = trips.groupBy("pickup_date").agg(F.count("*").alias("trips"), total("total_amount").alias("revenue"))
+    found = trip_sums(trips, "pickup_date").select("pickup_date", "trips", "revenue")
     return calendar.join(found, "pickup_date", "left").fillna(0)
 
 
@@ -63,26 +66,28 @@ def weekly_rhythm(trips: DataFrame, year: int) -> DataFrame:
     weekdays = Counter(date.fromordinal(ordinal).isoweekday() for ordinal in ordinals)
     such_days = F.lit([weekdays[weekday] for weekday in range(8)])[F.col("pickup_weekday")]
 
-    slot = [(F.weekday("pickup_date") + 1).alias("pickup_weekday"), F.hour("pickup_ts").alias("pickup_hour")]
-    counts = trips.groupBy(*slot, "duration_min").agg(F.count("*").alias(WEIGHT), F.sum("distance_mi").alias("miles"))
+    slot = [(F.weekday("pickup_date") + 1).alias("pickup_weekday"), hour_of_day("pickup_ts").alias("pickup_hour")]
+    counts = trips.groupBy(*slot, hundredths(trips, "duration_min")).agg(
+        F.count("*").alias(WEIGHT), F.sum(hundredths(trips, "distance_mi")).alias("miles_x100")
+    )
     return counts.groupBy("pickup_weekday", "pickup_hour").agg(
         F.sum(WEIGHT).alias("trips"),
         rounded_ratio(F.sum(WEIGHT), such_days, 4, 20).alias("trips_per_day"),
-        rounded_ratio(F.sum("miles"), F.sum(WEIGHT), 4, 12).alias("mean_distance_mi"),
-        Distribution("duration_min").median().alias("median_duration_min"),
+        rounded_ratio(total("miles_x100"), F.sum(WEIGHT), 4, 12).alias("mean_distance_mi"),
+        Distribution("duration_min_x100").median().alias("median_duration_min"),
     )
 
 
 def distance_drift(trips: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month's miles and those of the month before."""
-    counts = value_counts(trips, F.month("pickup_date").alias("month"), "distance_mi")
+    counts = miles_counts(trips, F.month("pickup_date").alias("month"))
     # Each count takes part twice: in its own month's comparison and in the next month's.
     both = counts.selectExpr(
-        "distance_mi", f"stack(2, month, {WEIGHT}, 0L, month + 1, 0L, {WEIGHT}) AS (pickup_month, own, earlier)"
+        "distance_mi_x100", f"stack(2, month, {WEIGHT}, 0L, month + 1, 0L, {WEIGHT}) AS (pickup_month, own, earlier)"
     )
     month = Window.partitionBy("pickup_month")
     own_share, earlier_share = (
-        F.try_divide(F.sum(side).over(month.orderBy("distance_mi")), F.sum(side).over(month))
+        F.try_divide(F.sum(side).over(month.orderBy("distance_mi_x100")), F.sum(side).over(month))
         for side in ("own", "earlier")
     )
     gaps = both.withColumn("gap", F.abs(own_share - earlier_share))

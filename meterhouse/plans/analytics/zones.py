@@ -9,6 +9,7 @@ from meterhouse.operators.graphs import page_rank, shortest_paths
 from meterhouse.schemas import ROUTE
 from meterhouse.session import pin
 from meterhouse.sources.inputs import read_input, read_trips
+from meterhouse.trips.cleaning import hundredths
 from meterhouse.trips.figures import merge_sums, trip_figures, trip_sums
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 
@@ -38,8 +39,9 @@ def quickest_connections(trips: DataFrame) -> DataFrame:
     """The least sum of median leg times between all connected zones, beside the direct leg's own."""
     moving = trips.where("pickup_zone_id != dropoff_zone_id")
     # The mean of two middle values has three places, so thousandths of a minute are exact.
-    thousandths = (Distribution("duration_min").median() * 1000).cast("bigint")
-    routes = value_counts(moving, *ROUTE, "duration_min").groupBy(*ROUTE).agg(thousandths, total_weight())
+    thousandths = (Distribution("duration_min_x100").median() * 1000).cast("bigint")
+    counts = value_counts(moving, *ROUTE, hundredths(trips, "duration_min"))
+    routes = counts.groupBy(*ROUTE).agg(thousandths, total_weight())
     legs = pin(routes.toDF("source", "target", "weight", "trips").where(F.col("trips") >= MIN_LEG_TRIPS))
     direct = legs.selectExpr("source", "target", "weight AS direct")
     return (

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import from_units, to_hundredths
+from meterhouse.functions.exact import from_units
 from meterhouse.operators.ordering import accumulate
 from meterhouse.schemas import ROUTE
 from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.sources.tables import KeyedTable
-from meterhouse.trips.cleaning import trusted_trips
+from meterhouse.trips.cleaning import hundredths, measured_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse.layout import Location, Warehouse
 
@@ -23,8 +23,9 @@ _FILE_K = 1024
 _ROUTE_BITS = 14
 
 
-def _miles_sketch(k: int) -> list[Column]:
-    return [F.count("*").alias("trips"), F.kll_sketch_agg_bigint(to_hundredths("distance_mi"), k).alias("sketch")]
+def _miles_sketches(trips: DataFrame, by: Column | str, k: int) -> DataFrame:
+    sketch = F.kll_sketch_agg_bigint(hundredths(trips, "distance_mi"), k)
+    return trips.groupBy(by).agg(F.count("*").alias("trips"), sketch.alias("sketch"))
 
 
 def _miles_at(share: float) -> Column:
@@ -33,7 +34,7 @@ def _miles_at(share: float) -> Column:
 
 def monthly_quantiles(trips: DataFrame) -> DataFrame:
     """Estimates of the ``PERCENTILES`` of miles per pickup month, and for the whole year as month 0."""
-    months = trips.groupBy(F.month("pickup_date").alias("month")).agg(*_miles_sketch(_FINE_K))
+    months = _miles_sketches(trips, F.month("pickup_date").alias("month"), _FINE_K)
     periods = months.rollup("month").agg(
         F.sum("trips").alias("trips"), F.kll_merge_agg_bigint("sketch", _FINE_K).alias("sketch")
     )
@@ -52,7 +53,7 @@ def distance_summaries(warehouse: Warehouse) -> KeyedTable:
 
 def summarize_files(summaries: KeyedTable, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
     """Replace the summaries of the files in ``raw``. A file without valid trips is left with none."""
-    sketches = trusted_trips(raw, limits).groupBy("source_file").agg(*_miles_sketch(_FILE_K))
+    sketches = _miles_sketches(measured_trips(raw, limits), "source_file", _FILE_K)
     summaries.replace(pin(raw.select("source_file").distinct()), sketches)
 
 

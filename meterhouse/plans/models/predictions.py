@@ -1,17 +1,19 @@
 """Per-trip predictions. Each model learns from January to November and is shown on December."""
 
+import operator
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import elapsed_seconds, midnight
+from meterhouse.functions.clock import MICROS_PER_MINUTE, elapsed_micros, hour_of_day, midnight
 from meterhouse.functions.exact import exceeds_decimal, nan_to_null
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.regression import Features, clamp, predict_chance, predict_value
 from meterhouse.schemas import DROPOFF, PICKUP, ROUTE
 from meterhouse.sources.inputs import read_input, read_raw, read_trips
-from meterhouse.trips.cleaning import TRUSTED_NAMES, without_nan
+from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths, without_nan
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, is_valid, trip_rules, valid_rows
 
 CARD = 1
@@ -26,9 +28,13 @@ def _before_december(pickup: str, year: int) -> Column:
     return F.col(pickup) < midnight(date(year, 12, 1))
 
 
+def _powers(value: Column, count: int) -> list[Column]:
+    return list(accumulate([value] * count, operator.mul))
+
+
 def _hour_of_week(pickup: str) -> tuple[Column, int]:
     """The hour, told apart between weekdays and weekends."""
-    return F.hour(pickup) + F.when(F.weekday(F.col(pickup).cast("date")) >= 5, 24).otherwise(0), 48
+    return hour_of_day(pickup) + F.when(F.weekday(F.col(pickup).cast("date")) >= 5, 24).otherwise(0), 48
 
 
 def december_durations(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -36,17 +42,17 @@ def december_durations(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
 
     Traffic multiplies travel time, so the model is additive in the logarithm of the minutes.
     """
-    log_miles = F.log(F.col("distance_mi") + 0.1)
+    miles, minutes = (hundredths(trips, name) / 100 for name in ("distance_mi", "duration_min"))
+    log_miles = F.log(miles + 0.1)
     features = Features(
-        numbers=[log_miles, log_miles**2, log_miles**3],
-        categories=[(F.hour("pickup_ts"), 24), _hour_of_week("pickup_ts"), *((F.col(z), _ZONE_SLOTS) for z in ROUTE)],
+        numbers=_powers(log_miles, 3),
+        categories=[(hour_of_day("pickup_ts"), 24), _hour_of_week("pickup_ts"), *((F.col(z), _ZONE_SLOTS) for z in ROUTE)],
     )
-    shown = trips.select("pickup_ts", *ROUTE, "distance_mi", "duration_min")
     earlier = _before_december("pickup_ts", limits.year)
-    training = shown.where(earlier & (F.col("duration_min") > 0) & (F.col("duration_min") <= MAX_RIDE_MINUTES))
-    scored = predict_value(training, F.log("duration_min"), features, shown.where(~earlier), "predicted_min")
-    plausible = (max(limits.min_seconds, 1) / 60, limits.max_seconds / 60)
-    return scored.withColumn("predicted_min", clamp(F.exp("predicted_min"), *plausible))
+    training = trips.where(earlier & (minutes > 0) & (minutes <= MAX_RIDE_MINUTES))
+    scored = predict_value(training, F.log(minutes), features, trips.where(~earlier), "log_minutes")
+    predicted = clamp(F.exp("log_minutes"), max(limits.min_seconds, 1) / 60, limits.max_seconds / 60)
+    return scored.select("pickup_ts", *ROUTE, "distance_mi", "duration_min", predicted.alias("predicted_min"))
 
 
 def estimate_distances(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -55,15 +61,18 @@ def estimate_distances(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     The first have the ``kind`` repair; the others, ``check``, show how good the estimates are. A metered
     fare tells much about distance and a flat one little, so each has its own terms.
     """
-    fare = F.when(~exceeds_decimal("fare_amount"), F.log("fare_amount"))
-    log_minutes = F.log(elapsed_seconds(F.col(PICKUP), F.col(DROPOFF)).cast("double") / 60)
+    logs = {
+        "log_fare": F.when(~exceeds_decimal("fare_amount"), F.log("fare_amount")),
+        "log_minutes": F.log(elapsed_micros(PICKUP, DROPOFF) / MICROS_PER_MINUTE),
+    }
+    fare, log_minutes = map(F.col, logs)
     metered = (F.col("rate_code_id") == STANDARD_RATE) | F.isnull("rate_code_id")
     on_meter = F.when(metered & fare.isNotNull(), 1)
     features = Features(
         numbers=[
             fare,
             log_minutes,
-            *(on_meter * term for term in (fare, fare**2, fare**3, log_minutes, log_minutes**2, fare * log_minutes)),
+            *(on_meter * term for term in (*_powers(fare, 3), *_powers(log_minutes, 2), fare * log_minutes)),
         ],
         categories=[
             (on_meter, 1),
@@ -74,7 +83,7 @@ def estimate_distances(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
         ],
     )
     odometer_rules = (TripRule.POSITIVE_DISTANCE, TripRule.DISTANCE_CAP, TripRule.SPEED_CAP)
-    sound = raw.where(trip_rules(limits).without(*odometer_rules).passes())
+    sound = raw.where(trip_rules(limits).without(*odometer_rules).passes()).withColumns(logs)
     records = without_nan(sound.withColumn("kind", F.when(is_valid(limits), "check").otherwise("repair")))
     learn = (F.col("kind") == "check") & _before_december(PICKUP, limits.year)
     scored = predict_value(records.where(learn), F.log("trip_distance"), features, records.where(~learn), "log_miles")
@@ -91,7 +100,7 @@ def december_tipping(raw: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_
     trips = join_lookup(known, districts, ["pu_location_id"], "left")
     features = Features(
         numbers=[F.rint(F.log1p("trip_distance") * 4) / 4],
-        categories=[(F.xxhash64("district"), 4096), (F.floor(F.hour(PICKUP) / 3), 8), (F.col("vendor_id"), 16)],
+        categories=[(F.xxhash64("district"), 4096), (F.floor(hour_of_day(PICKUP) / 3), 8), (F.col("vendor_id"), 16)],
     )
     earlier = _before_december(PICKUP, limits.year)
     scored = predict_chance(trips.where(earlier), F.col("tipped"), features, trips.where(~earlier), "tip_probability")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.clustering import k_means
 from meterhouse.session import local_frame
 from meterhouse.sources.inputs import read_trips
+from meterhouse.trips.cleaning import hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 
 # A trip is the point of these three measures, each as ln(1 + value).
@@ -14,8 +15,8 @@ COORDINATES = {"log_miles": "distance_mi", "log_minutes": "duration_min", "log_t
 
 def segment_centres(trips: DataFrame, segments: int = 5) -> DataFrame:
     """The k-means centres of the trips, numbered from the shortest kind up, with their exact sizes."""
-    points = trips.select(*(F.log1p(measure).alias(name) for name, measure in COORDINATES.items()))
-    centres = k_means(points, segments, cell=0.1, tolerance=0.01)
+    logs = [F.log1p(hundredths(trips, measure) / 100).alias(name) for name, measure in COORDINATES.items()]
+    centres = k_means(trips.select(*logs), segments, cell=0.1, tolerance=0.01)
     columns = {"segment_no": "int", "trips": "bigint", **dict.fromkeys(COORDINATES, "double")}
     rows = [(no, size, *centre) for no, (centre, size) in enumerate(centres, start=1)]
     return local_frame(trips.sparkSession, columns, rows)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from meterhouse.plans.models.predictions import MAX_RIDE_MINUTES, STANDARD_RATE
 from meterhouse.session import local_frame
 from meterhouse.sources.inputs import read_raw
-from meterhouse.trips.cleaning import trusted_trips
+from meterhouse.trips.cleaning import hundredths, measured_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 
-# The three things that are charged for, then the fare that they explain.
-_TERMS = ("1L", "distance_mi", "duration_min", "fare_amount")
+# The three things that are charged for, all in hundredths: the trip itself, its miles and its minutes.
+_CHARGED = ("100L", "miles", "minutes")
+_TERMS = (*_CHARGED, "fare")
 
 _TARIFF_COLUMNS = {
     "pickup_month": "int",
@@ -26,24 +27,42 @@ _TARIFF_COLUMNS = {
 def monthly_tariffs(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each month's least-squares base fare and prices per mile and minute; null where they are not unique.
 
-    One pass sums the products of all terms as decimals. The twelve small systems are then solved in exact
-    fractions, so telling a unique solution from a degenerate one needs no tolerance.
+    One pass sums the products of all terms exactly. The twelve small systems are then solved in fractions,
+    so telling a unique solution from a degenerate one needs no tolerance.
     """
-    metered = trusted_trips(raw.where(F.col("rate_code_id") == STANDARD_RATE), limits)
-    pairs = list(combinations_with_replacement(_TERMS, 2))
-    months = (
-        metered.where(F.isnotnull("fare_amount") & (F.col("duration_min") <= MAX_RIDE_MINUTES))
-        .groupBy(F.month("pickup_date"))
-        .agg(*(F.expr(f"sum({first} * {second})") for first, second in pairs))
+    metered = measured_trips(raw.where(F.col("rate_code_id") == STANDARD_RATE), limits)
+    measures = {"miles": "distance_mi", "minutes": "duration_min", "fare": "fare_amount"}
+    rides = metered.select(
+        F.month("pickup_date").alias("month"), *(hundredths(metered, name).alias(term) for term, name in measures.items())
     )
     tariffs = []
-    for month, *sums in months.collect():
-        products = {frozenset(pair): Fraction(value) for pair, value in zip(pairs, sums)}
-        matrix = [[products[frozenset((row, column))] for column in _TERMS] for row in _TERMS]
-        tariffs.append((month, sums[0], *_least_squares(matrix)))
+    for month in _summed_products(rides.where(f"fare IS NOT NULL AND minutes <= {MAX_RIDE_MINUTES * 100}")).collect():
+        matrix = [[Fraction(month[_product(row, column)]) / 100**2 for column in _TERMS] for row in _TERMS]
+        tariffs.append((month.month, int(matrix[0][0]), *_least_squares(matrix)))
     return local_frame(raw.sparkSession, _TARIFF_COLUMNS, tariffs)
 
 
+def _product(*terms: str) -> str:
+    return " * ".join(sorted(terms))
+
+
+def _summed_products(rides: DataFrame) -> DataFrame:
+    """Each month's sum of every ``_product`` of two terms.
+
+    Only a fare can be large enough for its products to overflow a bigint. The others are therefore summed
+    as bigints per fare and input partition, and only those few sums become decimals.
+    """
+    small = [_product(*pair) for pair in combinations_with_replacement(_CHARGED, 2)]
+    parts = rides.withColumn("part", F.spark_partition_id()).groupBy("month", "fare", "part")
+    sums = parts.agg(*(F.expr(f"CAST(sum({term}) AS decimal(19,0)) AS `{term}`") for term in (*small, *_CHARGED, "1")))
+    products = {
+        **{name: f"`{name}`" for name in small},
+        **{_product(term, "fare"): f"`{term}` * fare" for term in _CHARGED},
+        _product("fare", "fare"): "`1` * fare * fare",
+    }
+    return sums.groupBy("month").agg(*(F.expr(f"sum({value})").alias(name) for name, value in products.items()))
+
+
 def _least_squares(matrix: list[list[Fraction]]) -> list[float | None]:
     """Coefficients and root mean squared error, by Gauss-Jordan elimination of the summed products.
 

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import MICROS_PER_HOUR, elapsed_micros
+from meterhouse.functions.clock import MICROS_PER_HOUR, elapsed_micros, hour_of_day
+from meterhouse.functions.exact import from_hundredths
 from meterhouse.operators.clipping import clip_outliers
 from meterhouse.operators.distribution import WEIGHT, Distribution, total_weight, value_counts
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordering import number_in_order
+from meterhouse.plans.reports.distance import miles_counts
 from meterhouse.schemas import DROPOFF, PICKUP, RIDE_KEY, ROUTE
 from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
+from meterhouse.trips.cleaning import HUNDREDTHS, hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, trip_rules
 
 MIN_ROUTE_TRIPS = 8
@@ -18,6 +21,8 @@ FENCE_RANGES = 1.5
 CLIP_DEVIATIONS = 4
 
 MIN_PEERS = 20
+# The measures that are compared as logarithms, and what is added to each so that zero has one.
+_LOG_OFFSETS = {"distance_mi": 0.1, "duration_min": 1, "fare_amount": 1, "total_amount": 1}
 # Logarithms are compared in steps of 1%, and a spread of under 10% is not taken at its word.
 _STEPS_PER_LOG = 100
 _MIN_SPREAD_STEPS = 10
@@ -30,23 +35,24 @@ def beyond_route_fences(trips: DataFrame) -> DataFrame:
 
     The quartiles are joined back to the trips, so no route's trips are ever gathered in one task.
     """
-    routed = trips.select(*ROUTE, "pickup_ts", "distance_mi").dropna(subset=ROUTE)
-    q1, _, q3 = Distribution("distance_mi").quartiles()
-    routes = value_counts(routed, *ROUTE, "distance_mi").groupBy(*ROUTE)
+    routed = trips.dropna(subset=ROUTE)
+    q1, _, q3 = Distribution("distance_mi_x100").quartiles()
+    routes = miles_counts(routed, *ROUTE).groupBy(*ROUTE)
     quartiles = routes.agg(total_weight().alias("trips"), q1.alias("q1_mi"), q3.alias("q3_mi"))
     reach = F.expr(f"{FENCE_RANGES} * (q3_mi - q1_mi)")
     fences = quartiles.where(F.col("trips") >= MIN_ROUTE_TRIPS).withColumns(
-        {"low": F.col("q1_mi") - reach, "high": F.col("q3_mi") + reach}
+        {"low_x100": F.ceil((F.col("q1_mi") - reach) * 100), "high_x100": F.floor((F.col("q3_mi") + reach) * 100)}
     )
-    outside = join_lookup(routed, pin(fences), ROUTE).where("distance_mi NOT BETWEEN low AND high")
-    return outside.select(*routed.columns, "q1_mi", "q3_mi")
+    inside = hundredths(trips, "distance_mi").between(*(F.col(end).cast("bigint") for end in ("low_x100", "high_x100")))
+    outside = join_lookup(routed, pin(fences), ROUTE).where(~inside)
+    return outside.select(*ROUTE, "pickup_ts", "distance_mi", "q1_mi", "q3_mi")
 
 
 def hourly_speed_limits(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The range of speeds per pickup hour that survives repeated clipping of their logarithms."""
-    mph = F.col("trip_distance") * MICROS_PER_HOUR / elapsed_micros(F.col(PICKUP), F.col(DROPOFF))
+    mph = F.col("trip_distance") * MICROS_PER_HOUR / elapsed_micros(PICKUP, DROPOFF)
     speeds = raw.where(trip_rules(limits).without(TripRule.SPEED_CAP).passes()).select(
-        F.hour(PICKUP).alias("pickup_hour"), F.log(mph).alias("log_mph")
+        hour_of_day(PICKUP).alias("pickup_hour"), F.log(mph).alias("log_mph")
     )
     return clip_outliers(speeds, "pickup_hour", "log_mph", CLIP_DEVIATIONS).selectExpr(
         "pickup_hour", "rows AS trips", "kept_rows AS kept_trips", "exp(low) AS low_mph", "exp(high) AS high_mph"
@@ -54,59 +60,76 @@ def hourly_speed_limits(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
 
 
 def _signals() -> dict[str, tuple[Column, Column, Column]]:
-    """What is compared, as a logarithm, and the two values that a trip shares with its peers."""
-    miles, minutes, fare, paid = (
-        F.log(F.greatest(F.col(name).cast("double"), F.lit(0)) + offset)
-        for name, offset in (("distance_mi", 0.1), ("duration_min", 1), ("fare_amount", 1), ("total_amount", 1))
-    )
-    fare = F.when(F.isnotnull("fare_amount"), fare)
+    """What is compared, and the two values that a trip shares with its peers."""
+    miles, minutes, fare, paid = (F.col(f"log_{name}") for name in _LOG_OFFSETS)
     return {
         "distance_for_route": (miles, *map(F.col, ROUTE)),
-        "duration_for_distance": (minutes - miles, F.hour("pickup_ts"), F.floor(miles)),
+        "duration_for_distance": (minutes - miles, hour_of_day("pickup_ts"), F.floor(miles)),
         "fare_for_distance": (fare - miles, F.col("rate_code_id"), F.floor(miles * 4)),
         "total_for_fare": (paid - fare, F.col("payment_type"), F.floor(fare * 2)),
     }
 
 
+def _with_readings(trips: DataFrame) -> DataFrame:
+    """Add each signal in whole steps, and a hash of the trip's peer group for it as ``<signal>_peers``."""
+    logs = {}
+    for name, offset in _LOG_OFFSETS.items():
+        value = hundredths(trips, name)
+        logs[f"log_{name}"] = F.log(F.when(value < 0, 0).otherwise(value) / 100 + offset)
+    readings = {}
+    for name, (value, first, second) in _signals().items():
+        readings[name] = F.floor(value * _STEPS_PER_LOG + 0.5)
+        readings[f"{name}_peers"] = F.xxhash64(F.isnull(first), first, second)
+    return trips.withColumns(logs).withColumns(readings)
+
+
+def _peer_norms(readings: DataFrame) -> DataFrame:
+    """The ``median`` and ``spread`` of each signal per large enough peer group, and overall under null."""
+    cells = ", ".join(f"{no}, {name}_peers, {name}" for no, name in enumerate(_signals()))
+    stacked = readings.selectExpr(f"stack({len(_signals())}, {cells}) AS (signal_no, peers, steps)").dropna()
+    quartiles = F.percentile("steps", [0.25, 0.5, 0.75], F.col(WEIGHT))
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD_STEPS))
+    return (
+        value_counts(stacked, *stacked.columns)
+        .groupingSets([["signal_no", "peers"], ["signal_no"]], "signal_no", "peers")
+        .agg(total_weight().alias("trips"), quartiles[1].alias("median"), spread.alias("spread"))
+        .where(F.isnull("peers") | (F.col("trips") >= MIN_PEERS))
+    )
+
+
 def rank_by_oddness(trips: DataFrame) -> DataFrame:
-    """All trips from the oddest down, with a ``score`` and the ``main_reason`` for it.
+    """All trips numbered from the oddest down, with a ``score`` and the ``main_reason`` for it.
 
     Each signal is a robust z-score: how far the trip lies from the median of its peers, in units of their
     spread. A trip with too few peers is compared with all trips. The score is the length of the vector of
     z-scores, which are returned too, signed, so that a new rule can be read off them.
     """
-    signals = _signals()
-    shown = [*RIDE_KEY, "distance_mi", "duration_min", "fare_amount", "total_amount", "source_file"]
-    readings = [
-        F.struct(
-            F.lit(signal_no).alias("signal_no"),
-            F.xxhash64(F.isnull(first), first, second).alias("peers"),
-            F.rint(value * _STEPS_PER_LOG).alias("steps"),
-        ).alias(name)
-        for signal_no, (name, (value, first, second)) in enumerate(signals.items())
-    ]
-    scored = trips.select(*shown, *readings)
-
-    counts = value_counts(scored.select(F.inline(F.array(*signals))).dropna(), "signal_no", "peers", "steps")
-    quartiles = F.percentile("steps", [0.25, 0.5, 0.75], F.col(WEIGHT))
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD_STEPS))
-    norms = counts.groupingSets([["signal_no", "peers"], ["signal_no"]], "signal_no", "peers").agg(
-        total_weight().alias("trips"), quartiles[1].alias("median"), spread.alias("spread")
-    )
-    norms = pin(norms.where(F.isnull("peers") | (F.col("trips") >= MIN_PEERS)))
+    signals, scored = list(_signals()), _with_readings(trips)
+    norms = pin(_peer_norms(scored))
     overall = {norm.signal_no: (norm.median, norm.spread) for norm in norms.where("peers IS NULL").collect()}
 
     for signal_no, name in enumerate(signals):
-        own = norms.where(F.col("signal_no") == signal_no).select("peers", "median", "spread")
+        own = norms.where(F.col("signal_no") == signal_no).selectExpr(f"peers AS {name}_peers", "median", "spread")
         median, spread = overall.get(signal_no, (0.0, 1.0))
-        z_score = (F.col(name).steps - F.coalesce("median", F.lit(median))) / F.coalesce("spread", F.lit(spread))
-        scored = join_lookup(scored.withColumn("peers", F.col(name).peers), own, ["peers"], "left")
-        scored = scored.withColumn(name, F.zeroifnull(z_score)).drop("peers", "median", "spread")
+        z_score = (F.col(name) - F.coalesce("median", F.lit(median))) / F.coalesce("spread", F.lit(spread))
+        scored = join_lookup(scored, own, [f"{name}_peers"], "left")
+        scored = scored.withColumn(name, F.zeroifnull(z_score)).drop("median", "spread")
 
     score = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in signals))).alias("score")
-    ranked = number_in_order(scored.select(score, "*"), [F.desc("score"), *shown], "place")
-    strongest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in signals))
-    return ranked.select("place", "score", strongest["name"].alias("main_reason"), *shown, *signals)
+    measures = [hundredths(trips, name) for name in _LOG_OFFSETS]
+    narrow = scored.select(score, *RIDE_KEY, *measures, "source_file", *signals)
+    ranked = number_in_order(narrow, [F.desc("score"), *narrow.drop("score", *signals).columns], "place")
+
+    largest = F.greatest(*map(F.abs, signals))
+    return ranked.select(
+        "place",
+        "score",
+        F.coalesce(*(F.when(F.abs(name) == largest, name) for name in signals)).alias("main_reason"),
+        *RIDE_KEY,
+        *(from_hundredths(F.col(HUNDREDTHS[name])).alias(name) for name in _LOG_OFFSETS),
+        "source_file",
+        *signals,
+    )
 
 
 def route_distance_outliers(spark: SparkSession, data_dir: str, *, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import nan_to_null, percentage
 from meterhouse.functions.file_names import file_month
-from meterhouse.operators.distribution import WEIGHT, value_counts
+from meterhouse.operators.batches import cell_counts
+from meterhouse.operators.distribution import WEIGHT
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.rules import Rule, RuleSet
 from meterhouse.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
@@ -25,17 +26,11 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
     Values are counted first, so exact distinct counts cost a single pass and shuffle few rows.
     """
-    # Whole numbers also travel in a field of their own, since a double cannot tell all of them apart.
-    cells = ", ".join(
-        f"{no}, CAST({name} AS double), {name if TRIP_COLUMNS[name] == 'bigint' else '0L'}"
-        for no, name in enumerate(NUMERIC_COLUMNS)
-    )
-    stacked = raw.selectExpr("source_file", f"stack({len(NUMERIC_COLUMNS)}, {cells}) AS (column_no, value, whole)")
     value, number = F.col("value"), nan_to_null("value")
     kinds = {"null": value.isNull(), "nan": F.isnan(value), "zero": number == 0, "negative": number < 0}
     return (
-        value_counts(stacked, *stacked.columns)
-        .groupBy("source_file", F.lit(NUMERIC_COLUMNS)[F.col("column_no")].alias("column_name"))
+        cell_counts(raw, "source_file", NUMERIC_COLUMNS)
+        .groupBy("source_file", "column_name")
         .agg(
             F.sum(WEIGHT).alias("row_count"),
             *(F.sum(F.when(found, F.col(WEIGHT)).otherwise(0)).alias(f"{kind}_rows") for kind, found in kinds.items()),

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import total
+from meterhouse.functions.exact import from_units, total
 from meterhouse.operators.constraints import require_key
 from meterhouse.plans.loads.trusted import load_trusted
 from meterhouse.plans.reports.days import daily_figures
 from meterhouse.schemas import CHARGE_COLUMNS, PICKUP
 from meterhouse.sources.inputs import read_raw, read_trips
+from meterhouse.trips.cleaning import hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.refined import DAILY_SERIES
@@ -26,7 +27,7 @@ def balance_layers(raw: DataFrame, trips: DataFrame, daily: DataFrame, limits: L
         F.count("*").alias("raw_rows"), (F.count("*") - F.count_if(is_valid(limits))).alias("rejected_rows")
     )
     stored = trips.groupBy("pickup_date").agg(
-        F.count("*").alias("trusted_rows"), total("total_amount").alias("trusted_revenue")
+        F.count("*").alias("trusted_rows"), total(hundredths(trips, "total_amount")).alias("trusted_revenue")
     )
     reported = daily.selectExpr("pickup_date", "trips AS report_trips", "revenue AS report_revenue")
 
@@ -41,13 +42,13 @@ def balance_layers(raw: DataFrame, trips: DataFrame, daily: DataFrame, limits: L
 
 def fare_gaps(trips: DataFrame) -> DataFrame:
     """Trips per vendor and ``gap``, the amount by which the total exceeds the sum of the charges."""
-    charges = " + ".join(f"zeroifnull({name})" for name in CHARGE_COLUMNS)
-    gap = F.expr(f"CAST(total_amount - ({charges}) AS decimal(14,2)) AS gap")
-    return trips.groupBy("vendor_id", gap).agg(
+    charges = sum(F.zeroifnull(hundredths(trips, name)) for name in CHARGE_COLUMNS)
+    gaps = trips.groupBy("vendor_id", (hundredths(trips, "total_amount") - charges).alias("gap")).agg(
         F.count("*").alias("trips"),
         F.min("pickup_date").alias("first_date"),
         F.max("pickup_date").alias("last_date"),
     )
+    return gaps.withColumn("gap", from_units(F.col("gap"), 2, 14))
 
 
 def reconcile_layers(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import MICROS_PER_SECOND, epoch_micros
+from meterhouse.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from meterhouse.functions.exact import from_units
 from meterhouse.operators.components import cluster_nearby
 from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import RIDE_KEY, ROUTE
 from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
-from meterhouse.trips.cleaning import TRUSTED_NAMES
+from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, valid_rows
 
 MAX_DRIFT_SECONDS = 60
@@ -24,11 +25,15 @@ def repeated_rides(trips: DataFrame) -> DataFrame:
     hashed = trips.withColumn("ride", F.xxhash64(*RIDE_KEY))
     repeated = pin(hashed.groupBy("ride").count().where("count > 1").select("ride"))
     suspects = join_lookup(hashed, repeated, ["ride"], "semi")
-    rides = suspects.groupBy(*RIDE_KEY).agg(
-        F.count("*").alias("copies"),
-        F.count_distinct("source_file").alias("source_files"),
+    cents = hundredths(trips, "total_amount")
+    per_file = suspects.groupBy(*RIDE_KEY, "source_file").agg(
+        F.count("*").alias("copies"), F.sum(cents).alias("cents"), F.max(cents).alias("most_cents")
+    )
+    rides = per_file.groupBy(*RIDE_KEY).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("source_files"),
         F.min("source_file").alias("first_file"),
-        (F.sum("total_amount") - F.max("total_amount")).cast("decimal(20,2)").alias("excess_revenue"),
+        from_units(F.sum("cents") - F.max("most_cents"), 2, 20).alias("excess_revenue"),
     )
     return rides.where("copies > 1")
 
@@ -42,15 +47,15 @@ def drifting_repeats(
     records = (
         valid_rows(raw, limits)
         .withColumnsRenamed(TRUSTED_NAMES)
-        .withColumns({"x": epoch_micros(F.col("pickup_ts")), "y": epoch_micros(F.col("dropoff_ts"))})
-        .select(*same, "x", "y", "pickup_ts", "source_file")
+        .withColumns({"x": epoch_micros("pickup_ts"), "y": epoch_micros("dropoff_ts")})
+        .select(*same, "x", "y", "source_file")
     )
     clusters = (
         cluster_nearby(records, same, "x", "y", radius)
         .groupBy("cluster", "vendor_id", *ROUTE)
         .agg(
-            F.min("pickup_ts").alias("first_pickup"),
-            F.max("pickup_ts").alias("last_pickup"),
+            from_epoch_micros(F.min("x")).alias("first_pickup"),
+            from_epoch_micros(F.max("x")).alias("last_pickup"),
             F.count("*").alias("records"),
             F.count_distinct("source_file").alias("source_files"),
         )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import MICROS_PER_HOUR, elapsed_micros
-from meterhouse.functions.exact import from_units, nan_to_null, percentage, rounded_ratio
+from meterhouse.functions.exact import from_hundredths, from_units, nan_to_null, percentage, rounded_ratio, total
 from meterhouse.operators.ordering import accumulate
 from meterhouse.operators.rules import PASSED, RuleSet
 from meterhouse.schemas import DROPOFF, PICKUP
 from meterhouse.session import local_frame
 from meterhouse.sources.inputs import read_raw
 from meterhouse.trips import validity
-from meterhouse.trips.cleaning import trusted_values
+from meterhouse.trips.cleaning import trusted_hundredths, trusted_values
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, trip_rules
 
 # For each field of Limits that can be varied: the condition that it sets, and the values to try.
@@ -97,9 +97,9 @@ def vary_limits(
     most_miles = max(value for setting, value in flags if setting == "max_miles")
     groups = (
         raw.where(fixed_rules.passes() & validity.within_miles(most_miles))
-        .select(*meets, trusted_values()["distance_mi"])
+        .select(*meets, trusted_hundredths()["distance_mi"].alias("miles"))
         .groupBy(*flags.values())
-        .agg(F.count("*").alias("rows"), F.sum("distance_mi").alias("miles"), F.max("distance_mi").alias("most"))
+        .agg(F.count("*").alias("rows"), F.sum("miles").alias("miles"), F.max("miles").alias("most"))
     )
 
     verdicts = []
@@ -112,8 +112,8 @@ def vary_limits(
         .groupBy("setting", "limit_value")
         .agg(
             F.sum("rows").alias("kept_rows"),
-            rounded_ratio(F.sum("miles"), F.sum("rows"), 4, 12).alias("mean_mi"),
-            F.max("most").alias("max_mi"),
+            rounded_ratio(total("miles"), F.sum("rows"), 4, 12).alias("mean_mi"),
+            from_hundredths(F.max("most")).alias("max_mi"),
         )
     )
     all_trials = local_frame(raw.sparkSession, {"setting": "string", "limit_value": "int"}, variants)
@@ -126,7 +126,7 @@ def longest_speeders(raw: DataFrame, k: int = 20, limits: Limits = DEFAULT_LIMIT
     speeders = raw.where(rules.without(TripRule.SPEED_CAP).passes() & rules[TripRule.SPEED_CAP].fails())
     order = [F.desc("trip_distance"), PICKUP, DROPOFF, "total_amount"]
 
-    micros = elapsed_micros(F.col(PICKUP), F.col(DROPOFF))
+    micros = elapsed_micros(PICKUP, DROPOFF)
     doubled_hundredths = F.col("trip_distance").cast("decimal(23,16)") * (200 * MICROS_PER_HOUR)
     speed = from_units(F.call_function("div", doubled_hundredths + micros, micros * 2), 2, 12)
     return (

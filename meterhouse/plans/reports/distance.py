@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import percentage, to_hundredths
+from meterhouse.functions.exact import percentage
 from meterhouse.operators.distribution import Distribution, total_weight, value_counts
 from meterhouse.sources.inputs import read_input, read_trips
+from meterhouse.trips.cleaning import hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.refined import DISTANCE_PROFILE
@@ -16,24 +17,31 @@ BIN_MILES = Decimal("0.5")
 BINS = 61
 
 
+def miles_counts(trips: DataFrame, *by: Column | str) -> DataFrame:
+    """Value counts of ``distance_mi_x100`` in each group."""
+    return value_counts(trips, *by, hundredths(trips, "distance_mi"))
+
+
+def distance_counts(trips: DataFrame, *by: Column | str) -> DataFrame:
+    """``miles_counts`` with ``distance_km_x100``. Both are rounded from one distance, so their pairs are few."""
+    return miles_counts(trips, *by, hundredths(trips, "distance_km"))
+
+
 def miles_summary() -> list[Column]:
-    """Aggregates over value counts of ``distance_mi``: trips, mean, deviation, extremes and quartiles."""
-    return [total_weight().alias("trips"), *Distribution("distance_mi").summary("mi")]
+    """Aggregates over ``miles_counts``: trips, mean, deviation, extremes and quartiles."""
+    return [total_weight().alias("trips"), *Distribution("distance_mi_x100").summary("mi")]
 
 
 def describe_distance(trips: DataFrame) -> DataFrame:
-    """One row of statistics in miles and in kilometres.
-
-    Both units are rounded from the same distance, so counting their pairs keeps the histogram small.
-    """
-    kilometres = Distribution("distance_km").summary("km", quartiles=False)
-    summary = value_counts(trips, "distance_mi", "distance_km").agg(*miles_summary(), *kilometres)
+    """One row of statistics in miles and in kilometres."""
+    kilometres = Distribution("distance_km_x100").summary("km", quartiles=False)
+    summary = distance_counts(trips).agg(*miles_summary(), *kilometres)
     return summary.withColumn("computed_at", F.current_timestamp())
 
 
 def describe_distance_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``miles_summary`` of each pickup zone, with the zone's name where it is known."""
-    summary = value_counts(trips, "pickup_zone_id", "distance_mi").groupBy("pickup_zone_id").agg(*miles_summary())
+    summary = miles_counts(trips, "pickup_zone_id").groupBy("pickup_zone_id").agg(*miles_summary())
     names = zones.select(F.col("location_id").alias("pickup_zone_id"), "zone_name")
     return names.join(summary, "pickup_zone_id", "right")
 
@@ -42,16 +50,15 @@ def quartiles_by_unit(trips: DataFrame) -> DataFrame:
     """Quartiles and their range, in one row for miles and one for kilometres."""
     units = []
     for unit in ("mi", "km"):
-        q1, q2, q3 = Distribution(f"distance_{unit}").quartiles()
+        q1, q2, q3 = Distribution(f"distance_{unit}_x100").quartiles()
         figures = {"unit": F.lit(unit), "q1": q1, "q2": q2, "q3": q3, "iqr": (q3 - q1).cast("decimal(12,4)")}
         units.append(F.struct(*(figure.alias(name) for name, figure in figures.items())))
-    counts = value_counts(trips, "distance_mi", "distance_km")
-    return counts.agg(F.array(*units).alias("units")).select(F.inline("units"))
+    return distance_counts(trips).agg(F.array(*units).alias("units")).select(F.inline("units"))
 
 
 def distance_bins(trips: DataFrame) -> DataFrame:
     """Trips per half-mile bin, empty bins included, with the cumulative share. The last bin is open."""
-    bin_no = F.least(F.floor(to_hundredths("distance_mi") / int(BIN_MILES * 100)), F.lit(BINS - 1))
+    bin_no = F.least(F.floor(hundredths(trips, "distance_mi") / int(BIN_MILES * 100)), F.lit(BINS - 1))
     counts = trips.groupBy(bin_no.alias("id")).agg(F.count("*").alias("trips"))
     bins = trips.sparkSession.range(0, BINS, numPartitions=1).join(counts, "id", "left").fillna(0)
     ascending = Window.orderBy("id")

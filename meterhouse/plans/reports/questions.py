@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.exact import to_hundredths
 from meterhouse.operators.distribution import WEIGHT, Distribution, total_weight
 from meterhouse.plans.reports.days import REPORT_DAY, activity_counts
 from meterhouse.sources.inputs import read_trips
+from meterhouse.trips.cleaning import hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse.layout import Location, Warehouse
 
@@ -22,8 +22,8 @@ def standing_answers(trips: DataFrame, day: date = REPORT_DAY) -> DataFrame:
     The distance histogram carries the other questions' partial results along with its counts.
     """
     # Longer first, then earlier. A number rather than a struct keeps the aggregation hash-based.
-    duration_rank = to_hundredths("duration_min") * _DAYS_SPAN - F.unix_date("pickup_date")
-    by_distance = trips.groupBy("distance_mi").agg(
+    duration_rank = hundredths(trips, "duration_min") * _DAYS_SPAN - F.unix_date("pickup_date")
+    by_distance = trips.groupBy(hundredths(trips, "distance_mi")).agg(
         F.count("*").alias(WEIGHT),
         *activity_counts(day),
         F.min("pickup_date").alias("first_date"),
@@ -33,9 +33,9 @@ def standing_answers(trips: DataFrame, day: date = REPORT_DAY) -> DataFrame:
     return by_distance.agg(
         total_weight().alias("total_trips"),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("started", "ended", "started_and_ended")),
-        F.max_by("first_date", "distance_mi").alias("longest_distance_date"),
+        F.max_by("first_date", "distance_mi_x100").alias("longest_distance_date"),
         F.max_by("slowest_date", "duration_rank").alias("longest_duration_date"),
-        *Distribution("distance_mi").summary("mi"),
+        *Distribution("distance_mi_x100").summary("mi"),
     )
 
 

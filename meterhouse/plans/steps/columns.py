@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import elapsed_seconds, midnight, seconds_interval
-from meterhouse.functions.exact import nan_to_null
+from meterhouse.functions.clock import elapsed_micros, midnight, to_micros
+from meterhouse.functions.exact import from_units, nan_to_null
 from meterhouse.plans.reports.days import REPORT_DAY
 from meterhouse.schemas import CODE_COLUMNS, DROPOFF, MONEY_COLUMNS, PICKUP, TRIP_COLUMNS
 from meterhouse.sources.inputs import read_input, read_raw, read_trips
-from meterhouse.trips.cleaning import trusted_values, with_trip_ids, without_nan
+from meterhouse.trips.cleaning import trusted_trips, trusted_values, with_trip_ids, without_nan
 from meterhouse.trips.validity import DEFAULT_LIMITS, valid_rows
 from meterhouse.warehouse.raw import as_deliveries
 
@@ -27,7 +27,7 @@ def stamp_audit_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the valid trips in the trusted columns, without keying or storing them."""
-    return read_trips(spark, data_dir)
+    return trusted_trips(read_raw(spark, data_dir))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def derive_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the exact seconds between each raw record's times, however absurd."""
-    seconds = elapsed_seconds(F.col(PICKUP), F.col(DROPOFF))
+    seconds = from_units(elapsed_micros(PICKUP, DROPOFF), 6, 19)
     return read_raw(spark, data_dir).select(PICKUP, DROPOFF, seconds.alias("elapsed_seconds"))
 
 
@@ -75,13 +75,13 @@ def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw records that lie exactly on each boundary, where a literal's type decides their fate."""
-    limits, pickup, duration = DEFAULT_LIMITS, F.col(PICKUP), F.col(DROPOFF) - F.col(PICKUP)
+    limits, pickup, duration = DEFAULT_LIMITS, F.col(PICKUP), elapsed_micros(PICKUP, DROPOFF)
     boundaries = {
         "at_year_start": pickup == midnight(date(limits.year, 1, 1)),
         "at_year_end": pickup == midnight(date(limits.year + 1, 1, 1)),
         "at_report_day_start": F.col(DROPOFF) == midnight(REPORT_DAY),
-        "at_min_seconds": duration == seconds_interval(limits.min_seconds),
-        "at_max_seconds": duration == seconds_interval(limits.max_seconds),
+        "at_min_seconds": duration == to_micros(limits.min_seconds),
+        "at_max_seconds": duration == to_micros(limits.max_seconds),
         "at_max_miles": nan_to_null("trip_distance") == limits.max_miles,
     }
     return read_raw(spark, data_dir).agg(*(F.count_if(on_it).alias(name) for name, on_it in boundaries.items()))

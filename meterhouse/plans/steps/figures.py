@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import percentage
-from meterhouse.operators.distribution import Distribution, value_counts
+from meterhouse.operators.distribution import Distribution
 from meterhouse.plans.reports.days import REPORT_DAY, activity_counts, daily_figures
+from meterhouse.plans.reports.distance import distance_counts
 from meterhouse.plans.reports.longest import record_trips
 from meterhouse.plans.reports.volume import volume_of_layers
 from meterhouse.sources.inputs import read_raw, read_trips
@@ -19,7 +20,7 @@ _UNITS = ("mi", "km")
 
 
 def _distances_by_file(trips: DataFrame) -> GroupedData:
-    return value_counts(trips, "source_file", "distance_mi", "distance_km").groupBy("source_file")
+    return distance_counts(trips, "source_file").groupBy("source_file")
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def mean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stddev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sample standard deviation of miles and of kilometres per file."""
-    deviations = (Distribution(f"distance_{unit}").stddev().alias(f"stddev_{unit}") for unit in _UNITS)
+    deviations = (Distribution(f"distance_{unit}_x100").stddev().alias(f"stddev_{unit}") for unit in _UNITS)
     return _distances_by_file(read_trips(spark, data_dir)).agg(*deviations)
 
 
@@ -74,7 +75,7 @@ def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the interpolated quartiles of miles per file."""
-    quartiles = _distances_by_file(read_trips(spark, data_dir)).agg(*Distribution("distance_mi").quartiles())
+    quartiles = _distances_by_file(read_trips(spark, data_dir)).agg(*Distribution("distance_mi_x100").quartiles())
     return quartiles.toDF("source_file", "q1_mi", "median_mi", "q3_mi")
 
 

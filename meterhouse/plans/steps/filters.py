@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.plans.reports.days import REPORT_DAY, touching_day
 from meterhouse.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
-from meterhouse.sources.inputs import read_raw, read_trips
-from meterhouse.trips.cleaning import without_nan
+from meterhouse.sources.inputs import read_raw
+from meterhouse.trips.cleaning import trusted_trips, without_nan
 from meterhouse.trips.validity import TripRule, trip_rules, valid_rows
 
 
@@ -69,4 +69,4 @@ def filter_source_file(spark: SparkSession, data_dir: str, *, files: Sequence[st
 
 def filter_touching_day(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
     """Return the trusted trips that start or end on a day, in all their columns."""
-    return touching_day(read_trips(spark, data_dir), day)
+    return touching_day(trusted_trips(read_raw(spark, data_dir)), day)

@@ -1,10 +1,12 @@
 """Session set-up, the shared scratch folder, and small helpers that need a session."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.schemas import Columns, casts
 
+# How many partitions a task writes to at once before it falls back on sorting its remaining rows.
+OPEN_FILES_PER_TASK = 16
+
+_writers_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_writer_settings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -20,6 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -91,6 +101,29 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tasks keep several partitions' files open instead of sorting their rows by partition.
+
+    A task sees few partitions, and sorting by a text that nearly all its rows share would double its time.
+    Blocks may overlap in several threads; the last one to end puts the session's setting back.
+    """
+    with _writers_lock:
+        if not _writers[spark]:
+            setting = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+            _writer_settings[spark] = ExitStack()
+            _writer_settings[spark].enter_context(session_settings(spark, setting))
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _writer_settings.pop(spark).close()
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that one's short last stage leaves no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

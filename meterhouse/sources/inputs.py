@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.schemas import RAW_COLUMNS, TRIP_COLUMNS, Columns, ddl
-from meterhouse.trips.cleaning import trusted_trips
+from meterhouse.trips.cleaning import measured_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 
 INPUT_TABLES: dict[str, Columns] = {
@@ -29,8 +29,8 @@ def read_raw(spark: SparkSession, data_dir: str, files: Sequence[str] | None = N
 
 
 def read_trips(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The trusted trips, cleaned from the raw records as they are read."""
-    return trusted_trips(read_raw(spark, data_dir), limits)
+    """The trusted trips and their twins in hundredths, cleaned from the raw records as they are read."""
+    return measured_trips(read_raw(spark, data_dir), limits)
 
 
 def stream_input(

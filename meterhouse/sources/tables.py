@@ -7,11 +7,11 @@ Parquet table, they expect one writer at a time.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import Columns, casts, ddl
-from meterhouse.session import local_frame, pin
+from meterhouse.session import local_frame, pin, unsorted_writes
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -48,7 +48,7 @@ class Table:
         return self.spark.read.schema(ddl(self.columns)).parquet(self.path).selectExpr(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the whole of a small table.
@@ -59,7 +59,7 @@ class Table:
         rows = pin(rows)
         if check:
             check(rows)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def clear(self) -> None:
         """Leave an empty table, creating it if need be."""
@@ -68,8 +68,8 @@ class Table:
     def _write_empty(self, path: str) -> None:
         local_frame(self.spark, self.columns).write.mode("overwrite").parquet(path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.selectExpr(*casts(self.columns)).write
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.selectExpr(*casts(self.columns)).write.options(**options).parquet(self.path, mode)
 
 
 @dataclass(frozen=True)
@@ -153,8 +153,12 @@ class KeyedTable(Table):
         return [self.path + name for name in names if file_system.exists(root.suffix(name))]
 
     def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = rows.selectExpr(*casts(self.columns)).withColumn(self.partition, self.partition_value)
-        return placed.sortWithinPartitions(self.partition, *self.sort_by).write.partitionBy(self.partition)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows = rows.selectExpr(*casts(self.columns))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        writer = rows.withColumn(self.partition, self.partition_value).write.options(**options)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self.path, mode, partitionBy=self.partition)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import nan_to_null
+from meterhouse.operators.batches import thin_copies
 from meterhouse.schemas import RIDE_KEY, TRIP_COLUMNS, TRUSTED_COLUMNS
 from meterhouse.streaming.runner import CATCH_UP, LARGE_STATE, Pace, Stream
 from meterhouse.trips.cleaning import TRUSTED_NAMES, without_nan
@@ -37,10 +38,11 @@ def refund_matches(raw: DataFrame) -> DataFrame:
 
 def first_sightings(raw: DataFrame) -> DataFrame:
     """Each distinct trip record once. NaN counts as null, and a negative zero as zero."""
-    records = without_nan(raw.select(*TRIP_COLUMNS))
+    records = thin_copies(without_nan(raw.select(*TRIP_COLUMNS)))
     # The state store compares bytes; adding zero clears the sign of a negative one.
-    key = {f"_{name}": F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in TRIP_COLUMNS.items()}
-    return records.withColumns(key).dropDuplicates(list(key)).drop(*key)
+    unsigned = {f"_{name}": F.col(name) + 0.0 for name, kind in TRIP_COLUMNS.items() if kind == "double"}
+    others = [name for name, kind in TRIP_COLUMNS.items() if kind != "double"]
+    return records.withColumns(unsigned).dropDuplicates([*others, *unsigned]).drop(*unsigned)
 
 
 def stream_match_refunds(

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import seconds_interval, slot_start
+from meterhouse.functions.clock import MICROS_PER_MINUTE, elapsed_micros, from_epoch_micros, slot_micros
 from meterhouse.functions.exact import total
-from meterhouse.operators.distribution import value_counts
 from meterhouse.plans.reports.days import daily_figures
-from meterhouse.plans.reports.distance import miles_summary
+from meterhouse.plans.reports.distance import miles_counts, miles_summary
 from meterhouse.plans.reports.longest import record_trips
 from meterhouse.schemas import TRUSTED_COLUMNS
 from meterhouse.session import local_frame, pin
 from meterhouse.sources.tables import KeyedTable
 from meterhouse.streaming.runner import CATCH_UP, LARGE_STATE, SMALL_STATE, Pace, Stream
-from meterhouse.trips.cleaning import trusted_trips
+from meterhouse.trips.cleaning import hundredths, measured_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.refined import DAILY_SERIES, MILES_SUMMARY_COLUMNS
@@ -43,18 +42,19 @@ _SPELL_COLUMNS = {
 
 def monthly_records(trips: DataFrame) -> DataFrame:
     """Each pickup month's longest trip by each criterion. Ties go to earlier times, then fewer miles."""
-    return record_trips(trips.select(*_RECORD_FIELDS), F.month("pickup_ts").alias("pickup_month"))
+    return record_trips(trips.withColumn("pickup_month", F.month("pickup_ts")), "pickup_month", fields=_RECORD_FIELDS)
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and wall-clock hour."""
-    hours = trips.groupBy("pickup_zone_id", slot_start(F.col("pickup_ts"), 60).alias("hour_start"))
-    return hours.agg(F.count("*").alias("trips"), total("total_amount").alias("revenue"))
+    hours = trips.groupBy("pickup_zone_id", slot_micros("pickup_ts", 60).alias("hour_start"))
+    demand = hours.agg(F.count("*").alias("trips"), total(hundredths(trips, "total_amount")).alias("revenue"))
+    return demand.withColumn("hour_start", from_epoch_micros(F.col("hour_start")))
 
 
 def pickup_slots(trips: DataFrame) -> DataFrame:
     """Each zone's pickups in slots as long as the gap that ends a spell; a slot is never split by one."""
-    slot = slot_start(F.col("pickup_ts"), SPELL_GAP_MINUTES).alias("slot")
+    slot = slot_micros("pickup_ts", SPELL_GAP_MINUTES).alias("slot")
     return (
         trips.where("pickup_zone_id IS NOT NULL")
         .groupBy("pickup_zone_id", slot)
@@ -69,8 +69,8 @@ def pickup_slots(trips: DataFrame) -> DataFrame:
 def chain_slots(slots: DataFrame) -> DataFrame:
     """Join ``pickup_slots`` into spells. However busy a zone is, a year gives it 105,408 slots at most."""
     in_order = Window.partitionBy("pickup_zone_id").orderBy("slot")
-    pause = F.col("first_pickup") - F.lag("last_pickup").over(in_order)
-    breaks = slots.withColumn("after_break", pause >= seconds_interval(60 * SPELL_GAP_MINUTES))
+    pause = elapsed_micros(F.lag("last_pickup").over(in_order), "first_pickup")
+    breaks = slots.withColumn("after_break", pause >= SPELL_GAP_MINUTES * MICROS_PER_MINUTE)
     numbered = breaks.withColumn("spell_no", F.count_if("after_break").over(in_order))
     spells = numbered.groupBy("pickup_zone_id", "spell_no").agg(
         F.min("first_pickup").alias("first_pickup"),
@@ -91,7 +91,7 @@ def stream_daily_series(
     """Keep the daily report current as trips arrive, correcting earlier days when rows come late."""
     stream = Stream(Warehouse.at(spark, location), "daily_series", pace)
     report = stream.warehouse.month_table("live/daily_series", DAILY_SERIES.columns, ["pickup_date"], "pickup_date")
-    trips = trusted_trips(stream.read(data_dir, "raw_trips"), limits)
+    trips = measured_trips(stream.read(data_dir, "raw_trips"), limits)
     stream.for_each_result(daily_figures(trips), "update", SMALL_STATE, report.upsert)
     return report.read()
 
@@ -107,7 +107,7 @@ def stream_distance_profile(
     """Keep the exact distance statistics current. The state is a histogram, so no trip is read twice."""
     stream = Stream(Warehouse.at(spark, location), "distance_profile", pace)
     report = stream.warehouse.table("live/distance_profile", MILES_SUMMARY_COLUMNS)
-    counts = value_counts(trusted_trips(stream.read(data_dir, "raw_trips"), limits), "distance_mi")
+    counts = miles_counts(measured_trips(stream.read(data_dir, "raw_trips"), limits))
 
     def store(histogram: DataFrame) -> None:
         report.overwrite(histogram.agg(*miles_summary()))
@@ -126,11 +126,20 @@ def stream_longest_trips(
     pace: Pace = CATCH_UP,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Track each month's record trips by distance and by duration as trips arrive."""
+    """Track each month's record trips by distance and by duration as trips arrive.
+
+    The stored records are all the state there is: each batch's best challenge them, and lose if replayed.
+    """
     stream = Stream(Warehouse.at(spark, location), "longest_trips", pace)
     records = stream.warehouse.table("live/longest_trips", _RECORD_COLUMNS)
-    trips = trusted_trips(stream.read(data_dir, "raw_trips"), limits)
-    stream.for_each_result(monthly_records(trips), "complete", SMALL_STATE, records.overwrite)
+
+    def challenge(batch: DataFrame, _mark: str) -> None:
+        best = monthly_records(measured_trips(batch, limits))
+        if records.exists():
+            best = monthly_records(pin(best.unionByName(records.read())).select(*_RECORD_FIELDS))
+        records.overwrite(best)
+
+    stream.for_each_batch(stream.read(data_dir, "raw_trips"), challenge)
     return records.read()
 
 
@@ -146,7 +155,7 @@ def stream_zone_demand(
     stream = Stream(Warehouse.at(spark, location), "zone_demand", pace)
     key = ["pickup_zone_id", "hour_start"]
     demand = stream.warehouse.month_table("live/zone_demand", _DEMAND_COLUMNS, key, "hour_start")
-    trips = trusted_trips(stream.read(data_dir, "raw_trips"), limits)
+    trips = measured_trips(stream.read(data_dir, "raw_trips"), limits)
     stream.for_each_result(hourly_demand(trips), "update", LARGE_STATE, demand.upsert)
     return demand.read()
 
@@ -170,7 +179,7 @@ def stream_zone_busy_spells(
     def zone_table(name: str, columns: dict[str, str], key: list[str]) -> KeyedTable:
         return KeyedTable(spark, warehouse.path(f"live/{name}"), columns, key, "zone_group", zone_group)
 
-    slots = zone_table("zone_slots", {**_SPELL_COLUMNS, "slot": "timestamp_ntz"}, ["pickup_zone_id", "slot"])
+    slots = zone_table("zone_slots", {**_SPELL_COLUMNS, "slot": "bigint"}, ["pickup_zone_id", "slot"])
     spells = zone_table("zone_busy_spells", _SPELL_COLUMNS, ["pickup_zone_id"])
 
     def store(changed: DataFrame) -> None:
@@ -179,6 +188,6 @@ def stream_zone_busy_spells(
         spells.replace(zones, chain_slots(in_zones))
 
     stream = Stream(warehouse, "zone_busy_spells", pace)
-    trips = trusted_trips(stream.read(data_dir, "raw_trips"), limits)
+    trips = measured_trips(stream.read(data_dir, "raw_trips"), limits)
     stream.for_each_result(pickup_slots(trips), "update", LARGE_STATE, store)
     return spells.read()

@@ -7,13 +7,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import elapsed_minutes
+from meterhouse.functions.clock import elapsed_minute_hundredths
 from meterhouse.functions.exact import (
     exceeds_decimal,
     exceeds_smallint,
+    from_hundredths,
     nan_to_null,
-    rounded_product,
-    to_decimal,
+    product_hundredths,
+    rounded_hundredths,
+    to_hundredths,
     to_smallint,
 )
 from meterhouse.operators.rules import PASSED
@@ -30,6 +32,9 @@ TRUSTED_NAMES = {
     "do_location_id": "dropoff_zone_id",
 }
 
+# Each decimal column, and the name of its twin that holds the same value in whole hundredths.
+HUNDREDTHS = {name: f"{name}_x100" for name, kind in TRUSTED_COLUMNS.items() if kind == "decimal(10,2)"}
+
 REQUIRED_COLUMNS = (
     "pickup_ts",
     "dropoff_ts",
@@ -51,31 +56,45 @@ def overflow_checks() -> Mapping[str, Column]:
     }
 
 
-@cache
-def trusted_values(audited: bool = False) -> Mapping[str, Column]:
-    """Every trusted column except ``trip_id``, as a named expression over a raw record.
+def _narrowed(name: str, convert: Callable[[Column], Column]) -> Column:
+    """A converted raw column with null for NaN. A value that overflows is an error, in ANSI mode or not."""
+    overflow = F.raise_error(f"{name} overflows its trusted column")
+    return F.when(overflow_checks()[name], overflow).otherwise(convert(nan_to_null(name)))
+
 
-    A value that overflows is an error, in ANSI mode or not. Records that were ``audited`` for that go
-    without the checks, which keeps the code generated for all 24 columns small enough for the JVM to
-    compile; interpreted, it runs about four times slower.
+def _apart(value: Column) -> Column:
+    """The same value, computed in a method of its own, as Spark does for an expression that occurs twice.
+
+    All conversions in one method would exceed the size that the JVM compiles, and run four times slower.
     """
+    return F.greatest(value, value)
+
+
+@cache
+def _measures() -> Mapping[str, Column]:
+    return {
+        "distance_mi": _narrowed("trip_distance", rounded_hundredths),
+        "distance_km": product_hundredths(F.col("trip_distance"), KM_PER_MILE),
+        "duration_min": elapsed_minute_hundredths(PICKUP, DROPOFF),
+        **{name: _narrowed(name, rounded_hundredths) for name in MONEY_COLUMNS},
+    }
 
-    def narrowed(name: str, convert: Callable[[str], Column]) -> Column:
-        if audited:
-            return convert(name)
-        overflow = F.raise_error(f"{name} overflows its trusted column")
-        return F.when(overflow_checks()[name], overflow).otherwise(convert(name))
 
-    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
+@cache
+def trusted_hundredths() -> Mapping[str, Column]:
+    """Every decimal trusted column in whole hundredths, as an expression over a valid raw record."""
+    return {name: _apart(value) for name, value in _measures().items()}
+
+
+@cache
+def trusted_values() -> Mapping[str, Column]:
+    """Every trusted column except ``trip_id``, as a named expression over a valid raw record."""
     computed = {
         **{trusted: F.col(raw) for raw, trusted in TRUSTED_NAMES.items()},
-        **{name: narrowed(name, to_smallint) for name in CODE_COLUMNS},
-        **{name: narrowed(name, to_decimal) for name in MONEY_COLUMNS},
-        "pickup_date": pickup.cast("date"),
-        "dropoff_date": dropoff.cast("date"),
-        "distance_mi": narrowed("trip_distance", to_decimal),
-        "distance_km": rounded_product(F.col("trip_distance"), KM_PER_MILE),
-        "duration_min": elapsed_minutes(pickup, dropoff),
+        **{name: _apart(_narrowed(name, to_smallint)) for name in CODE_COLUMNS},
+        **{name: _apart(from_hundredths(value)) for name, value in _measures().items()},
+        "pickup_date": F.col(PICKUP).cast("date"),
+        "dropoff_date": F.col(DROPOFF).cast("date"),
     }
     return {
         name: computed[name].alias(name) if name in computed else F.col(name)
@@ -90,9 +109,21 @@ def without_nan(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: nan_to_null(name) for name in doubles})
 
 
-def trusted_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS, *, audited: bool = False) -> DataFrame:
+def trusted_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The valid records as ``trusted_values``: typed and rounded, but without ids yet."""
-    return valid_rows(raw, limits).select(*trusted_values(audited).values())
+    return valid_rows(raw, limits).select(*trusted_values().values())
+
+
+def measured_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """``trusted_trips`` with the ``HUNDREDTHS`` twins, so that aggregating them needs no decimal."""
+    twins = (trusted_hundredths()[name].alias(twin) for name, twin in HUNDREDTHS.items())
+    return valid_rows(raw, limits).select(*trusted_values().values(), *twins)
+
+
+def hundredths(trips: DataFrame, name: str) -> Column:
+    """A decimal column of trips in whole hundredths: its twin, which stored trips derive on the spot."""
+    twin = HUNDREDTHS[name]
+    return F.col(twin) if twin in trips.columns else to_hundredths(F.col(name)).alias(twin)
 
 
 def with_trip_ids(trips: DataFrame, first_id: int = 1) -> DataFrame:

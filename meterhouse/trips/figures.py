@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import rounded_ratio, total
 from meterhouse.schemas import Columns
+from meterhouse.trips.cleaning import hundredths
 
 TRIP_SUM_COLUMNS: Columns = {
     "trips": "bigint",
@@ -18,9 +19,9 @@ def trip_sums(trips: DataFrame, *by: Column | str) -> DataFrame:
     """The ``TRIP_SUM_COLUMNS`` of each group of trusted trips."""
     return trips.groupBy(*by).agg(
         F.count("*").alias("trips"),
-        total("distance_mi").alias("total_distance_mi"),
-        total("duration_min").alias("total_duration_min"),
-        total("total_amount").alias("revenue"),
+        total(hundredths(trips, "distance_mi")).alias("total_distance_mi"),
+        total(hundredths(trips, "duration_min")).alias("total_duration_min"),
+        total(hundredths(trips, "total_amount")).alias("revenue"),
     )
 
 

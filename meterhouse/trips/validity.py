@@ -9,8 +9,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import elapsed_seconds, midnight, seconds_interval
-from meterhouse.functions.exact import nan_to_null
+from meterhouse.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, elapsed_micros, midnight, to_micros
+from meterhouse.functions.exact import from_units, nan_to_null
 from meterhouse.operators.rules import Rule, RuleSet
 from meterhouse.schemas import DROPOFF, PICKUP
 
@@ -53,12 +53,12 @@ def within_miles(max_miles: float) -> Column:
 
 def lasts_at_least(seconds: float) -> Column:
     """Whether a raw record's meter ran for ``seconds`` or longer."""
-    return F.col(DROPOFF) - F.col(PICKUP) >= seconds_interval(seconds)
+    return elapsed_micros(PICKUP, DROPOFF) >= to_micros(seconds)
 
 
 def lasts_at_most(seconds: float) -> Column:
     """Whether a raw record's meter ran for no longer than ``seconds``."""
-    return F.col(DROPOFF) - F.col(PICKUP) <= seconds_interval(seconds)
+    return elapsed_micros(PICKUP, DROPOFF) <= to_micros(seconds)
 
 
 def within_speed(max_mph: float) -> Column:
@@ -67,11 +67,11 @@ def within_speed(max_mph: float) -> Column:
     Nothing is divided by the duration. Floating point passes the trips with a second to spare, and exact
     decimals judge the rest, so a trip exactly on the limit is kept.
     """
-    pickup, dropoff, miles = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
-    clearly = miles * (3600 / max_mph) + 1 < (dropoff - pickup).cast("bigint")
-    reach = elapsed_seconds(pickup, dropoff) * F.lit(Decimal(str(max_mph)))
+    micros, miles = elapsed_micros(PICKUP, DROPOFF), F.col("trip_distance")
+    clearly = miles * (MICROS_PER_HOUR / max_mph) + MICROS_PER_SECOND < micros
+    reach = from_units(micros, 6, 19) * F.lit(Decimal(str(max_mph)))
     exactly = miles.try_cast("decimal(32,18)") * 3600 <= reach
-    return (dropoff > pickup) & (clearly | exactly)
+    return (micros > 0) & (clearly | exactly)
 
 
 @lru_cache(maxsize=32)

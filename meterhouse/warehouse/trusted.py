@@ -116,7 +116,7 @@ def load_quarantine(
 
 def new_trips(raw: DataFrame, limits: Limits, first_id: int) -> DataFrame:
     """The valid trips of audited records as the layer stores them, with ids from ``first_id`` up."""
-    trips = refuse_nulls(trusted_trips(raw, limits, audited=True), REQUIRED_COLUMNS)
+    trips = refuse_nulls(trusted_trips(raw, limits), REQUIRED_COLUMNS)
     return with_trip_ids(trips, first_id)
 
 
