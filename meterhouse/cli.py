@@ -33,6 +33,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "the same seed gives the same sample"},
     "segments": {"type": int, "help": "how many kinds of trips to find"},
     "table": {"help": "the target table"},
+    "year": {"type": int, "help": "the year that the files are named after"},
 }
 
 # Job parameters that are made up of several options, one per field.
@@ -50,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             help=description.splitlines()[0],
             description=description,
             argument_default=argparse.SUPPRESS,
+            conflict_handler="resolve",
         )
         _add_arguments(command, job)
     return parser

@@ -16,10 +16,13 @@ _ROW_MASK = 2**33 - 1
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows, spreading ties by input position so that a value most rows share fills many partitions."""
+    """Sort the rows, spreading ties so that a value which most rows share fills many partitions.
+
+    Ties are split by their input partition, which a retried task reproduces in whatever order its rows come.
+    """
     # Copies compress so well that Spark, which goes by bytes, would merge their partitions if it could choose.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(partitions, *order, "_tie")
+    ranged = rows.withColumn("_tie", F.spark_partition_id()).repartitionByRange(partitions, *order, "_tie")
     return ranged.drop("_tie").sortWithinPartitions(*order)
 
 

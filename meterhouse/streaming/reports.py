@@ -128,18 +128,17 @@ def stream_longest_trips(
 ) -> DataFrame:
     """Track each month's record trips by distance and by duration as trips arrive.
 
-    The stored records are all the state there is: each batch's best challenge them, and lose if replayed.
+    The only state is a table to which each batch adds its own records; adding them twice does no harm.
     """
     stream = Stream(Warehouse.at(spark, location), "longest_trips", pace)
     records = stream.warehouse.table("live/longest_trips", _RECORD_COLUMNS)
+    contenders = stream.warehouse.table("live/longest_trips_by_batch", _RECORD_COLUMNS)
 
-    def challenge(batch: DataFrame, _mark: str) -> None:
-        best = monthly_records(measured_trips(batch, limits))
-        if records.exists():
-            best = monthly_records(pin(best.unionByName(records.read())).select(*_RECORD_FIELDS))
-        records.overwrite(best)
+    def store(batch: DataFrame, _mark: str) -> None:
+        contenders.append(monthly_records(measured_trips(batch, limits)))
+        records.overwrite(monthly_records(contenders.read().select(*_RECORD_FIELDS)))
 
-    stream.for_each_batch(stream.read(data_dir, "raw_trips"), challenge)
+    stream.for_each_batch(stream.read(data_dir, "raw_trips"), store)
     return records.read()
 
 
