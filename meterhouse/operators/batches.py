@@ -1,7 +1,7 @@
-"""Map-side reductions in Arrow, for the places where Spark has none or a slow one."""
+"""Work on the Arrow batches of a task, before any shuffle."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,26 +38,3 @@ def thin_copies(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return rows.mapInArrow(thin, rows.schema)
-
-
-def cell_counts(rows: DataFrame, by: str, names: Sequence[str]) -> DataFrame:
-    """The ``weight`` of each distinct ``value`` per text column ``by`` and numeric ``column_name``.
-
-    Each column is counted before it is turned into rows, which costs a fraction of unpivoting the table.
-    Whole numbers also stand in ``whole``, since a double cannot tell all of them apart.
-    """
-    key = [by, "column_name", "value", "whole"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in enlarged(batches):
-            groups = batch[by].dictionary_encode()
-            for name in names:
-                cells = pa.table({"group": groups.indices, "value": batch[name]})
-                counted = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
-                group, value, weight = (column.combine_chunks() for column in counted.columns)
-                whole = value.cast("int64") if pa.types.is_integer(value.type) else pa.repeat(0, len(value))
-                labels = [groups.dictionary.take(group), pa.repeat(name, len(value))]
-                yield pa.record_batch([*labels, value.cast("float64", safe=False), whole, weight], [*key, "weight"])
-
-    schema = f"`{by}` string, column_name string, value double, whole bigint, weight bigint"
-    return rows.select(by, *names).mapInArrow(count, schema).groupBy(*key).sum("weight").toDF(*key, "weight")

@@ -16,27 +16,29 @@ _ROW_MASK = 2**33 - 1
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows, spreading ties so that a value which most rows share fills many partitions.
+    """Sort the rows, spreading ties by input position so that a value most rows share fills many partitions.
 
-    Ties are split by their input partition, which a retried task reproduces in whatever order its rows come.
+    A retried task must find the same positions, so the rows must come from a table without a shuffle between.
     """
     # Copies compress so well that Spark, which goes by bytes, would merge their partitions if it could choose.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("_tie", F.spark_partition_id()).repartitionByRange(partitions, *order, "_tie")
+    ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(partitions, *order, "_tie")
     return ranged.drop("_tie").sortWithinPartitions(*order)
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the sorted rows into even slices, adding ``SLICE`` and the row's place in it, ``SLICE_ROW``.
+    """``sort_evenly``, adding each row's partition as ``SLICE`` and its place there as ``SLICE_ROW``."""
+    return _as_slices(sort_evenly(rows, order))
 
-    The result is stored because slice borders come from a sample and would differ between two evaluations.
-    """
+
+def _as_slices(ordered: DataFrame) -> DataFrame:
+    """The slices are stored because their borders come from a sample and would differ between evaluations."""
     places = {SLICE: F.spark_partition_id(), SLICE_ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    return pin_as_table(sort_evenly(rows, order).withColumns(places))
+    return pin_as_table(ordered.withColumns(places))
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Put a gapless number from 1 in front of the rows, ascending by ``order``, in a single shuffle."""
+    """Put a gapless number from 1 in front of the rows, ascending by ``order``, with one ``sort_evenly``."""
     slices = sorted_slices(rows, order)
     earlier = pin(_before_each_slice(slices.withColumn(name, F.lit(1)), [name], F.sum))
     number = F.zeroifnull(name) + F.col(SLICE_ROW) + 1
@@ -49,9 +51,9 @@ def accumulate(
     """Replace the named columns by their running aggregate along ``order``, each row included.
 
     ``merge`` is an aggregate that also combines its own results, such as a sum or a union of sketches.
-    Each slice starts from a seed row that holds everything before it.
+    Aggregate rows that tie in ``order`` first. Each slice starts from a seed row that holds all before it.
     """
-    slices = sorted_slices(rows, order)
+    slices = _as_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     seeds = _before_each_slice(slices, names, merge).withColumn(SLICE_ROW, F.lit(-1))
     so_far = Window.partitionBy(SLICE).orderBy(SLICE_ROW).rowsBetween(Window.unboundedPreceding, 0)
     seeded = slices.unionByName(seeds, allowMissingColumns=True)

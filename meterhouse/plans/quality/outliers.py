@@ -117,7 +117,7 @@ def rank_by_oddness(trips: DataFrame) -> DataFrame:
 
     score = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in signals))).alias("score")
     measures = [hundredths(trips, name) for name in _LOG_OFFSETS]
-    narrow = scored.select(score, *RIDE_KEY, *measures, "source_file", *signals)
+    narrow = pin_as_table(scored.select(score, *RIDE_KEY, *measures, "source_file", *signals))
     ranked = number_in_order(narrow, [F.desc("score"), *narrow.drop("score", *signals).columns], "place")
 
     largest = F.greatest(*map(F.abs, signals))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import nan_to_null
 from meterhouse.schemas import Columns, ddl
+from meterhouse.session import unsorted_writes
 
 NULL_MARKER = "\\N"
 
@@ -35,7 +36,8 @@ def write_bulk_text(rows: DataFrame, columns: Columns, path: str, split_by: str)
     name = F.col(split_by)
     folder = F.when(name.rlike(r"^[a-z][a-z0-9_.-]{0,127}\z"), name).otherwise(F.sha2(name, 256))
     writer = rows.select(line, folder.alias("file")).write.partitionBy("file").mode("overwrite")
-    writer.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static").text(path)
+    with unsorted_writes(rows.sparkSession):
+        writer.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static").text(path)
 
 
 def read_bulk_text(spark: SparkSession, columns: Columns, path: str) -> DataFrame:

@@ -107,17 +107,18 @@ class KeyedTable(Table):
         """The stored rows of the given stored or pinned keys."""
         return self._matching(self.read_partitions(self.partitions_of(keys)), keys, "semi")
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, partitions: set[str] | None = None) -> None:
         """Make ``rows`` the only rows of ``keys``; a key without new rows is left with none.
 
-        ``keys`` must be stored or pinned, and cover every row. Spark stages the new partitions and swaps
-        them in when all tasks have succeeded, so a failed job changes nothing.
+        ``keys`` must be stored or pinned, and cover every row; pass their ``partitions`` if they are known.
+        Spark stages the new partitions and swaps them in when all tasks have succeeded, so a failed job
+        changes nothing.
         """
         if not self.exists():
             self._swap_in(rows)
             return
 
-        partitions = self.partitions_of(keys)
+        partitions = partitions or self.partitions_of(keys)
         if not partitions:
             return
         stored_keys = self.read_partitions(partitions).select(*self.key).distinct()

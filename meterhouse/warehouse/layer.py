@@ -18,7 +18,8 @@ from meterhouse.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_WAVE = 20_000_000_000
+# A wave keeps every core busy for a few minutes, which is the most work that a stop can cost.
+WAVE_ROWS_PER_CORE = 5_000_000
 RETRIES = 2
 LOGGED_FILES = 50
 
@@ -56,6 +57,10 @@ class Wave:
     def input_rows(self) -> int:
         return sum(group.input_rows for group in self.groups)
 
+    @property
+    def changed_partitions(self) -> set[str]:
+        return {group.file_group for group in self.groups if group.any_accepted}
+
     @property
     def files(self) -> DataFrame:
         return self.attempts.where(F.col("file_group").isin(self.partitions))
@@ -80,7 +85,7 @@ class Layer:
     All state lives in the two tables, so any run can pick up where a stopped one left off.
     """
 
-    def __init__(self, entry: CatalogEntry, journal: Table, rows_per_wave: int = ROWS_PER_WAVE):
+    def __init__(self, entry: CatalogEntry, journal: Table, rows_per_wave: int | None = None):
         self.entry = entry
         self.table: KeyedTable = entry.table
         self.journal = journal
@@ -148,6 +153,8 @@ class Layer:
             if self._try(wave, rows_of, load_no, tries=1):
                 alone = (Wave(attempts, [group]) for group in wave.groups)
                 errors += filter(None, (self._try(part, rows_of, load_no, RETRIES) for part in alone))
+        if not self.table.exists():
+            self.table.clear()
         self.entry.sync()
         if errors:
             raise LoadError(f"Gave up on {len(errors)} partitions of {self.entry.name}.") from errors[0]
@@ -162,12 +169,14 @@ class Layer:
             F.sum("input_rows").alias("input_rows"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
+            F.bool_or(F.isnull("reason")).alias("any_accepted"),
         )
+        capacity = self._rows_per_wave or WAVE_ROWS_PER_CORE * self.table.spark.sparkContext.defaultParallelism
         waves, room = [], 0
         for group in sorted(groups.collect()):
             if not waves or group.input_rows > room:
                 waves.append([])
-                room = self._rows_per_wave
+                room = capacity
             waves[-1].append(group)
             room -= group.input_rows
         return [Wave(attempts, groups) for groups in waves]
@@ -177,20 +186,21 @@ class Layer:
         last_error = None
         for _ in range(tries):
             try:
-                self._commit(wave, rows_of(wave), load_no)
+                self._commit(wave, rows_of, load_no)
                 return None
             except (PySparkException, Py4JJavaError) as error:
                 logger.warning("%s: loading %s failed: %.300s", self.entry.name, wave.partitions, error)
                 last_error = error
         return last_error
 
-    def _commit(self, wave: Wave, rows: DataFrame, load_no: int) -> None:
+    def _commit(self, wave: Wave, rows_of: Callable, load_no: int) -> None:
         entries = wave.files.withColumn("rows_before", F.lit(0))
         if self.table.exists():
             before = self._stored(wave).agg(F.count("*").alias("rows_before"))
             entries = wave.files.join(pin(before), "source_file", "left")
 
-        self.table.replace(wave.accepted, rows)
+        if wave.changed_partitions:
+            self.table.replace(wave.accepted, rows_of(wave), wave.changed_partitions)
 
         last_id = F.max("trip_id") if "trip_id" in self.table.columns else F.lit(None)
         after = self._stored(wave).agg(F.count("*").alias("rows_after"), last_id.alias("last_trip_id"))

@@ -14,7 +14,7 @@ from meterhouse.schemas import QUARANTINE_COLUMNS, RAW_COLUMNS, TRUSTED_COLUMNS,
 from meterhouse.session import new_folder
 from meterhouse.sources.catalog import CatalogEntry, Namespace
 from meterhouse.sources.tables import KeyedTable, Table, qualified_path
-from meterhouse.warehouse.layer import JOURNAL_COLUMNS, ROWS_PER_WAVE, Layer
+from meterhouse.warehouse.layer import JOURNAL_COLUMNS, Layer
 from meterhouse.warehouse.refined import Report
 
 NAMESPACES = {
@@ -30,7 +30,8 @@ class Warehouse:
 
     Without a ``location`` it is a new folder under ``spark.checkpoint.dir``. In the catalog its namespaces
     are ``<catalog_prefix>raw`` and so on; the default prefix is derived from the location, so that two
-    warehouses never meet.
+    warehouses never meet. Loads commit about ``rows_per_wave`` rows at a time, by default in proportion to
+    the cluster's cores.
     """
 
     def __init__(
@@ -39,7 +40,7 @@ class Warehouse:
         location: str | None = None,
         *,
         catalog_prefix: str | None = None,
-        rows_per_wave: int = ROWS_PER_WAVE,
+        rows_per_wave: int | None = None,
     ):
         self.spark = spark
         self.location = qualified_path(spark, location or new_folder(spark, "warehouse"))
