@@ -18,10 +18,14 @@ from meterhouse.plans.loads.refresh import refresh_from_publisher
 from meterhouse.plans.reports.questions import answer_from_warehouse
 from meterhouse.session import build_session
 from meterhouse.sources.database import Database
+from meterhouse.streaming.layers import compact_layers
 from meterhouse.streaming.runner import Pace
 from meterhouse.trips.validity import Limits
 from meterhouse.warehouse.layout import Warehouse
 
+# Commands that start from a publisher or a stored warehouse rather than from input tables.
+_OTHER_COMMANDS = (refresh_from_publisher, rebuild_stored_reports, answer_from_warehouse, compact_layers)
+
 # How each plain job parameter is given on the command line.
 _OPTIONS = {
     "columns": {"nargs": "+", "help": "the columns to read"},
@@ -44,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="meterhouse", description="Load, check and report on taxi trips.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (refresh_from_publisher, rebuild_stored_reports, answer_from_warehouse, *all_jobs().values()):
+    for job in (*_OTHER_COMMANDS, *all_jobs().values()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,

@@ -11,15 +11,18 @@ from meterhouse.functions.clock import MICROS_PER_MINUTE, elapsed_micros, hour_o
 from meterhouse.functions.exact import exceeds_decimal, nan_to_null
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.regression import Features, clamp, predict_chance, predict_value
-from meterhouse.schemas import DROPOFF, PICKUP, ROUTE
+from meterhouse.schemas import CARD, DROPOFF, PICKUP, ROUTE, STANDARD_RATE
 from meterhouse.sources.inputs import read_input, read_raw, read_trips
 from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths, without_nan
-from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, is_valid, trip_rules, valid_rows
-
-CARD = 1
-STANDARD_RATE = 1
-# Longer rides are mostly meters that were left running.
-MAX_RIDE_MINUTES = 180
+from meterhouse.trips.validity import (
+    DEFAULT_LIMITS,
+    MAX_RIDE_MINUTES,
+    Limits,
+    TripRule,
+    is_valid,
+    trip_rules,
+    valid_rows,
+)
 
 _ZONE_SLOTS = 300
 
@@ -46,7 +49,11 @@ def december_durations(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     log_miles = F.log(miles + 0.1)
     features = Features(
         numbers=_powers(log_miles, 3),
-        categories=[(hour_of_day("pickup_ts"), 24), _hour_of_week("pickup_ts"), *((F.col(z), _ZONE_SLOTS) for z in ROUTE)],
+        categories=[
+            (hour_of_day("pickup_ts"), 24),
+            _hour_of_week("pickup_ts"),
+            *((F.col(zone), _ZONE_SLOTS) for zone in ROUTE),
+        ],
     )
     earlier = _before_december("pickup_ts", limits.year)
     training = trips.where(earlier & (minutes > 0) & (minutes <= MAX_RIDE_MINUTES))

@@ -7,11 +7,11 @@ from math import sqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.plans.models.predictions import MAX_RIDE_MINUTES, STANDARD_RATE
+from meterhouse.schemas import STANDARD_RATE
 from meterhouse.session import local_frame
 from meterhouse.sources.inputs import read_raw
 from meterhouse.trips.cleaning import hundredths, measured_trips
-from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
+from meterhouse.trips.validity import DEFAULT_LIMITS, MAX_RIDE_MINUTES, Limits
 
 # The three things that are charged for, all in hundredths: the trip itself, its miles and its minutes.
 _CHARGED = ("100L", "miles", "minutes")
@@ -32,9 +32,8 @@ def monthly_tariffs(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     """
     metered = measured_trips(raw.where(F.col("rate_code_id") == STANDARD_RATE), limits)
     measures = {"miles": "distance_mi", "minutes": "duration_min", "fare": "fare_amount"}
-    rides = metered.select(
-        F.month("pickup_date").alias("month"), *(hundredths(metered, name).alias(term) for term, name in measures.items())
-    )
+    terms = [hundredths(metered, name).alias(term) for term, name in measures.items()]
+    rides = metered.select(F.month("pickup_date").alias("month"), *terms)
     tariffs = []
     for month in _summed_products(rides.where(f"fare IS NOT NULL AND minutes <= {MAX_RIDE_MINUTES * 100}")).collect():
         matrix = [[Fraction(month[_product(row, column)]) / 100**2 for column in _TERMS] for row in _TERMS]

@@ -52,6 +52,10 @@ MONEY_COLUMNS = (
 CHARGE_COLUMNS = tuple(name for name in MONEY_COLUMNS if name != "total_amount")
 CODE_COLUMNS = ("passenger_count", "rate_code_id", "payment_type")
 
+# The payment type of a card, and the rate code of a metered fare.
+CARD = 1
+STANDARD_RATE = 1
+
 RAW_COLUMNS: Columns = {**TRIP_COLUMNS, "source_file": "string", "ingested_at": "timestamp"}
 
 TRUSTED_COLUMNS: Columns = {

@@ -4,6 +4,7 @@ All changes go through Spark's own writers, and any Parquet reader can use the f
 Parquet table, they expect one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +14,9 @@ from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import Columns, casts, ddl
 from meterhouse.session import local_frame, pin, unsorted_writes
 
+# About what a task writes of a shuffle partition of Spark's default size.
+FILE_BYTES = 32 * 1024**2
+
 
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -77,7 +81,8 @@ class KeyedTable(Table):
     """A table whose rows are replaced key by key, rewriting only the partitions that hold those keys.
 
     A key may have any number of rows. ``partition_value`` derives a short, safe folder name from the key
-    columns alone; readers of the table need not know about it.
+    columns alone; readers of the table need not know about it. Rows that already bring that name along, in
+    the column ``partition``, are spared the work.
     """
 
     key: Sequence[str]
@@ -143,6 +148,22 @@ class KeyedTable(Table):
         self.replace(rows, rows)
         return rows
 
+    def compact(self) -> dict[str, int]:
+        """Rewrite the partitions that have over twice the files that they need. Returns how many each had."""
+        file_system, root = _file_system(self.spark, self.path)
+        crowded = {}
+        for folder in file_system.listStatus(root) if self.exists() else ():
+            column, _, value = folder.getPath().getName().partition("=")
+            if column == self.partition:
+                content = file_system.getContentSummary(folder.getPath())
+                if content.getFileCount() > 2 * math.ceil(content.getLength() / FILE_BYTES):
+                    crowded[value] = content.getFileCount()
+        if crowded:
+            rows = self.read_partitions(crowded).withColumn(self.partition, self.partition_value)
+            # Unlike a repartition, a rebalance splits a partition or a day that is too large for one task.
+            self._swap_in(rows.hint("rebalance", self.partition, *self.sort_by))
+        return crowded
+
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, keys.select(*self.key), self.key, how, nulls_match=True)
 
@@ -157,9 +178,10 @@ class KeyedTable(Table):
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.selectExpr(*casts(self.columns))
+        if self.partition not in rows.columns:
+            rows = rows.withColumn(self.partition, self.partition_value)
+        rows = rows.selectExpr(*casts(self.columns), self.partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        writer = rows.withColumn(self.partition, self.partition_value).write.options(**options)
         with unsorted_writes(rows.sparkSession):
-            writer.parquet(self.path, mode, partitionBy=self.partition)
+            rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition)

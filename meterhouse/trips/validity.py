@@ -32,6 +32,9 @@ class Limits:
 
 DEFAULT_LIMITS = Limits()
 
+# Longer trips are valid, but are mostly meters that were left running.
+MAX_RIDE_MINUTES = 180
+
 
 class TripRule(IntEnum):
     """Rule numbers as they appear in the quarantine and in the quality reports."""

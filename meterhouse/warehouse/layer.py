@@ -70,13 +70,13 @@ class Wave:
         return self.files.where("reason IS NULL")
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that belong to an accepted file and revision of this wave."""
+        """Those of ``rows`` that belong to an accepted file and revision of this wave, with its ``file_group``."""
         first = min(group.first_file for group in self.groups)
         last = max(group.last_file for group in self.groups)
         # The join alone would be right; the range lets the scan skip other waves' row groups.
         nearby = rows.where(F.col("source_file").between(first, last))
         delivery = ["source_file", "revision"]
-        return join_lookup(nearby, self.accepted.select(*delivery), delivery, "semi")
+        return join_lookup(nearby, self.accepted.select(*delivery, "file_group"), delivery)
 
 
 class Layer:

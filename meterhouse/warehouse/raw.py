@@ -48,7 +48,7 @@ def load_landed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     verified = verify_landed(files, warehouse.landing)
 
     def rows_of(wave: Wave) -> DataFrame:
-        return as_deliveries(read_landed(wave.accepted, warehouse.landing, wave.input_rows))
+        return wave.own_rows(as_deliveries(read_landed(wave.accepted, warehouse.landing, wave.input_rows)))
 
     attempts = verified.withColumns({"revision": F.lit(0), "valid_rows": F.col("input_rows")})
     return warehouse.raw.load(attempts, rows_of)

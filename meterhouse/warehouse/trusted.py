@@ -16,10 +16,10 @@ from meterhouse.trips.cleaning import (
     REQUIRED_COLUMNS,
     overflow_checks,
     rejected_rows,
-    trusted_trips,
+    trusted_values,
     with_trip_ids,
 )
-from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid
+from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid, valid_rows
 from meterhouse.warehouse.layer import Wave
 from meterhouse.warehouse.layout import Warehouse
 from meterhouse.warehouse.raw import DELIVERY, as_deliveries, latest_per_file, load_deliveries
@@ -116,8 +116,8 @@ def load_quarantine(
 
 def new_trips(raw: DataFrame, limits: Limits, first_id: int) -> DataFrame:
     """The valid trips of audited records as the layer stores them, with ids from ``first_id`` up."""
-    trips = refuse_nulls(trusted_trips(raw, limits), REQUIRED_COLUMNS)
-    return with_trip_ids(trips, first_id)
+    trips = valid_rows(raw, limits).select(*trusted_values().values(), *{"file_group"}.intersection(raw.columns))
+    return with_trip_ids(refuse_nulls(trips, REQUIRED_COLUMNS), first_id)
 
 
 def finalize(warehouse: Warehouse) -> DataFrame:

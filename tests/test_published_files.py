@@ -6,6 +6,7 @@ import io
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from meterhouse.schemas import PUBLISHED_NAMES, TRIP_COLUMNS
 from meterhouse.streaming.layers import stream_ingest_files
 from meterhouse.warehouse.refined import REPORTS
 from tests.compare import assert_matches_sql, assert_same_rows, select, tuples
-from tests.samples import LOADED_AT, write_inputs
+from tests.samples import LOADED_AT, month_file, parquet_bytes, published, write_inputs
 
 TYPE_NAMES = {"int32": "int", "int64": "bigint", "timestamp[us]": "timestamp_ntz"}
 EXPECTED_TYPES = {PUBLISHED_NAMES.get(name, name): kind for name, kind in TRIP_COLUMNS.items()}
@@ -205,6 +206,20 @@ def test_single_steps_show_what_the_load_does(spark, publisher):
     assert_same_rows(tuples(renamed), [(name, raw_names.get(name), files) for name, files in used.items()])
 
 
+@pytest.mark.parametrize("row_group_size", [7000, 1_000_000])
+def test_one_huge_file_among_tiny_ones_is_shared_evenly_between_tasks(spark, tmp_path, row_group_size):
+    ends = [0, *range(3, 100, 3), 150_000, *range(150_001, 150_100, 7)]
+    tables = [pa.table({"VendorID": range(first, end)}) for first, end in pairwise(ends)]
+    contents = [parquet_bytes(table, row_group_size=row_group_size) for table in tables]
+    files = [published(month_file(1, no), content) for no, content in enumerate(contents)]
+    rows = steps.project_to_schema(spark, write_inputs(tmp_path, published_files=files))
+    numbers, tasks = zip(*tuples(rows.selectExpr("vendor_id", "spark_partition_id()")))
+    assert sorted(numbers) == list(range(ends[-1]))
+    sizes = Counter(tasks).values()
+    assert len(sizes) == min(8, spark.sparkContext.defaultParallelism)
+    assert max(sizes) - min(sizes) < len(sizes)
+
+
 @pytest.mark.parametrize("month", [0, 13])
 def test_a_month_out_of_range_is_refused_before_anything_is_written(spark, awkward, tmp_path, month):
     with pytest.raises(ValueError, match="between 1 and 12"):

@@ -81,6 +81,24 @@ def test_cleaned_rows_are_stored_once_with_unique_ids(spark, awkward, tmp_path,
     require_key(warehouse.trusted.read(), "trip_id")
 
 
+def test_compaction_changes_no_row_and_lets_a_stopped_stream_resume(spark, tmp_path, warehouse):
+    def run():
+        return layers.stream_clean_trips(spark, str(tmp_path), location=warehouse.location, pace=FILE_BY_FILE)
+
+    for day in (3, 2):
+        write_part(tmp_path, "raw_trips", [trip(f"2022-02-0{day}")])
+    run()
+    write_part(tmp_path, "raw_trips", [trip("2022-02-01"), trip(file="other")])
+    with stop_after_writing(), pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+
+    stored = tuples(warehouse.trusted.read())
+    assert tuples(layers.compact_layers(spark, warehouse.location)) == [("trips", "2022-02", 3)]
+    assert len(warehouse.trusted.read().inputFiles()) == 2
+    assert_same_rows(tuples(warehouse.trusted.read()), stored)
+    assert sum(row.row_count for row in run().collect()) == 4
+
+
 def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(spark, awkward, warehouse):
     with stop_before_append("quarantine"), pytest.raises(StreamingQueryException, match="Stopped"):
         layers.stream_clean_trips(spark, awkward, location=warehouse)
