@@ -165,21 +165,25 @@ class Layer:
 
     def _plan(self, attempts: DataFrame) -> list[Wave]:
         """Cut the attempts into waves. Only one summary row per table partition is collected."""
-        groups = attempts.groupBy("file_group").agg(
+        summaries = attempts.groupBy("file_group").agg(
             F.sum("input_rows").alias("input_rows"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
             F.bool_or(F.isnull("reason")).alias("any_accepted"),
         )
+        groups = summaries.collect()
+        if any(group.file_group is None for group in groups):
+            raise LoadError(f"Rows without a source_file cannot be loaded into {self.entry.name}.")
+
         capacity = self._rows_per_wave or WAVE_ROWS_PER_CORE * self.table.spark.sparkContext.defaultParallelism
         waves, room = [], 0
-        for group in sorted(groups.collect()):
+        for group in sorted(groups):
             if not waves or group.input_rows > room:
                 waves.append([])
                 room = capacity
             waves[-1].append(group)
             room -= group.input_rows
-        return [Wave(attempts, groups) for groups in waves]
+        return [Wave(attempts, members) for members in waves]
 
     def _try(self, wave: Wave, rows_of: Callable, load_no: int, tries: int) -> Exception | None:
         """Commit a wave. Returns the last error if every try failed."""

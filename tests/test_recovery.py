@@ -20,7 +20,7 @@ from meterhouse.session import local_frame
 from meterhouse.sources.inputs import read_raw
 from meterhouse.warehouse.raw import as_deliveries, count_deliveries, load_deliveries, load_landed
 from meterhouse.warehouse.refined import DAILY_SERIES
-from meterhouse.warehouse.trusted import load_unfinished
+from meterhouse.warehouse.trusted import load_unfinished, new_trips
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import landed, month_file, published, trip, write_inputs
 from tests.stops import Stopped, stop_before_append
@@ -84,6 +84,15 @@ def test_an_overflow_fails_only_its_own_file(spark, three_months, tmp_path, ware
     assert rows_per_file(warehouse.trusted) == {JANUARY: 1, FEBRUARY: 2, MARCH: 1}
 
 
+def test_a_trip_without_a_source_file_is_refused(spark, tmp_path, warehouse):
+    data_dir = write_inputs(tmp_path / "nameless", raw_trips=[trip(), trip(file=None)])
+    with pytest.raises(LoadError, match="without a source_file"):
+        load_trusted(spark, data_dir, location=warehouse)
+    assert not warehouse.trusted.table.exists()
+    with pytest.raises(PySparkException, match="may be null"):
+        new_trips(read_raw(spark, data_dir), Limits(), first_id=1).collect()
+
+
 def test_named_files_are_the_only_ones_replaced(spark, three_months, tmp_path, warehouse):
     load_trusted(spark, three_months, location=warehouse)
     later = write_inputs(tmp_path / "later", raw_trips=[trip(file=JANUARY)] * 5 + [trip(file=MARCH)])
