@@ -5,21 +5,17 @@ A listing of published files has a ``file_name`` and either the publisher's answ
 """
 
 import gzip
-import hashlib
 import http.client
 import io
 import itertools
 import sys
 import urllib.error
-import urllib.parse
 import urllib.request
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +24,7 @@ from meterhouse.functions.file_names import landed_name, month_prefixes
 from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import Columns, ddl
 from meterhouse.session import local_frame, pin
+from meterhouse.sources.folders import TaskFolder
 from meterhouse.sources.tables import path_exists
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -50,53 +47,6 @@ LANDING_COLUMNS: Columns = {
 }
 
 _CHUNK_BYTES = 4 * 1024**2
-_MAX_NAME_BYTES = 255
-
-
-class LandingFolder:
-    """A landing folder as a task sees it. ``location`` is a path with its scheme, as Spark writes it."""
-
-    def __init__(self, location: str):
-        scheme, path = location.split(":", 1)
-        if scheme == "file":
-            self._files, self._root = fs.LocalFileSystem(), "/" + path.lstrip("/")
-        else:
-            uri = f"{'s3' if scheme == 's3a' else scheme}:{urllib.parse.quote(path, safe='/:@')}"
-            self._files, self._root = fs.FileSystem.from_uri(uri)
-        self._staging = f"{self._root}_in_progress"
-
-    def create(self) -> None:
-        self._files.create_dir(self._root)
-        self._files.create_dir(self._staging)
-
-    def holds(self, names: list[str]) -> list[bool]:
-        return [info.is_file for info in self._files.get_file_info([self._path(name) for name in names])]
-
-    def open(self, name: str) -> pa.NativeFile:
-        return self._files.open_input_file(self._path(name))
-
-    def write(self, name: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """Write a file next to the folder and move it in once it is whole. Returns size and SHA-256."""
-        unfinished = f"{self._staging}/{uuid.uuid4().hex}"
-        size, digest = 0, hashlib.sha256()
-        target = self._files.open_output_stream(unfinished, compression=None)
-        try:
-            with target:
-                for chunk in chunks:
-                    size += target.write(chunk)
-                    digest.update(chunk)
-        except Exception:
-            self._files.delete_file(unfinished)
-            raise
-        self._files.move(unfinished, self._path(name))
-        return size, digest.hexdigest()
-
-    def _path(self, name: str) -> str:
-        """A name that is no legal file name, or that would point outside the folder, is hashed."""
-        encoded = name.encode()
-        if name in ("", ".", "..") or b"/" in encoded or b"\0" in encoded or len(encoded) > _MAX_NAME_BYTES:
-            name = f"{hashlib.sha256(encoded).hexdigest()}.parquet"
-        return f"{self._root}/{name}"
 
 
 def monthly_urls(spark: SparkSession, base_url: str, year: int, months: Iterable[int]) -> DataFrame:
@@ -140,7 +90,7 @@ def land(published: DataFrame, location: str, landed: DataFrame | None = None) -
         published = join_lookup(published, skipped, ["source_file"], "left", salts=1)
 
     def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = LandingFolder(location)
+        folder = TaskFolder(location)
         folder.create()
         schema = pa.schema(
             (name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in LANDING_COLUMNS.items()
@@ -153,14 +103,14 @@ def land(published: DataFrame, location: str, landed: DataFrame | None = None) -
 
 def _held_by_folder(files: DataFrame, location: str) -> DataFrame:
     def keep_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = LandingFolder(location)
+        folder = TaskFolder(location)
         for batch in batches:
             yield batch.filter(pa.array(folder.holds(batch.column(0).to_pylist()), pa.bool_()))
 
     return files.select("source_file").mapInArrow(keep_held, "source_file string")
 
 
-def _land(file: dict, folder: LandingFolder) -> dict:
+def _land(file: dict, folder: TaskFolder) -> dict:
     if file.get("skip"):
         return {"outcome": "skipped"}
     status, answer = _fetch(file["url"]) if "url" in file else (file["http_status"], io.BytesIO(file["content"]))
