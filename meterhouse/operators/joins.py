@@ -2,16 +2,27 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024**2
 SALTS = 32
 
+# Keys are counted in hash slots, so that finding the hot ones shuffles a bounded number of rows per task.
+_SLOTS = 2**16
+_HOT_SHARE = 1 / 500
 _BYTES_PER_FIELD = 16
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no column of the frames has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """An upper estimate of the memory that rows take, from their count and the length of their text."""
     return rows.agg(F.expr(" + ".join(_size_terms(rows.schema)))).collect()[0][0]
@@ -42,20 +53,31 @@ def join_lookup(
     """Join ``rows`` to ``lookup`` so that no hot key ends up in one task.
 
     The lookup is measured first, so it should be stored or pinned. Within ``broadcast_bytes`` it is
-    broadcast and ``rows`` are not shuffled. Beyond that it is repeated once per salt and the rows of each
-    key are spread over the copies; pass ``salts=1`` when the keys of ``rows`` are unique. ``how`` is
-    inner, left, semi or anti.
+    broadcast and ``rows`` are not shuffled. Beyond that the join is a plain one, except for keys that are
+    measured to hold a large share of ``rows``: their lookup rows alone are repeated once per salt. Pass
+    ``salts=1`` to skip that measuring when the keys of ``rows`` are unique. ``how`` is inner, left, semi or anti.
     """
-    keys = list(on)
+    keys, salt = list(on), unused_name("_salt", rows, lookup)
     if measured_bytes(lookup) <= broadcast_bytes:
         lookup = F.broadcast(lookup)
     else:
-        # The input partition is a salt that a retried task reproduces and that also separates equal rows.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
-        keys.append("_salt")
+        slot = F.pmod(F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType) for key in keys)), F.lit(_SLOTS))
+        if salts > 1 and (hot := _hot_slots(rows, slot)):
+            # The input partition is a salt that a retried task reproduces and that also separates equal rows.
+            rows = rows.withColumn(salt, F.when(slot.isin(hot), F.spark_partition_id() % salts).otherwise(0))
+            last_salt = F.when(slot.isin(hot), salts - 1).otherwise(0)
+            lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+            keys.append(salt)
+        lookup = lookup.hint("merge")
 
-    theirs = {key: f"_lookup_{key}" for key in keys}
+    theirs = {key: unused_name(f"_lookup_{key}", rows, lookup) for key in keys}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"`{ours}` {equals} `{other}`" for ours, other in theirs.items()))
-    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop("_salt", *theirs.values())
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(salt, *theirs.values())
+
+
+def _hot_slots(rows: DataFrame, slot: Column) -> list[int]:
+    """The slots with more than ``_HOT_SHARE`` of the rows. At most ``_SLOTS`` counts are collected."""
+    counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
+    limit = max(1, _HOT_SHARE * sum(counts.values()))
+    return sorted(number for number, count in counts.items() if count > limit)

@@ -3,6 +3,7 @@
 import heapq
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -84,6 +85,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted_to_the_same_rows(spark, how):
         assert_same_rows(tuples(joined), tuples(rows.join(lookup, "key", how)))
 
 
+def test_only_the_hot_keys_of_a_large_lookup_are_repeated(spark):
+    lookup = spark.range(30_000).selectExpr("id AS key", "id * 2 AS _salt")
+    even = spark.range(0, 30_000, numPartitions=6).selectExpr("id AS key")
+    assert "Generate" not in plan_of(join_lookup(even, lookup, ["key"], broadcast_bytes=0))
+
+    skewed = even.selectExpr("IF(key % 3 = 0, 5, key) AS key")
+    joined = join_lookup(skewed, lookup, ["key"], broadcast_bytes=0)
+    assert re.search(r"explode\(sequence\(0, CASE WHEN \(pmod\(xxhash64.* = \d+\) THEN 31 ELSE 0", plan_of(joined))
+    assert tuples(joined.selectExpr("count(*)", "count_if(_salt = 2 * key)")) == [(30_000, 30_000)]
+
+
 def test_long_text_counts_towards_a_lookups_size(spark):
     assert measured_bytes(spark.range(10).selectExpr("struct(repeat('x', 100000) AS name) AS zone")) > 1_000_000
 
