@@ -61,9 +61,9 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        indexes = _indexes_by_norm(*_as_matrix(shard), k, projections, seed)
+        indexes = indexes_by_norm(*_as_matrix(shard), k, projections, seed)
         query_ids, matrix = _as_matrix(block)
-        found = [_Best(k, query_id if skip_own else None) for query_id in query_ids]
+        found = [Best(k, query_id if skip_own else None) for query_id in query_ids]
         for index in indexes:
             for query, best in zip(matrix, found):
                 index.search(query, best)
@@ -104,7 +104,7 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors / largest, axis=-1) * largest[..., 0]
 
 
-def _indexes_by_norm(ids: np.ndarray, vectors: np.ndarray, k: int, projections: int, seed: int) -> list:
+def indexes_by_norm(ids: np.ndarray, vectors: np.ndarray, k: int, projections: int, seed: int) -> list:
     """One index for each range of lengths within a factor of two, longest first.
 
     A single index would see all short vectors as nearly the same point, and could not tell them apart.
@@ -121,7 +121,7 @@ def _indexes_by_norm(ids: np.ndarray, vectors: np.ndarray, k: int, projections:
     return [CollisionIndex(ids[band == each], vectors[band == each], directions, k) for each in np.unique(band)]
 
 
-class _Best:
+class Best:
     """The best ``k`` verified vectors of one query so far."""
 
     def __init__(self, k: int, own_id: int | None):
@@ -167,7 +167,7 @@ class CollisionIndex:
         kth_cosines = np.sort(probes @ lifted[:, :-1].T, axis=1)[:, -min(k + 1, len(ids))]
         self._first_radius = _chord(np.median(kth_cosines))
 
-    def search(self, query: np.ndarray, best: _Best) -> int:
+    def search(self, query: np.ndarray, best: Best) -> int:
         """Widen the windows until their radius reaches the last of ``best``. Returns how many vectors were verified."""
         norm = _norms(query)
         highest = norm * self._scale
