@@ -104,8 +104,10 @@ def _scan(stream: _Stream, limit: int, reopen: Callable[[int], _Stream] | None =
                 yield entry
         except (zlib.error if is_member else _BadRecord) as error:
             gap = gap or Entry(start, 0, damage=f"broken gzip member: {error}" if is_member else str(error))
-            stream = stream if stream.position == start else reopen(start)
-            stream.skip(1)
+            if stream.position == start:
+                stream.skip(1)
+            else:
+                stream = reopen(start + 1)
             stream.skip_to(_ANY_START if reopen else _VERSION_LINE)
     if gap:
         yield gap._replace(length=stream.position - gap.offset)
