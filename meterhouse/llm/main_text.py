@@ -56,6 +56,7 @@ class DensityTree:
                 own[element] += len(" ".join(text.split()))
 
         self._chars, self._titles = self._totals(own), self._totals(tag == "h1" for tag in page.tags)
+        self._text_blocks = self._totals(tag in TEXT_BLOCKS for tag in page.tags)
         is_link = [tag == "a" and "href" in attributes for tag, attributes in zip(page.tags, page.attributes)]
         linked = self._inherited(is_link)
         self._noise = noise = self._declared_noise(own)
@@ -102,14 +103,19 @@ class DensityTree:
         tag, parent, dense = self._tags[element], self._parents[element], self.density[element] >= threshold
         if element in above or not self._prose[element]:
             return False
-        if tag in TEXT_BLOCKS:
-            is_title = tag in HEADINGS and element < core
-            return parent == self._parents[core] and (dense or is_title or bool(parent and self._titles[parent]))
-        style = self._page.attributes[element].get("class")
-        if tag != self._tags[core] or style != self._page.attributes[core].get("class"):
+        is_sibling = parent == self._parents[core]
+        is_title = element < core and not self._titles[core] and (tag in HEADINGS or (parent and self._titles[element]))
+        if is_sibling and (is_title or (tag in TEXT_BLOCKS and (dense or (parent and self._titles[parent])))):
+            return True
+        if self._look(element) != self._look(core):
             return False
-        is_large = dense and self.density_sum[element] >= _PART_SHARE * self.density_sum[core]
-        return (is_large or tag == "section") if parent == self._parents[core] else (is_large and bool(style))
+        is_styled = "class" in self._page.attributes[element]
+        is_large = self.density_sum[element] >= _PART_SHARE * self.density_sum[core]
+        return (is_sibling and tag == "section") or (is_large and dense + is_styled + is_sibling >= 2)
+
+    def _look(self, element: int) -> tuple:
+        """What parts of one article have in common: their tag, their class, and whether they hold paragraphs."""
+        return self._tags[element], self._page.attributes[element].get("class"), self._text_blocks[element] > 0
 
     def _is_links(self, element: int) -> bool:
         """Whether a block is a menu or a teaser. A single linked heading, paragraph or cell is not."""
