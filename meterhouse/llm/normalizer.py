@@ -9,6 +9,10 @@ from meterhouse.llm.texts import ranges
 
 SPACE_MARK = "▁".encode()
 
+# By the offset where a rule begins: the bytes that it consumes, and its replacement's place and length in a pool
+# that holds the character map's replacements followed by the source.
+Rules = dict[int, tuple[int, int, int]]
+
 
 class CharacterMap:
     """A model's compiled rules: a double-array trie of source bytes whose leaves point at zero-ended replacements."""
@@ -24,15 +28,15 @@ class CharacterMap:
         self.replacements = compiled[4 + trie_bytes :]
         self._zeros = np.flatnonzero(np.frombuffer(self.replacements, np.uint8) == 0)
 
-    def longest_rules(self, source: np.ndarray) -> dict[int, tuple[int, int, int]]:
-        """For each position where a rule begins, the longest one: its length, and its replacement's place and length.
+    def longest_rules(self, source: np.ndarray) -> Rules:
+        """The longest rule that begins at each character, if any does.
 
         The trie is walked from all characters at once, one byte deeper in each pass.
         """
         found = {}
         if not len(self._labels):
             return found
-        starts = np.flatnonzero((source & 0xC0) != 0x80)
+        starts = np.flatnonzero(_begins_character(source))
         nodes, padded, depth = np.full(len(starts), self._children[0]), np.append(source, 0), 0
         while len(starts):
             byte = padded[starts + depth]
@@ -67,15 +71,16 @@ class Normalizer:
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised bytes, and the source offset of each of them and of their end."""
-        text, origins = self._rewrite(source)
+        pool, rules = self._map.replacements + source, self._rules(source)
+        first = _after_leading_spaces(source, rules, pool) if self._squeeze_spaces else 0
+        if first == len(source):
+            return b"", np.zeros(1, np.int64)
+        text, origins = _rewrite(source, rules, pool)
         if self._squeeze_spaces:
             kept = ~_surplus_spaces(text, origins)
             text, origins = text[kept], origins[kept]
-        if not source or (self._squeeze_spaces and not len(text)):
-            return b"", np.zeros(1, np.int64)
 
         space = self._space
-        first = origins[0] if self._squeeze_spaces else 0
         origins = np.append(np.repeat(origins, np.where(text == ord(" "), len(space), 1)), len(source))
         normal = text.tobytes().replace(b" ", space)
         if self._add_space and not self._space_goes_last:
@@ -87,24 +92,43 @@ class Normalizer:
             normal, origins = normal + space, np.concatenate([origins, [origins[-1]] * len(space)])
         return normal, origins
 
-    def _rewrite(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each point from left to right. A replacement's bytes share one origin."""
-        text = np.frombuffer(source, np.uint8)
-        rules, origins = self._map.longest_rules(text), np.arange(len(text))
-        own = len(self._map.replacements)
+    def _rules(self, source: bytes) -> Rules:
+        """The map's rules, and for each symbol one that replaces it by its own bytes in the source."""
+        rules = self._map.longest_rules(np.frombuffer(source, np.uint8))
         for symbol in self._symbols.finditer(source) if self._symbols else ():
-            rules[symbol.start()] = (len(symbol[1]), own + symbol.start(), len(symbol[1]))
-        if not rules:
-            return text, origins
-
-        pool = np.frombuffer(self._map.replacements + source, np.uint8)
-        places, lengths, consumed = own + origins, np.ones(len(text), np.int64), 0
-        for start, (width, place, length) in sorted(rules.items()):
-            if start >= consumed:
-                consumed = start + width
-                lengths[start:consumed] = 0
-                places[start], lengths[start] = place, length
-        return pool[ranges(places, lengths)], np.repeat(origins, lengths)
+            rules[symbol.start()] = (len(symbol[1]), len(self._map.replacements) + symbol.start(), len(symbol[1]))
+        return rules
+
+
+def _after_leading_spaces(source: bytes, rules: Rules, pool: bytes) -> int:
+    """The offset of the first character that is not turned into exactly one space."""
+    start = 0
+    while start < len(source):
+        width, place, length = rules.get(start, (1, len(pool) - len(source) + start, 1))
+        if pool[place : place + length] != b" ":
+            break
+        start += width
+    return start
+
+
+def _rewrite(source: bytes, rules: Rules, pool: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the rules from left to right. The bytes of a character or of a replacement share one origin."""
+    text, positions = np.frombuffer(source, np.uint8), np.arange(len(source))
+    origins = positions if source.isascii() else np.maximum.accumulate(positions * _begins_character(text))
+    if not rules:
+        return text, origins
+
+    places, lengths, consumed = len(pool) - len(source) + positions, np.ones(len(source), np.int64), 0
+    for start, (width, place, length) in sorted(rules.items()):
+        if start >= consumed:
+            consumed = start + width
+            lengths[start:consumed] = 0
+            places[start], lengths[start] = place, length
+    return np.frombuffer(pool, np.uint8)[ranges(places, lengths)], np.repeat(origins, lengths)
+
+
+def _begins_character(text: np.ndarray) -> np.ndarray:
+    return (text & 0xC0) != 0x80
 
 
 def _surplus_spaces(text: np.ndarray, origins: np.ndarray) -> np.ndarray:
