@@ -33,6 +33,9 @@ from meterhouse.session import local_frame, pin_as_table
 _FOLDS = 5
 _ROWS_PER_TASK = 10_000
 
+# A stem must begin this many words of toxic texts. That of a single word would only catch strangers.
+_WORDS_PER_STEM = 3
+
 # The trees' own probability keeps this share of a score, so that texts on one step of the calibration stay ordered.
 _TIE_BREAK = 0.001
 
@@ -133,7 +136,9 @@ def _learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> li
     counted = sample.mapInArrow(count, ", ".join(["term string", *(f"{name} double" for name in tallies)]))
     stems = (F.when(F.length("term") >= n, F.concat(F.left("term", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
     terms = counted.groupBy("term").agg(*sums).withColumn("term", F.explode(F.array("term", *stems)))
-    totals = terms.where("term != ''").groupBy("term").agg(*sums)
+    in_toxic_text = F.greatest(*(name for name in tallies if name.startswith("toxic"))) > 0
+    totals = terms.where("term != ''").groupBy("term").agg(*sums, F.count_if(in_toxic_text).alias("words"))
+    totals = totals.where(~F.col("term").endswith(STEM_MARK) | (F.col("words") >= _WORDS_PER_STEM))
 
     def strength(left_out: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]

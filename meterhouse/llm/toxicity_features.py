@@ -55,9 +55,9 @@ class Lexicon:
         self._words, self._stems = ((pa.array(t, pa.string()), np.array([*t.values(), 0.0])) for t in (words, stems))
 
     def strengths(self, vocabulary: pa.Array) -> np.ndarray:
-        """Two rows: the strength of each entry as a word, and that of its strongest stem."""
+        """For each entry, its strength as a word or that of its strongest stem."""
         stems = [self._look_up(pc.utf8_slice_codeunits(vocabulary, 0, n), *self._stems) for n in STEM_LENGTHS]
-        return np.array([self._look_up(vocabulary, *self._words), np.max(stems, axis=0)], np.float32)
+        return np.max([self._look_up(vocabulary, *self._words), *stems], axis=0)
 
     @staticmethod
     def _look_up(asked: pa.Array, terms: pa.Array, values: np.ndarray) -> np.ndarray:
@@ -76,18 +76,15 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The features of each text by name. A text without words has zeros."""
     words = Words(texts)
     vocabulary, masked = unmasked_vocabulary(words)
-    as_word, by_stem = lexicon.strengths(vocabulary)
     listed = _flags(pc.is_in(vocabulary, pa.array(INSULTS)))
-    strength = np.max([as_word, by_stem, listed], axis=0)
+    strength = np.maximum(lexicon.strengths(vocabulary), listed)
     size = np.maximum(words.counts, 1)
 
     def count(entries: np.ndarray) -> np.ndarray:
         return np.bincount(words.rows[entries[words.codes]], minlength=len(texts))
 
     features = {"log_words": np.log1p(words.counts)}
-    lexicons = {"listed": listed}
-    for tier, least in enumerate(TIERS):
-        lexicons |= {f"word_{tier}": as_word >= least, f"term_{tier}": strength >= least}
+    lexicons = {"listed": listed} | {f"tier_{tier}": strength >= least for tier, least in enumerate(TIERS)}
     for name, entries in lexicons.items():
         features[f"{name}_hits"] = count(entries)
         features[f"{name}_density"] = features[f"{name}_hits"] / size
