@@ -1,7 +1,7 @@
 """Additive models of numbers and categories.
 
-Fitting reduces the rows to a summary whose size depends on the model alone. The fitted model is a plain
-column expression, so applying it costs no more than any other projection.
+Fitting reduces the rows to a summary whose size depends on the categories' values, not on the number of rows.
+The fitted model is a column expression over broadcast lookups, so applying it needs no shuffle.
 """
 
 import json
@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.distribution import WEIGHT, value_counts
-from meterhouse.session import pin
+from meterhouse.session import local_frame, pin
 
 # Every effect is pulled towards zero as if this many rows had shown none, which tames rare categories.
 PRIOR_ROWS = 10
 
+# Least squares holds a square matrix of the effects in every task. A larger model is refused, never cut down.
+MAX_EFFECTS = 6000
+
 _MIN_CHANCE = 1e-6
 
 
@@ -29,29 +32,40 @@ _MIN_CHANCE = 1e-6
 class Features:
     """What a model may look at.
 
-    A missing number counts as 0. A category is a whole number with a count of slots; larger values wrap
-    around and null has a slot of its own, so the model's size never depends on the data. A model has one
-    effect per number, followed by one per slot.
+    A missing number counts as 0. Each value of a category that training sees, null included, gets an effect
+    of its own; any other value has none.
     """
 
     numbers: Sequence[Column] = ()
-    categories: Sequence[tuple[Column, int]] = ()
-
-    @property
-    def bounds(self) -> list[int]:
-        """Where each category's effects start, and last the number of all effects."""
-        return list(accumulate((count + 1 for _, count in self.categories), initial=len(self.numbers)))
-
-    def columns(self) -> list[Column]:
-        """The numbers as ``_number_0`` and so on, then each category's slot as ``_slot_0`` and so on."""
-        numbers = [F.zeroifnull(value).cast("double").alias(f"_number_{no}") for no, value in enumerate(self.numbers)]
-        slots = [
-            F.coalesce(F.pmod(value, F.lit(count)), F.lit(count))
-            .cast("int")
-            .alias(f"_slot_{no}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
-            for no, (value, count) in enumerate(self.categories)
-        ]
-        return numbers + slots
+    categories: Sequence[Column] = ()
+
+
+class _Design:
+    """Features with a slot for each category value in the training rows, and a last one for unseen values.
+
+    A model has one effect per number, followed by one per slot.
+    """
+
+    def __init__(self, features: Features, training: DataFrame):
+        self.numbers, self._categories = features.numbers, [value.cast("string") for value in features.categories]
+        pairs = training.select(F.posexplode(F.array(*self._categories)).alias("no", "value")).distinct()
+        seen = pairs.orderBy("no", "value").take(MAX_EFFECTS + 1)
+        if len(seen) > MAX_EFFECTS:
+            raise ValueError(f"The categories have more than {MAX_EFFECTS} values.")
+        self._values = [[row.value for row in seen if row.no == no] for no in range(len(self._categories))]
+        # Where each category's effects start, and last the number of all effects.
+        self.bounds = list(accumulate((len(values) + 1 for values in self._values), initial=len(self.numbers)))
+
+    def select(self, rows: DataFrame, *kept: Column | str) -> DataFrame:
+        """The ``kept`` columns, the numbers as ``_number_0`` and so on, and the slots as ``_slot_0`` and so on."""
+        columns = [F.zeroifnull(value).cast("double").alias(f"_number_{no}") for no, value in enumerate(self.numbers)]
+        for no, (category, values) in enumerate(zip(self._categories, self._values)):
+            names = {f"_found_{no}": "int", f"_value_{no}": "string"}
+            slots = local_frame(rows.sparkSession, names, list(enumerate(values)))
+            rows = rows.join(F.broadcast(slots), category.eqNullSafe(F.col(f"_value_{no}")), "left")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+            columns.append(F.coalesce(f"_found_{no}", F.lit(len(values))).alias(f"_slot_{no}", metadata=nominal))
+        return rows.select(*kept, *columns)
 
     def apply(self, rows: DataFrame, intercept: float, effects: Sequence[float], name: str) -> DataFrame:
         """Add to ``rows`` the sum of the intercept and of their features' effects."""
@@ -59,26 +73,27 @@ class Features:
         for no, (start, end) in enumerate(zip(self.bounds, self.bounds[1:])):
             by_slot = F.from_json(F.lit(json.dumps(effects[start:end])), "array<double>")
             terms.append(F.get(by_slot, f"_slot_{no}"))
-        return rows.select("*", *self.columns()).select(*rows.columns, sum(terms, F.lit(intercept)).alias(name))
+        return self.select(rows, *rows.columns).select(*rows.columns, sum(terms, F.lit(intercept)).alias(name))
 
 
 def predict_value(training: DataFrame, label: Column, features: Features, rows: DataFrame, name: str) -> DataFrame:
     """Add to ``rows`` the ridge-regression estimate of ``label``; null if there is nothing to learn from."""
-    products = _summed_products(training, label, features)
+    design = _Design(features, training)
+    products = _summed_products(training, label, design)
     if not products.any():
         return rows.withColumn(name, F.lit(None).cast("double"))
-    penalty = np.diag([0, *[PRIOR_ROWS] * features.bounds[-1]])
+    penalty = np.diag([0, *[PRIOR_ROWS] * design.bounds[-1]])
     intercept, *effects = np.linalg.solve(products[1:, 1:] + penalty, products[0, 1:]).tolist()
-    return features.apply(rows, intercept, effects, name)
+    return design.apply(rows, intercept, effects, name)
 
 
-def _summed_products(training: DataFrame, label: Column, features: Features) -> np.ndarray:
+def _summed_products(training: DataFrame, label: Column, design: _Design) -> np.ndarray:
     """The products of every two terms, summed over the rows. The terms are the label, 1, and the features.
 
     Each task sums its own rows, and a shuffle adds the tasks' matrices up cell by cell.
     """
-    *starts, size = (2 + bound for bound in features.bounds)
-    dense = 2 + len(features.numbers)
+    *starts, size = (2 + bound for bound in design.bounds)
+    dense = 2 + len(design.numbers)
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size))
@@ -94,7 +109,7 @@ def _summed_products(training: DataFrame, label: Column, features: Features) ->
         cells = np.flatnonzero(np.triu(sums))
         yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
 
-    terms = training.select(label.cast("double").alias("_label"), F.lit(1.0).alias("_one"), *features.columns())
+    terms = design.select(training, label.cast("double").alias("_label"), F.lit(1.0).alias("_one"))
     cells, values = terms.mapInArrow(sum_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
     upper = np.zeros((size, size))
     upper.ravel()[cells.to_numpy()] = values.to_numpy()
@@ -106,19 +121,21 @@ def predict_chance(training: DataFrame, label: Column, features: Features, rows:
 
     Equal examples are counted first, so with coarse features MLlib's iterations run on a small table.
     """
-    examples = pin(value_counts(training, label.cast("double").alias("label"), *features.columns()))
+    design = _Design(features, training)
+    encoded = design.select(training, label.cast("double").alias("label"))
+    examples = pin(value_counts(encoded, *encoded.columns))
     count, hits = examples.selectExpr(f"zeroifnull(sum({WEIGHT}))", f"zeroifnull(sum({WEIGHT} * label))").first()
     if hits in (0, count):
         return rows.withColumn(name, F.lit((hits + 1) / (count + 2)))
     # A row of a yes-or-no outcome carries at most a quarter of the curvature that it has in least squares.
     learner = LogisticRegression(weightCol=WEIGHT, regParam=PRIOR_ROWS / 4 / count, standardization=False, tol=1e-5)
     model = learner.fit(_with_vector(examples))
-    scored = features.apply(rows, model.intercept, model.coefficients.toArray().tolist(), name)
+    scored = design.apply(rows, model.intercept, model.coefficients.toArray().tolist(), name)
     return scored.withColumn(name, clamp(1 / (1 + F.exp(-F.col(name))), _MIN_CHANCE, 1 - _MIN_CHANCE))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    """Gather ``Features.columns`` into the sparse vector ``features``. This reads no data."""
+    """Gather a design's columns into the sparse vector ``features``. This reads no data."""
     numbers, slots = ([name for name in rows.columns if name.startswith(kind)] for kind in ("_number_", "_slot_"))
     flags = [f"{slot}_flags" for slot in slots]
     encoded = OneHotEncoder(inputCols=slots, outputCols=flags, dropLast=False).fit(rows).transform(rows)

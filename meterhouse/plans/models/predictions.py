@@ -14,17 +14,7 @@ from meterhouse.operators.regression import Features, clamp, predict_chance, pre
 from meterhouse.schemas import CARD, DROPOFF, PICKUP, ROUTE, STANDARD_RATE
 from meterhouse.sources.inputs import read_input, read_raw, read_trips
 from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths, without_nan
-from meterhouse.trips.validity import (
-    DEFAULT_LIMITS,
-    MAX_RIDE_MINUTES,
-    Limits,
-    TripRule,
-    is_valid,
-    trip_rules,
-    valid_rows,
-)
-
-_ZONE_SLOTS = 300
+from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, is_valid, trip_rules, valid_rows
 
 
 def _before_december(pickup: str, year: int) -> Column:
@@ -35,29 +25,25 @@ def _powers(value: Column, count: int) -> list[Column]:
     return list(accumulate([value] * count, operator.mul))
 
 
-def _hour_of_week(pickup: str) -> tuple[Column, int]:
+def _hour_of_week(pickup: str) -> Column:
     """The hour, told apart between weekdays and weekends."""
-    return hour_of_day(pickup) + F.when(F.weekday(F.col(pickup).cast("date")) >= 5, 24).otherwise(0), 48
+    return hour_of_day(pickup) + F.when(F.weekday(F.col(pickup).cast("date")) >= 5, 24).otherwise(0)
 
 
 def december_durations(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """December's trips with ``predicted_min``, from their distance, zones and starting time.
 
-    Traffic multiplies travel time, so the model is additive in the logarithm of the minutes.
+    Traffic multiplies travel time, so the model is additive in the logarithm of the minutes. That also lets it
+    learn from every valid earlier trip, as a meter that ran all day pulls it little.
     """
     miles, minutes = (hundredths(trips, name) / 100 for name in ("distance_mi", "duration_min"))
     log_miles = F.log(miles + 0.1)
     features = Features(
         numbers=_powers(log_miles, 3),
-        categories=[
-            (hour_of_day("pickup_ts"), 24),
-            _hour_of_week("pickup_ts"),
-            *((F.col(zone), _ZONE_SLOTS) for zone in ROUTE),
-        ],
+        categories=[hour_of_day("pickup_ts"), _hour_of_week("pickup_ts"), *map(F.col, ROUTE)],
     )
-    earlier = _before_december("pickup_ts", limits.year)
-    training = trips.where(earlier & (minutes > 0) & (minutes <= MAX_RIDE_MINUTES))
-    scored = predict_value(training, F.log(minutes), features, trips.where(~earlier), "log_minutes")
+    earlier, log_minutes = _before_december("pickup_ts", limits.year), F.log(F.greatest(minutes, F.lit(0.01)))
+    scored = predict_value(trips.where(earlier), log_minutes, features, trips.where(~earlier), "log_minutes")
     predicted = clamp(F.exp("log_minutes"), max(limits.min_seconds, 1) / 60, limits.max_seconds / 60)
     return scored.select("pickup_ts", *ROUTE, "distance_mi", "duration_min", predicted.alias("predicted_min"))
 
@@ -81,13 +67,7 @@ def estimate_distances(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
             log_minutes,
             *(on_meter * term for term in (*_powers(fare, 3), *_powers(log_minutes, 2), fare * log_minutes)),
         ],
-        categories=[
-            (on_meter, 1),
-            (F.isnull(fare).cast("int"), 2),
-            _hour_of_week(PICKUP),
-            (F.col("pu_location_id"), _ZONE_SLOTS),
-            (F.col("do_location_id"), _ZONE_SLOTS),
-        ],
+        categories=[on_meter, F.isnull(fare), _hour_of_week(PICKUP), F.col("pu_location_id"), F.col("do_location_id")],
     )
     odometer_rules = (TripRule.POSITIVE_DISTANCE, TripRule.DISTANCE_CAP, TripRule.SPEED_CAP)
     sound = raw.where(trip_rules(limits).without(*odometer_rules).passes()).withColumns(logs)
@@ -107,7 +87,7 @@ def december_tipping(raw: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_
     trips = join_lookup(known, districts, ["pu_location_id"], "left")
     features = Features(
         numbers=[F.rint(F.log1p("trip_distance") * 4) / 4],
-        categories=[(F.xxhash64("district"), 4096), (F.floor(hour_of_day(PICKUP) / 3), 8), (F.col("vendor_id"), 16)],
+        categories=[F.col("district"), F.floor(hour_of_day(PICKUP) / 3), F.col("vendor_id")],
     )
     earlier = _before_december(PICKUP, limits.year)
     scored = predict_chance(trips.where(earlier), F.col("tipped"), features, trips.where(~earlier), "tip_probability")

@@ -34,6 +34,16 @@ def test_durations_halve_the_error_of_the_median(spark, city):
     assert np.median(abs(predicted - actual)) <= np.median(abs(median - actual)) / 2
 
 
+def test_every_zone_has_its_own_effect_learned_from_trips_of_any_length(spark, tmp_path):
+    minutes = {99: 10, 999: 240, 87: 30}
+    earlier = [trip(seconds=60 * length, pu_location_id=zone) for zone, length in minutes.items()] * 500
+    december = [trip("2022-12-06 12:00", pu_location_id=zone) for zone in (*minutes, 387, 12345)]
+    found = predictions.predict_trip_duration(spark, write_inputs(tmp_path, raw_trips=earlier + december))
+    predicted = dict(tuples(found.select("pickup_zone_id", "predicted_min")))
+    neutral = np.exp(np.mean(np.log(list(minutes.values()))))
+    assert predicted == pytest.approx(minutes | {387: neutral, 12345: neutral}, rel=0.05)
+
+
 def test_every_faulty_odometer_gets_a_plausible_distance(spark, data_dir):
     found = tuples(predictions.repair_distances(spark, data_dir))
     expected = """SELECT if(valid, 'check', 'repair'), tpep_pickup_datetime, tpep_dropoff_datetime,
