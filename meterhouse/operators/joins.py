@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from meterhouse.session import pin
+
 BROADCAST_BYTES = 64 * 1024**2
 SALTS = 32
 
@@ -14,6 +16,9 @@ _SLOTS = 2**16
 _HOT_SHARE = 1 / 500
 _BYTES_PER_FIELD = 16
 
+# A Bloom filter has at most this many 64-bit words, which keeps it within BROADCAST_BYTES.
+_FILTER_WORDS = 2**22
+
 
 def unused_name(name: str, *frames: DataFrame) -> str:
     """``name``, lengthened until no column of the frames has it."""
@@ -40,6 +45,37 @@ def _size_terms(struct: StructType, prefix: str = "") -> Iterator[str]:
             yield f"zeroifnull(sum(octet_length(to_json({name})))) * {_BYTES_PER_FIELD}"
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Stored or pinned rows for use in several joins, marked for broadcasting if they are measured to be small."""
+    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_BYTES else rows
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key the lookup has, and a few others, without shuffling any of them.
+
+    Each key sets four bits in one word of a Bloom filter. Up to some twenty million keys, about one stranger
+    in a hundred passes; beyond that more do, but the filter does not grow.
+    """
+    code, (word, bits) = _key_hash(rows, on), (unused_name(name, rows) for name in ("_word", "_bits"))
+    place, pattern = F.pmod(code, F.lit(_FILTER_WORDS)), F.lit(0).cast("bigint")
+    for shift in (34, 40, 46, 52):
+        bit = (F.shiftrightunsigned(code, shift) % 64).cast("int")
+        pattern = pattern.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    words = lookup.groupBy(place.alias(word)).agg(F.bit_or(pattern).alias(bits))
+    return rows.join(F.broadcast(words), (F.col(word) == place) & (F.col(bits).bitwiseAND(pattern) == pattern), "semi")
+
+
+def skip_known(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join for heavy rows, most of them known. Those are left out before any shuffle.
+
+    If the stored or pinned ``known`` keys are too many to broadcast, the others are worked out from the keys alone.
+    """
+    if measured_bytes(known) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(known), list(on), "anti").select(*rows.columns)
+    unknown = pin(rows.select(*on).distinct().join(known.hint("merge"), list(on), "anti"))
+    return join_lookup(rows, unknown, on, "semi", nulls_match=True)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,21 +83,23 @@ def join_lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
     salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` so that no hot key ends up in one task.
 
-    The lookup is measured first, so it should be stored or pinned. Within ``broadcast_bytes`` it is
-    broadcast and ``rows`` are not shuffled. Beyond that the join is a plain one, except for keys that are
-    measured to hold a large share of ``rows``: their lookup rows alone are repeated once per salt. Pass
-    ``salts=1`` to skip that measuring when the keys of ``rows`` are unique. ``how`` is inner, left, semi or anti.
+    The lookup is measured first, so it should be stored or pinned. Within ``broadcast_bytes``, by default
+    ``BROADCAST_BYTES``, it is broadcast and ``rows`` are not shuffled. Beyond that, rows that cannot reach the
+    result are dropped before a plain join, in which only keys measured to hold a large share of ``rows`` are
+    salted. Pass ``salts=1`` to skip that measuring when their keys are unique. ``how`` is inner, left, semi or anti.
     """
     keys, salt = list(on), unused_name("_salt", rows, lookup)
-    if measured_bytes(lookup) <= broadcast_bytes:
+    if measured_bytes(lookup) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         lookup = F.broadcast(lookup)
     else:
-        slot = F.pmod(F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType) for key in keys)), F.lit(_SLOTS))
+        if how in ("inner", "semi"):
+            rows = likely_matches(rows, lookup, keys)
+        slot = F.pmod(_key_hash(rows, keys), F.lit(_SLOTS))
         if salts > 1 and (hot := _hot_slots(rows, slot)):
             # The input partition is a salt that a retried task reproduces and that also separates equal rows.
             rows = rows.withColumn(salt, F.when(slot.isin(hot), F.spark_partition_id() % salts).otherwise(0))
@@ -76,6 +114,11 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(salt, *theirs.values())
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``rows`` have, so that it also agrees with a lookup of narrower ones."""
+    return F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType) for key in on))
+
+
 def _hot_slots(rows: DataFrame, slot: Column) -> list[int]:
     """The slots with more than ``_HOT_SHARE`` of the rows. At most ``_SLOTS`` counts are collected."""
     counts = dict(rows.groupBy(slot.alias("slot")).count().collect())

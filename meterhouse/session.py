@@ -20,6 +20,7 @@ OPEN_FILES_PER_TASK = 16
 _writers_lock = threading.Lock()
 _writers: Counter[SparkSession] = Counter()
 _writer_settings: dict[SparkSession, ExitStack] = {}
+_scratch_tables: dict[str, list[str]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,9 +74,37 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like ``pin``, for large results: Parquet is compact and lets later steps read single columns."""
     path = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
+    _scratch_tables.get(rows.sparkSession.sparkContext.applicationId, []).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``pin_as_table`` made in it. Use up results inside the block.
+
+    Blocks may nest, but jobs that run side by side in one application must share a block.
+    """
+    application = spark.sparkContext.applicationId
+    outer, made = _scratch_tables.get(application), []
+    _scratch_tables[application] = made
+    try:
+        yield
+    finally:
+        if outer is None:
+            del _scratch_tables[application]
+        else:
+            _scratch_tables[application] = outer
+        for path in made:
+            file_system, folder = hadoop_path(spark, path)
+            file_system.delete(folder, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system on which Spark would look for a path, and the path in the form that it takes."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def local_frame(spark: SparkSession, columns: Columns, rows: Sequence[Sequence] = ()) -> DataFrame:
     """A few literal rows, or none, as a DataFrame that needs no Python worker to be read."""
     if not rows:
