@@ -1,102 +1,61 @@
-"""PageRank and shortest paths over weighted edges (``source``, ``target``, ``weight``) with bigint nodes.
+"""PageRank and shortest paths over weighted edges (``source``, ``target``, ``weight``) with non-null nodes.
 
-A graph aggregated from trips has as many edges as there are routes, however many trips there were. Both
-operators first count the edges, which should be pinned. Up to ``max_small_edges`` they hold them as arrays,
-because a hundred Spark jobs over a few thousand rows would be all overhead; beyond that they use joins.
+Both iterate with joins and aggregations until nothing changes. The edges should be stored or pinned.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import as_lookup
 from meterhouse.session import pin
 
-MAX_SMALL_EDGES = 1_000_000
+# Lineage is cut, and convergence tested, after this many steps of the walk.
+_STEPS_PER_CHECK = 8
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_small_edges: int = MAX_SMALL_EDGES
-) -> DataFrame:
-    """The ``score`` of each ``node``: its long-run share of visits, within ``tolerance`` in total.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The ``score`` of each ``node``: its long-run share of visits, within about ``tolerance`` in total.
 
     The walk follows an edge by weight with chance ``damping``. Otherwise, and from nodes without outgoing
-    edges, it jumps to any node. As both jumps are uniform, the scores are proportional to the sum of the
-    visits that one walker per node makes before its first jump.
+    edges, it jumps to any node. Jumps pass through an extra node, null, so a step is one join and one sum.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    visits = _visits_by_arrays if edges.count() <= max_small_edges else _visits_by_joins
-    found = visits(edges, damping, steps)
-    return found.select("node", (F.col("visits") / found.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def shortest_paths(edges: DataFrame, max_small_edges: int = MAX_SMALL_EDGES) -> DataFrame:
+    moves = pin(_moves(edges, damping))
+    onward = as_lookup(moves)
+    shares = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
+    for _ in range(math.ceil(math.log(tolerance, damping) / _STEPS_PER_CHECK)):
+        walked = shares
+        for _ in range(_STEPS_PER_CHECK):
+            arrivals = walked.join(onward, F.expr("node <=> source")).groupBy(F.col("target").alias("node"))
+            walked = arrivals.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        earlier, shares = shares, pin(walked)
+        changes = shares.union(earlier.selectExpr("node", "-share")).groupBy("node").agg(F.sum("share").alias("by"))
+        if changes.agg(F.zeroifnull(F.sum(F.abs("by")))).first()[0] <= tolerance:
+            break
+    visited = shares.where("node IS NOT NULL")
+    return visited.select("node", (F.col("share") / visited.agg(F.sum("share")).scalar()).alias("score"))
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each step. The extra node may stay where it is, which keeps the walk from oscillating."""
+    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
+    nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    follows = edges.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outgoing AS chance")
+    leaves = nodes.selectExpr("source", "NULL", f"1 - IF(outgoing > 0, {damping}D, 0)")
+    lands = nodes.select(F.lit(None), "source", damping / nodes.agg(F.count("*")).scalar())
+    stays = nodes.limit(1).selectExpr("NULL", "NULL", f"1 - {damping}D")
+    return follows.union(leaves).union(lands).union(stays)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and each other ``target`` that it reaches, the least ``weight`` of a path.
 
-    ``hops`` is the fewest edges that achieve it. Weights are whole numbers and not negative.
+    ``hops`` is the fewest edges that achieve it. Weights are whole numbers and not negative. Each pass
+    extends, by one edge, only the paths that the last pass improved.
     """
     edges = edges.where("source != target")
-    return _paths_by_arrays(edges) if edges.count() <= max_small_edges else _paths_by_joins(edges)
-
-
-def _as_arrays(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted nodes, and each edge's source and target as positions among them, with its weight."""
-    sources, targets, weights = (part.to_numpy() for part in edges.select("source", "target", "weight").toArrow())
-    nodes = np.union1d(sources, targets)
-    return nodes, np.searchsorted(nodes, sources), np.searchsorted(nodes, targets), weights
-
-
-def _visits_by_arrays(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    nodes, sources, targets, weights = _as_arrays(edges)
-    chances = damping * weights / np.bincount(sources, weights)[sources]
-    visits = np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(targets, visits[sources] * chances, len(nodes))
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "visits": visits}))
-
-
-def _visits_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    moves = pin(edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", chance))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    visits = starts = pin(nodes.withColumn("visits", F.lit(1.0)))
-    for _ in range(steps):
-        arrivals = moves.join(visits, "node").selectExpr("target AS node", "visits * chance AS visits")
-        visits = pin(starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits
-
-
-def _paths_by_arrays(edges: DataFrame) -> DataFrame:
-    """Broadcast the edges and let the tasks share the origins, running Bellman-Ford from each."""
-    spark, graph = edges.sparkSession, _as_arrays(edges)
-    shared = spark.sparkContext.broadcast(graph)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, sources, targets, weights = shared.value
-        for origin in (origin for batch in batches for origin in batch["id"].to_pylist()):
-            best, hops = np.full(len(nodes), 2**62), np.zeros(len(nodes), np.int32)
-            best[origin] = 0
-            # After n passes every path of n edges is tried, so the last gain marks the fewest hops.
-            for hop in range(1, len(nodes)):
-                earlier = best.copy()
-                np.minimum.at(best, targets, earlier[sources] + weights)
-                if (best == earlier).all():
-                    break
-                hops[best < earlier] = hop
-            reached = hops > 0
-            found = [np.full(reached.sum(), nodes[origin]), nodes[reached], best[reached], hops[reached]]
-            yield pa.record_batch(found, ["source", "target", "weight", "hops"])
-
-    return spark.range(len(graph[0])).mapInArrow(search, "source bigint, target bigint, weight bigint, hops int")
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the paths that the last pass improved, by one edge per pass."""
-    onward = edges.selectExpr("source AS target", "target AS next", "weight AS step")
+    onward = as_lookup(edges.selectExpr("source AS target", "target AS next", "weight AS step"))
     paths, hops = edges.select("source", "target", "weight", F.lit(1).alias("hops")), 1
     while True:
         best = paths.groupBy("source", "target").agg(F.min(F.struct("weight", "hops")).alias("best"))
@@ -104,5 +63,5 @@ def _paths_by_joins(edges: DataFrame) -> DataFrame:
         improved = paths.where(F.col("hops") == hops)
         if improved.isEmpty():
             return paths
-        longer = improved.join(onward, "target").where("source != next")
-        paths, hops = paths.union(longer.selectExpr("source", "next", "weight + step", "hops + 1")), hops + 1
+        longer, hops = improved.join(onward, "target").where("source != next").groupBy("source", "next"), hops + 1
+        paths = paths.union(longer.agg(F.min(F.col("weight") + F.col("step")), F.lit(hops)))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate as running_sums
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -172,15 +173,16 @@ def test_nearby_points_cluster_as_if_all_pairs_were_compared(spark, small_partit
     assert candidates.count() < len(points)
 
 
-@pytest.mark.parametrize("max_small_edges", [0, graphs.MAX_SMALL_EDGES])
-def test_both_ways_of_walking_a_graph_agree_with_brute_force(spark, max_small_edges):
+@pytest.mark.parametrize("shape", ["tangle", "star"])
+def test_walking_a_graph_agrees_with_brute_force_and_stops_on_convergence(spark, shape):
     draw = random.Random(6)
-    pairs = {(draw.randrange(12), draw.randrange(15)) for _ in range(45)}
+    pairs = {(draw.randrange(12) if shape == "tangle" else 0, draw.randrange(15)) for _ in range(45)}
     edges = [(*pair, draw.choice([1, 2, 3, 9])) for pair in sorted(pairs)]
     frame = local_frame(spark, EDGE_COLUMNS, edges)
-    assert_same_rows(tuples(graphs.shortest_paths(frame, max_small_edges)), dijkstra_paths(edges))
-    scores = graphs.page_rank(frame, damping=0.4, tolerance=1e-6, max_small_edges=max_small_edges)
-    assert dict(tuples(scores)) == pytest.approx(solved_page_rank(edges, 0.4), abs=1e-6)
+    assert_same_rows(tuples(graphs.shortest_paths(frame)), dijkstra_paths(edges))
+    with mock.patch.object(graphs, "pin", wraps=graphs.pin) as checkpoints:
+        assert dict(tuples(graphs.page_rank(frame))) == pytest.approx(solved_page_rank(edges), abs=1e-12)
+    assert checkpoints.call_count <= 16
 
 
 def test_clipping_follows_limits_that_keep_shrinking(spark):
