@@ -11,35 +11,35 @@ from meterhouse.session import pin, pin_as_table
 SLICE = "_slice"
 SLICE_ROW = "_slice_row"
 
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_ROW_MASK = 2**33 - 1
 
-
-def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str], *, shuffled: bool = False) -> DataFrame:
     """Sort the rows, spreading ties by input position so that a value most rows share fills many partitions.
 
-    A retried task must find the same positions, so the rows must come from a table without a shuffle between.
+    A retried task must find the same positions. Rows that may have been ``shuffled`` since they were read have
+    no fixed order within a partition, so their position is the partition alone.
     """
     # Copies compress so well that Spark, which goes by bytes, would merge their partitions if it could choose.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(partitions, *order, "_tie")
+    position = F.spark_partition_id() if shuffled else F.monotonically_increasing_id()
+    ranged = rows.withColumn("_tie", position).repartitionByRange(partitions, *order, "_tie")
     return ranged.drop("_tie").sortWithinPartitions(*order)
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], *, shuffled: bool = False) -> DataFrame:
     """``sort_evenly``, adding each row's partition as ``SLICE`` and its place there as ``SLICE_ROW``."""
-    return _as_slices(sort_evenly(rows, order))
+    return _as_slices(sort_evenly(rows, order, shuffled=shuffled))
 
 
 def _as_slices(ordered: DataFrame) -> DataFrame:
     """The slices are stored because their borders come from a sample and would differ between evaluations."""
-    places = {SLICE: F.spark_partition_id(), SLICE_ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    return pin_as_table(ordered.withColumns(places))
+    # The id is the partition's number above bit 33 plus a count of its rows, so this holds for any number of rows.
+    row = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return pin_as_table(ordered.withColumns({SLICE: F.spark_partition_id(), SLICE_ROW: row}))
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, *, shuffled: bool = False) -> DataFrame:
     """Put a gapless number from 1 in front of the rows, ascending by ``order``, with one ``sort_evenly``."""
-    slices = sorted_slices(rows, order)
+    slices = sorted_slices(rows, order, shuffled=shuffled)
     earlier = pin(_before_each_slice(slices.withColumn(name, F.lit(1)), [name], F.sum))
     number = F.zeroifnull(name) + F.col(SLICE_ROW) + 1
     return join_lookup(slices, earlier, [SLICE]).select(number.alias(name), *rows.columns)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import total
+from meterhouse.operators.joins import likely_matches
 from meterhouse.schemas import MONEY_COLUMNS, RIDE_KEY
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths, trusted_hundredths
-from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid
+from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, valid_rows
 
 # The grains of a cube over month and payment type, in the order of Spark's grouping ids.
 GRAINS = ["month_payment", "month", "payment", "total"]
@@ -16,32 +17,25 @@ GRAINS = ["month_payment", "month", "payment", "total"]
 def daily_net_revenue(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Gross, refunded and net revenue per pickup date.
 
-    A refund repeats a ride with the opposite total and cancels one trip. Counting both kinds per ride and
-    amount matches them one to one, with no join in which copies could multiply.
+    A refund repeats a ride with the opposite total and cancels one trip. Gross revenue is summed by day before
+    its shuffle. Only the refunds, and the trips that a Bloom filter of them lets through, are shuffled by ride;
+    counting both kinds there matches them one to one, with no join in which copies could multiply.
     """
-    kinds = {"is_trip": is_valid(limits), "is_refund": F.col("total_amount") < 0}
-    rides = (
-        raw.withColumns(kinds)
-        .withColumnsRenamed(TRUSTED_NAMES)
-        .groupBy(*RIDE_KEY, F.abs("total_amount").alias("total_amount"))
-        .agg(F.count_if("is_trip").alias("trips"), F.count_if("is_refund").alias("refunds"))
-        .where("trips > 0")
-    )
-    identified = " AND ".join(f"{name} IS NOT NULL" for name in RIDE_KEY)
-    matched = rides.select(
-        F.col("pickup_ts").cast("date").alias("pickup_date"),
-        "trips",
-        F.expr(f"IF({identified}, least(trips, refunds), 0) AS refunded"),
-        trusted_hundredths()["total_amount"].alias("cents"),
-    )
-    gross, refunded = (total(F.col("cents") * F.col(count)) for count in ("trips", "refunded"))
-    return matched.groupBy("pickup_date").agg(
-        F.sum("trips").alias("trips"),
-        gross.alias("gross_revenue"),
-        F.sum("refunded").alias("refunded_trips"),
-        refunded.alias("refunded_amount"),
-        (gross - refunded).cast("decimal(20,2)").alias("net_revenue"),
+    ride, day = [*RIDE_KEY, "total_amount"], F.col("pickup_ts").cast("date").alias("pickup_date")
+    cents = trusted_hundredths()["total_amount"]
+    trips = valid_rows(raw, limits).withColumnsRenamed(TRUSTED_NAMES).select(*ride)
+    negative = raw.where("total_amount < 0").withColumnsRenamed(TRUSTED_NAMES).dropna(subset=RIDE_KEY)
+    refunds = negative.select(*RIDE_KEY, (-F.col("total_amount")).alias("total_amount"))
+
+    suspects = likely_matches(trips, refunds, ride)
+    both = suspects.selectExpr("*", "true AS is_trip").union(refunds.selectExpr("*", "false"))
+    pairs = both.groupBy(*ride).agg(F.expr("least(count_if(is_trip), count_if(NOT is_trip)) AS pairs"))
+    refunded = pairs.where("pairs > 0").groupBy(day).agg(
+        F.sum("pairs").alias("refunded_trips"), total(cents * F.col("pairs")).alias("refunded_amount")
     )
+    gross = trips.groupBy(day).agg(F.count("*").alias("trips"), total(cents).alias("gross_revenue"))
+    days = gross.join(refunded, "pickup_date", "left").fillna(0)
+    return days.withColumn("net_revenue", F.expr("CAST(gross_revenue - refunded_amount AS decimal(20,2))"))
 
 
 def charges_by_month_and_payment(trips: DataFrame) -> DataFrame:

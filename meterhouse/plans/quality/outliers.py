@@ -11,7 +11,7 @@ from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordering import number_in_order
 from meterhouse.plans.reports.distance import miles_counts
 from meterhouse.schemas import DROPOFF, PICKUP, RIDE_KEY, ROUTE
-from meterhouse.session import pin, pin_as_table
+from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.trips.cleaning import HUNDREDTHS, hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, TripRule, trip_rules
@@ -117,8 +117,8 @@ def rank_by_oddness(trips: DataFrame) -> DataFrame:
 
     score = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in signals))).alias("score")
     measures = [hundredths(trips, name) for name in _LOG_OFFSETS]
-    narrow = pin_as_table(scored.select(score, *RIDE_KEY, *measures, "source_file", *signals))
-    ranked = number_in_order(narrow, [F.desc("score"), *narrow.drop("score", *signals).columns], "place")
+    narrow = scored.select(score, *RIDE_KEY, *measures, "source_file", *signals)
+    ranked = number_in_order(narrow, [F.desc("score"), *narrow.drop("score", *signals).columns], "place", shuffled=True)
 
     largest = F.greatest(*map(F.abs, signals))
     return ranked.select(

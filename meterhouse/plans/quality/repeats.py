@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from meterhouse.functions.exact import from_units
 from meterhouse.operators.components import cluster_nearby
-from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import RIDE_KEY, ROUTE
-from meterhouse.session import pin
 from meterhouse.sources.inputs import read_raw, read_trips
 from meterhouse.trips.cleaning import TRUSTED_NAMES, hundredths
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, valid_rows
@@ -19,23 +17,21 @@ MAX_DRIFT_SECONDS = 60
 def repeated_rides(trips: DataFrame) -> DataFrame:
     """The ride keys held by several trips, with the revenue that counting every copy adds.
 
-    Nearly all rides occur once. Counting hashes of the key weeds them out with a narrow shuffle; a
-    collision merely lets a single trip through to the exact grouping.
+    One scan and one shuffle. Copies combine before it, so a ride carries only the names of the files that have it.
     """
-    hashed = trips.withColumn("ride", F.xxhash64(*RIDE_KEY))
-    repeated = pin(hashed.groupBy("ride").count().where("count > 1").select("ride"))
-    suspects = join_lookup(hashed, repeated, ["ride"], "semi")
     cents = hundredths(trips, "total_amount")
-    per_file = suspects.groupBy(*RIDE_KEY, "source_file").agg(
-        F.count("*").alias("copies"), F.sum(cents).alias("cents"), F.max(cents).alias("most_cents")
+    rides = trips.groupBy(*RIDE_KEY).agg(
+        F.count("*").alias("copies"),
+        F.collect_set("source_file").alias("files"),
+        (F.sum(cents) - F.max(cents)).alias("excess"),
     )
-    rides = per_file.groupBy(*RIDE_KEY).agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("source_files"),
-        F.min("source_file").alias("first_file"),
-        from_units(F.sum("cents") - F.max("most_cents"), 2, 20).alias("excess_revenue"),
+    return rides.where("copies > 1").select(
+        *RIDE_KEY,
+        "copies",
+        F.size("files").cast("bigint").alias("source_files"),
+        F.array_min("files").alias("first_file"),
+        from_units(F.col("excess"), 2, 20).alias("excess_revenue"),
     )
-    return rides.where("copies > 1")
 
 
 def drifting_repeats(

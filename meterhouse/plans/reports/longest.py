@@ -1,15 +1,11 @@
 """The longest trips."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordering import top_per_group
-from meterhouse.session import pin
 from meterhouse.sources.inputs import read_trips
 from meterhouse.trips.cleaning import hundredths, with_trip_ids
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
@@ -36,38 +32,24 @@ def record_trips(
 ) -> DataFrame:
     """The longest trip by each ``criterion``, overall or per group. A trip that wins both appears twice.
 
-    A first pass finds the record figures, so that whole rows are compared only among the trips that reach
-    one. Ties go to the earliest pickup, then to smaller values in the later ``fields``; those that ``trips``
-    lacks are left out.
+    The trips are read once. Ties go to the earliest pickup, then to smaller values in the later ``fields``;
+    those that ``trips`` lacks are left out.
     """
     measures = {name: hundredths(trips, CRITERIA[name]) for name in criteria}
-    most = F.struct(*(F.max(measure).alias(name) for name, measure in measures.items())).alias("most")
-    if by:
-        compared = join_lookup(trips, pin(trips.groupBy(*by).agg(most)), by, nulls_match=True)
-    else:
-        compared = trips.withColumn("most", trips.agg(most).scalar())
-    reaches = (measure >= F.col("most")[name] for name, measure in measures.items())
-    contenders = compared.where(reduce(operator.or_, reaches))
-
     fields = [name for name in fields if name in trips.columns]
+    if len(criteria) == 1 and not by:
+        longest = trips.orderBy(-measures[criteria[0]], *fields).limit(1)
+        return longest.select(F.lit(criteria[0]).alias("criterion"), *fields)
+
     best = [F.min(F.struct((-measure).alias("rank"), *fields)).alias(name) for name, measure in measures.items()]
-    records = contenders.groupBy(*by).agg(*best).unpivot(list(by), list(criteria), "criterion", "trip")
+    records = trips.groupBy(*by).agg(*best).unpivot(list(by), list(criteria), "criterion", "trip")
     return records.where("trip IS NOT NULL").select(*by, "criterion", "trip.*").drop("rank")
 
 
 def daily_longest(trips: DataFrame, k: int = 3) -> DataFrame:
-    """Each pickup date's ``k`` trips with the most miles.
-
-    A day's ``k`` largest distinct distances show how long a trip must be, and only those that are get sorted.
-    """
-    miles = hundredths(trips, "distance_mi")
-    distances = trips.select("pickup_date", miles.alias("miles")).distinct()
-    largest = top_per_group(distances, ["pickup_date"], [F.desc("miles")], k)
-    shortest = pin(largest.groupBy("pickup_date").agg(F.min("miles").alias("shortest")))
-    contenders = join_lookup(trips, shortest, ["pickup_date"]).where(miles >= F.col("shortest"))
-
+    """Each pickup date's ``k`` trips with the most miles. A task sends on at most ``k`` trips of a day."""
     order = [F.desc("distance_mi"), "pickup_ts", "dropoff_ts", "total_amount"]
-    top = top_per_group(contenders, ["pickup_date"], order, k)
+    top = top_per_group(trips, ["pickup_date"], order, k)
     return top.select("pickup_date", "place", "pickup_ts", "distance_mi", "duration_min", "total_amount")
 
 
