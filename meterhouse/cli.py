@@ -13,24 +13,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.jobs import Job, all_jobs
+from meterhouse.plans.loads.compaction import compact_layers, compact_trusted_table
+from meterhouse.plans.loads.files import download_months
 from meterhouse.plans.loads.refined import rebuild_stored_reports
 from meterhouse.plans.loads.refresh import refresh_from_publisher
+from meterhouse.plans.loads.trusted import reclean_stored_files
+from meterhouse.plans.quality.stored import audit_warehouse
 from meterhouse.plans.reports.questions import answer_from_warehouse
-from meterhouse.session import build_session
+from meterhouse.session import build_session, scratch_space
 from meterhouse.sources.database import Database
-from meterhouse.streaming.layers import compact_layers
 from meterhouse.streaming.runner import Pace
 from meterhouse.trips.validity import Limits
+from meterhouse.warehouse.downloads import Patience
 from meterhouse.warehouse.layout import Warehouse
 
 # Commands that start from a publisher or a stored warehouse rather than from input tables.
-_OTHER_COMMANDS = (refresh_from_publisher, rebuild_stored_reports, answer_from_warehouse, compact_layers)
+_OTHER_COMMANDS = (
+    download_months,
+    refresh_from_publisher,
+    reclean_stored_files,
+    rebuild_stored_reports,
+    answer_from_warehouse,
+    audit_warehouse,
+    compact_layers,
+    compact_trusted_table,
+)
 
 # How each plain job parameter is given on the command line.
 _OPTIONS = {
     "columns": {"nargs": "+", "help": "the columns to read"},
     "database": {"type": Database, "metavar": "JDBC_URL", "help": "the target database"},
     "day": {"type": date.fromisoformat, "help": "the day to report on, as YYYY-MM-DD"},
+    "file_bytes": {"type": int, "help": "the size of data file to aim at"},
     "files": {"nargs": "+", "help": "the source files to take"},
     "k": {"type": int, "help": "how many trips to list"},
     "months": {"type": int, "nargs": "+", "choices": range(1, 13), "metavar": "MONTH", "help": "from 1 to 12"},
@@ -41,7 +55,7 @@ _OPTIONS = {
 }
 
 # Job parameters that are made up of several options, one per field.
-_SETTINGS = {"limits": Limits, "pace": Pace}
+_SETTINGS = {"limits": Limits, "pace": Pace, "patience": Patience}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -69,11 +83,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--rows", type=int, default=20, help="how many result rows to print instead")
     for name in signature.kwonlyargs:
         if name in _OPTIONS:
-            command.add_argument(f"--{name}", **_OPTIONS[name])
+            command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
         elif name in _SETTINGS:
             for field in dataclasses.fields(_SETTINGS[name]):
                 kind = field.type if field.type in (int, float) else str
-                command.add_argument(f"--{field.name.replace('_', '-')}", type=kind, help=f"default: {field.default}")
+                default = getattr(signature.kwonlydefaults[name], field.name)
+                command.add_argument(f"--{field.name.replace('_', '-')}", type=kind, help=f"default: {default}")
         elif name == "location":
             command.add_argument("--location", help="the warehouse folder; by default a new scratch folder")
             command.add_argument("--catalog-prefix", help="what the names of its catalog schemas start with")
@@ -82,10 +97,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the job that parsed arguments name."""
     given, parameters = vars(arguments), {}
-    for name in inspect.getfullargspec(arguments.job).kwonlyargs:
+    for name, default in (inspect.getfullargspec(arguments.job).kwonlydefaults or {}).items():
         if name in _SETTINGS:
-            fields = (field.name for field in dataclasses.fields(_SETTINGS[name]))
-            parameters[name] = _SETTINGS[name](**{field: given[field] for field in fields if field in given})
+            fields = given.keys() & {field.name for field in dataclasses.fields(default)}
+            parameters[name] = dataclasses.replace(default, **{field: given[field] for field in fields})
         elif name == "location":
             parameters[name] = Warehouse(spark, given.get(name), catalog_prefix=given.get("catalog_prefix"))
         elif name in given:
@@ -97,8 +112,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
-    result = run(build_session(), arguments)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=False)
+    spark = build_session()
+    with scratch_space(spark):
+        result = run(spark, arguments)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(arguments.rows, truncate=False)

@@ -10,7 +10,7 @@ from meterhouse.plans.loads.trusted import load_trusted
 from meterhouse.plans.reports.days import REPORT_DAY, activity_on, daily_figures
 from meterhouse.plans.reports.distance import describe_distance
 from meterhouse.plans.reports.longest import record_trips
-from meterhouse.plans.reports.volume import volume_of_layers
+from meterhouse.plans.reports.volume import volume_of_loads
 from meterhouse.schemas import TRUSTED_COLUMNS
 from meterhouse.session import local_frame, run_together
 from meterhouse.sources.inputs import read_raw
@@ -45,11 +45,14 @@ _STATISTICS_COLUMNS = {
 }
 
 
-def rebuild_reports(warehouse: Warehouse, raw: DataFrame, day: date = REPORT_DAY) -> None:
-    """Replace, register and analyze the five reports, from ``raw`` and the stored trusted table."""
+def rebuild_reports(warehouse: Warehouse, day: date = REPORT_DAY) -> None:
+    """Replace, register and analyze the five reports, from the stored trusted table.
+
+    The raw rows are those that its files were cleaned from, as journalled, whichever job or stream loaded them.
+    """
     trips = warehouse.trusted.read()
     recipes = [
-        (refined.VOLUME_SUMMARY, partial(volume_of_layers, raw)),
+        (refined.VOLUME_SUMMARY, partial(volume_of_loads, warehouse.trusted.finished())),
         (refined.DAY_ACTIVITY, partial(activity_on, day=day)),
         (refined.LONGEST_TRIPS, record_trips),
         (refined.DISTANCE_PROFILE, describe_distance),
@@ -93,14 +96,14 @@ def build_refined(
     """Rebuild the trusted table and the five reports from the raw records, without fetching any file."""
     warehouse = Warehouse.at(spark, location)
     load_trusted(spark, data_dir, location=warehouse, limits=limits)
-    rebuild_reports(warehouse, read_raw(spark, data_dir), day)
+    rebuild_reports(warehouse, day)
     return report_headlines(warehouse)
 
 
 def rebuild_stored_reports(spark: SparkSession, location: Location, *, day: date = REPORT_DAY) -> DataFrame:
     """Rebuild the five reports of an existing warehouse from its stored layers, as after a reload."""
     warehouse = Warehouse.existing(spark, location)
-    rebuild_reports(warehouse, warehouse.raw.read(), day)
+    rebuild_reports(warehouse, day)
     return report_headlines(warehouse)
 
 
@@ -122,7 +125,7 @@ def describe_layers(
     for layer in layers:
         layer.entry.register()
         layer.entry.analyze()
-    rebuild_reports(warehouse, warehouse.raw.read())
+    rebuild_reports(warehouse)
 
     listing = []
     for entry in (*(layer.entry for layer in layers), *map(warehouse.report, refined.REPORTS)):

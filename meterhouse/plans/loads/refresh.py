@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.file_names import ALL_MONTHS, file_month
+from meterhouse.functions.file_names import ALL_MONTHS
 from meterhouse.plans.loads.files import published_in
 from meterhouse.plans.loads.refined import rebuild_reports
 from meterhouse.plans.reports.days import REPORT_DAY
 from meterhouse.session import local_frame, run_together
 from meterhouse.sources.inputs import read_input
-from meterhouse.sources.landing import monthly_urls
+from meterhouse.sources.landing import monthly_files
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
+from meterhouse.warehouse.downloads import Patience, at_url, download
 from meterhouse.warehouse.ingest import ingest
 from meterhouse.warehouse.layer import require_loaded
 from meterhouse.warehouse.layout import Location, Warehouse
@@ -28,13 +29,20 @@ _REFRESH_COLUMNS = {"refresh_no": "int", "finished": "boolean", "settings": "str
 
 
 def refresh(
-    warehouse: Warehouse, published: DataFrame, source: str, limits: Limits, day: date | None = None
+    warehouse: Warehouse,
+    published: DataFrame,
+    source: str,
+    limits: Limits,
+    day: date | None = None,
+    *,
+    needs_every_file: bool = False,
 ) -> DataFrame:
     """Rebuild a warehouse from a listing of published files, and return the stored daily report.
 
     A fresh run empties both layers but keeps the landed files. If the last run did not finish, and had the
     same ``source`` description and limits, this one carries on from it instead. ``day`` is the day of the
-    activity report, by default the usual one in the year being loaded.
+    activity report, by default the usual one in the year being loaded. With ``needs_every_file``, an unreadable
+    file ends the run before any report is replaced.
     """
     spark, settings = warehouse.spark, f"{source}, {limits}"
     history = warehouse.table("audit/refreshes", _REFRESH_COLUMNS)
@@ -49,8 +57,10 @@ def refresh(
         history.append(local_frame(spark, _REFRESH_COLUMNS, [(refresh_no, False, settings)]))
 
     require_loaded(ingest(warehouse, published, limits))
+    if needs_every_file:
+        require_loaded(warehouse.raw.unfinished(warehouse.raw.journal.read()))
     day = day or REPORT_DAY.replace(year=limits.year)
-    run_together(spark, [lambda: finalize(warehouse), lambda: rebuild_reports(warehouse, warehouse.raw.read(), day)])
+    run_together(spark, [lambda: finalize(warehouse), lambda: rebuild_reports(warehouse, day)])
     warehouse.raw.entry.register()
 
     history.append(local_frame(spark, _REFRESH_COLUMNS, [(refresh_no, True, settings)]))
@@ -69,13 +79,12 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Run the whole load from the table of published files, and return the stored daily report.
 
-    ``year`` overrides the one in ``limits``. Without ``months`` every file is taken that is not named
-    after another year. Unreadable files are left out; ``audit/raw_loads`` says why.
+    ``year`` overrides the one in ``limits``. Without ``months`` every file is taken, since one that is
+    named after another year may hold late trips of this one. Unreadable files are left out; ``audit/raw_loads`` says why.
     """
     limits = replace(limits, year=year or limits.year)
     if months is None:
-        named_year = F.coalesce(F.year(file_month("file_name")), F.lit(limits.year))
-        published = read_input(spark, data_dir, "published_files").where(named_year == limits.year)
+        published = read_input(spark, data_dir, "published_files")
     else:
         published = published_in(spark, data_dir, limits.year, months)
     source = f"{data_dir}, months {months and sorted(months)}"
@@ -90,7 +99,14 @@ def refresh_from_publisher(
     day: date | None = None,
     location: Location = None,
     limits: Limits = DEFAULT_LIMITS,
+    patience: Patience = Patience(),
 ) -> DataFrame:
-    """Run the whole load, with the executors downloading one file per month from ``base_url``."""
-    published = monthly_urls(spark, base_url, limits.year, months)
-    return refresh(Warehouse.at(spark, location), published, f"{base_url}, months {sorted(months)}", limits, day)
+    """Run the whole load, with the executors downloading one file per month from ``base_url``.
+
+    Failed downloads are retried twice. If a month is still missing, the run fails before any table is touched.
+    """
+    files, publisher = monthly_files(spark, limits.year, months), at_url(base_url)
+    warehouse = Warehouse.at(spark, location)
+    download(warehouse, files, publisher, patience)
+    source = f"{base_url}, months {sorted(months)}"
+    return refresh(warehouse, publisher(files), source, limits, day, needs_every_file=True)

@@ -11,6 +11,7 @@ from meterhouse.sources.inputs import read_input, read_raw
 from meterhouse.trips.cleaning import without_nan
 from meterhouse.trips.figures import TRIP_SUM_COLUMNS, merge_sums, trip_figures, trip_sums
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
+from meterhouse.warehouse.layer import require_loaded
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.raw import DELIVERY, load_deliveries
 from meterhouse.warehouse.refined import DAILY_SERIES, TRIP_FIGURE_COLUMNS
@@ -107,7 +108,7 @@ def reload_trusted_files(
 ) -> DataFrame:
     """Merge corrected files into the trusted table, and sum up its trips by file and day afterwards."""
     warehouse = Warehouse.at(spark, location)
-    load_unfinished(warehouse, read_raw(spark, data_dir), limits)
+    require_loaded(load_unfinished(warehouse, read_raw(spark, data_dir), limits))
     apply_deliveries(warehouse, read_input(spark, data_dir, "reissued_trips"), limits, skip_superseded=True)
 
     sums = trip_sums(warehouse.trusted.read(), "source_file", "pickup_date")
@@ -123,7 +124,7 @@ def failed_load_keeps_data(
     ``rows_before`` and ``rows_after`` are counted in the stored table around each attempt.
     """
     warehouse = Warehouse.at(spark, location)
-    load_unfinished(warehouse, read_raw(spark, data_dir), limits)
+    require_loaded(load_unfinished(warehouse, read_raw(spark, data_dir), limits))
     apply_deliveries(warehouse, read_input(spark, data_dir, "reissued_trips"), limits)
 
     attempts = top_per_group(warehouse.trusted.journal.read().where("revision > 0"), DELIVERY, [F.desc("load_no")], 1)
@@ -137,7 +138,7 @@ def upsert_daily_series(
 ) -> DataFrame:
     """Apply the re-sent files, and insert, update or delete just the affected days of the daily report."""
     warehouse = Warehouse.at(spark, location)
-    load_unfinished(warehouse, read_raw(spark, data_dir), limits)
+    require_loaded(load_unfinished(warehouse, read_raw(spark, data_dir), limits))
     merge_daily_series(warehouse)
     apply_deliveries(warehouse, read_input(spark, data_dir, "reissued_trips"), limits, skip_superseded=True)
     return merge_daily_series(warehouse)

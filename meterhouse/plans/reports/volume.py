@@ -16,6 +16,12 @@ def volume_of_layers(raw: DataFrame, trips: DataFrame) -> DataFrame:
     return _with_discards(raw.agg(F.count("*").alias("raw_rows")).withColumn("trusted_rows", trusted_rows))
 
 
+def volume_of_loads(entries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The volume report of stored trips, and of the journal entries of the files that they came from."""
+    raw_rows = F.zeroifnull(F.sum("input_rows")).alias("raw_rows")
+    return _with_discards(entries.agg(raw_rows).withColumn("trusted_rows", trips.agg(F.count("*")).scalar()))
+
+
 def volume_of_raw(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The volume report of raw records that are not cleaned yet, in one pass."""
     counts = raw.agg(F.count("*").alias("raw_rows"), F.count_if(is_valid(limits)).alias("trusted_rows"))

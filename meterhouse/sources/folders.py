@@ -17,16 +17,14 @@ _MAX_NAME_BYTES = 255
 
 
 class TaskFolder:
-    """A folder as a task sees it. ``location`` is a path with its scheme, as Spark writes it."""
+    """A folder as a task sees it. ``location`` is a path with its scheme, as Spark writes it.
 
-    def __init__(self, location: str):
-        scheme, path = location.split(":", 1)
-        if scheme == "file":
-            self._files, self._root = fs.LocalFileSystem(), "/" + path.lstrip("/")
-        else:
-            uri = f"{'s3' if scheme == 's3a' else scheme}:{urllib.parse.quote(path, safe='/:@')}"
-            self._files, self._root = fs.FileSystem.from_uri(uri)
-        self._staging = f"{self._root}_in_progress"
+    Unfinished files lie in ``staging``, by default a folder next to it.
+    """
+
+    def __init__(self, location: str, staging: str | None = None):
+        self._files, self._root = _resolve(location)
+        self._staging = _resolve(staging)[1] if staging else f"{self._root}_in_progress"
 
     def create(self) -> None:
         self._files.create_dir(self._root)
@@ -39,7 +37,10 @@ class TaskFolder:
         return self._files.open_input_file(self._path(name))
 
     def write(self, name: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """Write a file next to the folder and move it in once it is whole. Returns size and SHA-256."""
+        """Write a file outside the folder and move it in once it is whole. Returns size and SHA-256.
+
+        A file that is there already with the same bytes is left untouched.
+        """
         unfinished = f"{self._staging}/{uuid.uuid4().hex}"
         size, digest = 0, hashlib.sha256()
         target = self._files.open_output_stream(unfinished, compression=None)
@@ -51,12 +52,26 @@ class TaskFolder:
         except Exception:
             self._files.delete_file(unfinished)
             raise
-        self._files.move(unfinished, self._path(name))
+        if self._files.get_file_info(self._path(name)).size == size and self._digest(name) == digest.digest():
+            self._files.delete_file(unfinished)
+        else:
+            self._files.move(unfinished, self._path(name))
         return size, digest.hexdigest()
 
+    def _digest(self, name: str) -> bytes:
+        with self.open(name) as file:
+            return hashlib.file_digest(file, "sha256").digest()
+
     def _path(self, name: str) -> str:
         """A name that is no legal file name, or that would point outside the folder, is hashed."""
         encoded = name.encode()
         if name in ("", ".", "..") or b"/" in encoded or b"\0" in encoded or len(encoded) > _MAX_NAME_BYTES:
             name = f"{hashlib.sha256(encoded).hexdigest()}.parquet"
         return f"{self._root}/{name}"
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    scheme, path = location.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{urllib.parse.quote(path, safe='/:@')}")

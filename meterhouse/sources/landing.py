@@ -7,12 +7,13 @@ A listing of published files has a ``file_name`` and either the publisher's answ
 import gzip
 import http.client
 import io
-import itertools
 import sys
 import urllib.error
 import urllib.request
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.file_names import landed_name, month_prefixes
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import join_lookup, skip_known
 from meterhouse.schemas import Columns, ddl
 from meterhouse.session import local_frame, pin
 from meterhouse.sources.folders import TaskFolder
@@ -46,14 +47,18 @@ LANDING_COLUMNS: Columns = {
     "reason": "string",
 }
 
+_ANSWER_COLUMNS: Columns = {**LANDING_COLUMNS, "http_status": "bigint"}
 _CHUNK_BYTES = 4 * 1024**2
 
 
-def monthly_urls(spark: SparkSession, base_url: str, year: int, months: Iterable[int]) -> DataFrame:
-    """A listing of the whole-month files that a publisher offers under ``base_url``."""
-    names = [f"{prefix}.parquet.gz" for prefix in month_prefixes(year, months)]
-    rows = [(name, f"{base_url.rstrip('/')}/{name}") for name in names]
-    return local_frame(spark, {"file_name": "string", "url": "string"}, rows)
+class _ConnectionLost(Exception):
+    """The publisher could not be reached, or stopped answering."""
+
+
+def monthly_files(spark: SparkSession, year: int, months: Iterable[int]) -> DataFrame:
+    """The ``file_name`` under which a publisher offers each whole month."""
+    names = [(f"{prefix}.parquet.gz",) for prefix in month_prefixes(year, months)]
+    return local_frame(spark, {"file_name": "string"}, names)
 
 
 def with_source_file(published: DataFrame) -> DataFrame:
@@ -70,35 +75,59 @@ def not_yet_landed(published: DataFrame, landed: DataFrame, own_location: str |
     names = landed.select(F.col("file_name").alias("source_file"))
     if own_location and path_exists(published.sparkSession, own_location):
         names = pin(names.subtract(_held_by_folder(names, own_location)))
-    return join_lookup(with_source_file(published), names, ["source_file"], "anti", salts=1)
+    return skip_known(with_source_file(published), names, ["source_file"])
+
+
+def not_in_folder(published: DataFrame, location: str) -> DataFrame:
+    """The published files that the landing folder does not hold."""
+    published = with_source_file(published)
+    if not path_exists(published.sparkSession, location):
+        return published
+    return skip_known(published, pin(_held_by_folder(published, location)), ["source_file"])
+
+
+def only_files(published: DataFrame, files: DataFrame) -> DataFrame:
+    """The published files whose ``source_file`` is among the stored or pinned ``files``."""
+    return join_lookup(with_source_file(published), files.select("source_file"), ["source_file"], "semi", salts=1)
 
 
 def land(published: DataFrame, location: str, landed: DataFrame | None = None) -> DataFrame:
     """Land the published files now, and return one pinned row of ``LANDING_COLUMNS`` for each.
 
-    Files that the folder holds, or that the listing ``landed`` names, are skipped without being fetched.
-    That is settled before anything is written, so a retried task reports the same outcomes. A bad answer
-    becomes an outcome with a ``reason``; a failure of the network or the folder fails the task.
+    Files that the folder holds, or that the listing ``landed`` names, are skipped without being fetched or
+    shuffled. That is settled before anything is written, so a retried task reports the same outcomes.
     """
     published = with_source_file(published)
     known = [] if landed is None else [landed.select(F.col("file_name").alias("source_file"))]
     if path_exists(published.sparkSession, location):
-        known.append(pin(_held_by_folder(published, location)))
-    if known:
-        names = known[0] if len(known) == 1 else known[0].union(known[1]).distinct()
-        skipped = names.withColumn("skip", F.lit(True))
-        published = join_lookup(published, skipped, ["source_file"], "left", salts=1)
+        known.append(_held_by_folder(published, location))
+    if not known:
+        return land_anew(published, location).select(*LANDING_COLUMNS)
+
+    names = published.select("file_name", "source_file")
+    skipped = pin(names.join(reduce(DataFrame.union, known), "source_file", "semi"))
+    outcomes = land_anew(skip_known(published, skipped.select("source_file"), ["source_file"]), location)
+    skipped = skipped.withColumn("outcome", F.lit("skipped"))
+    return outcomes.unionByName(skipped, allowMissingColumns=True).select(*LANDING_COLUMNS)
+
+
+def land_anew(published: DataFrame, location: str, timeout: float = FETCH_TIMEOUT_SECONDS) -> DataFrame:
+    """Land every published file now, replacing a landed copy whose bytes differ.
+
+    Returns pinned ``LANDING_COLUMNS`` and each ``http_status``. A bad answer or a lost connection becomes an
+    outcome with a ``reason``, and leaves any landed copy in place; a failure of the folder fails the task.
+    """
 
     def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = TaskFolder(location)
         folder.create()
         schema = pa.schema(
-            (name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in LANDING_COLUMNS.items()
+            (name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in _ANSWER_COLUMNS.items()
         )
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([row | _land(row, folder) for row in batch.to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([row | _land(row, folder, timeout) for row in batch.to_pylist()], schema)
 
-    return pin(published.mapInArrow(land_batches, ddl(LANDING_COLUMNS)))
+    return pin(with_source_file(published).mapInArrow(land_batches, ddl(_ANSWER_COLUMNS)))
 
 
 def _held_by_folder(files: DataFrame, location: str) -> DataFrame:
@@ -110,15 +139,21 @@ def _held_by_folder(files: DataFrame, location: str) -> DataFrame:
     return files.select("source_file").mapInArrow(keep_held, "source_file string")
 
 
-def _land(file: dict, folder: TaskFolder) -> dict:
-    if file.get("skip"):
-        return {"outcome": "skipped"}
-    status, answer = _fetch(file["url"]) if "url" in file else (file["http_status"], io.BytesIO(file["content"]))
-    if status >= 400:
-        return {"outcome": "http_error", "reason": f"HTTP status {status}"}
+def _land(file: dict, folder: TaskFolder, timeout: float) -> dict:
+    status = file.get("http_status")
+    try:
+        status, answer = _fetch(file["url"], timeout) if "url" in file else (status, io.BytesIO(file["content"]))
+        if status >= 400:
+            return {"http_status": status, "outcome": "http_error", "reason": f"HTTP status {status}"}
+        return {"http_status": status} | _store(answer, file["source_file"], folder)
+    except _ConnectionLost as error:
+        return {"http_status": status, "outcome": "connection_error", "reason": f"connection lost: {error}"}
+
 
+def _store(answer: BinaryIO, name: str, folder: TaskFolder) -> dict:
     with io.BufferedReader(answer) as stream:
-        signature = stream.peek(len(PARQUET_SIGNATURE))[: len(PARQUET_SIGNATURE)]
+        with _on_the_wire():
+            signature = stream.peek(len(PARQUET_SIGNATURE))[: len(PARQUET_SIGNATURE)]
         if signature.startswith(GZIP_SIGNATURE):
             outcome, plain = "unwrapped", gzip.GzipFile(fileobj=stream, mode="rb")
         elif signature == PARQUET_SIGNATURE:
@@ -126,29 +161,40 @@ def _land(file: dict, folder: TaskFolder) -> dict:
         else:
             leading = signature.hex() or "none"
             return {"outcome": "unknown_format", "reason": f"unknown format, leading bytes: {leading}"}
-        chunks = itertools.chain(iter(lambda: plain.read(_CHUNK_BYTES), b""), _require_whole(answer))
         try:
-            size, digest = folder.write(file["source_file"], chunks)
+            size, digest = folder.write(name, _chunks(plain, answer))
         except GZIP_ERRORS as error:
             return {"outcome": "broken_archive", "reason": f"broken archive: {error}"}
     return {"outcome": outcome, "landed_bytes": size, "landed_sha256": digest}
 
 
-def _fetch(url: str) -> tuple[int, BinaryIO]:
+def _fetch(url: str, timeout: float) -> tuple[int, BinaryIO]:
     """The status and the open body of a URL. A missing ``file:`` URL counts as not found."""
+    with _on_the_wire():
+        try:
+            return http.HTTPStatus.OK.value, urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as error:
+            return error.code, io.BytesIO()
+        except urllib.error.URLError as error:
+            if isinstance(error.reason, FileNotFoundError):
+                return http.HTTPStatus.NOT_FOUND.value, io.BytesIO()
+            raise
+
+
+def _chunks(plain: BinaryIO, answer: BinaryIO) -> Iterator[bytes]:
+    with _on_the_wire():
+        yield from iter(lambda: plain.read(_CHUNK_BYTES), b"")
+        # A read in chunks does not notice by itself that the connection closed early.
+        if outstanding := getattr(answer, "length", None):
+            raise http.client.IncompleteRead(b"", outstanding)
+
+
+@contextmanager
+def _on_the_wire() -> Iterator[None]:
+    """Tell failures of the connection apart from bad bytes and from failures of the folder."""
     try:
-        return http.HTTPStatus.OK.value, urllib.request.urlopen(url, timeout=FETCH_TIMEOUT_SECONDS)
-    except urllib.error.HTTPError as error:
-        return error.code, io.BytesIO()
-    except urllib.error.URLError as error:
-        if isinstance(error.reason, FileNotFoundError):
-            return http.HTTPStatus.NOT_FOUND.value, io.BytesIO()
+        yield
+    except GZIP_ERRORS:
         raise
-
-
-def _require_whole(answer: BinaryIO) -> Iterator[bytes]:
-    """Yields nothing, but fails if a connection closed early, which a chunked read does not notice."""
-    outstanding = getattr(answer, "length", None)
-    if outstanding:
-        raise http.client.IncompleteRead(b"", outstanding)
-    yield from ()
+    except (OSError, http.client.HTTPException) as error:
+        raise _ConnectionLost(repr(error)) from error

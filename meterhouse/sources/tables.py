@@ -4,35 +4,31 @@ All changes go through Spark's own writers, and any Parquet reader can use the f
 Parquet table, they expect one writer at a time.
 """
 
-import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_lookup
 from meterhouse.schemas import Columns, casts, ddl
-from meterhouse.session import local_frame, pin, unsorted_writes
+from meterhouse.session import hadoop_path, local_frame, pin, unsorted_writes
 
-# About what a task writes of a shuffle partition of Spark's default size.
-FILE_BYTES = 32 * 1024**2
-
-
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+# The size of data file that compaction aims at.
+FILE_BYTES = 128 * 1024**2
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
-    file_system, hadoop_path = _file_system(spark, path)
-    return file_system.exists(hadoop_path)
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.exists(parsed)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the file system on which Spark would look for it."""
-    file_system, hadoop_path = _file_system(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.makeQualified(parsed).toString()
 
 
 @dataclass(frozen=True)
@@ -51,6 +47,11 @@ class Table:
             return local_frame(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(self.path).selectExpr(*self.columns)
 
+    def read_with_files(self) -> DataFrame:
+        """The rows of a table that exists, with the ``file_path`` and ``file_size`` of each one's data file."""
+        rows = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return rows.select(*self.columns, "_metadata.file_path", "_metadata.file_size")
+
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
@@ -116,8 +117,8 @@ class KeyedTable(Table):
         """Make ``rows`` the only rows of ``keys``; a key without new rows is left with none.
 
         ``keys`` must be stored or pinned, and cover every row; pass their ``partitions`` if they are known.
-        Spark stages the new partitions and swaps them in when all tasks have succeeded, so a failed job
-        changes nothing.
+        Keys that are all new to a partition are appended to it, so its stored data files stay untouched. Other
+        partitions are staged and swapped in when all tasks have succeeded, so a failed job changes none of them.
         """
         if not self.exists():
             self._swap_in(rows)
@@ -127,7 +128,19 @@ class KeyedTable(Table):
         if not partitions:
             return
         stored_keys = self.read_partitions(partitions).select(*self.key).distinct()
-        shared = self.partitions_of(stored_keys.subtract(keys.select(*self.key)))
+        going = keys.selectExpr(*self.key, "true AS goes")
+        marked = join_lookup(stored_keys, going, self.key, "left", nulls_match=True, salts=1)
+        found = marked.select(self.partition_value, "goes").distinct().collect()
+        rewritten = {value for value, goes in found if goes}
+        shared = {value for value, goes in found if not goes}
+        if self.partition not in rows.columns:
+            rows = rows.withColumn(self.partition, self.partition_value)
+        if extended := shared - rewritten:
+            self.append(rows.where(F.col(self.partition).isin(extended)))
+            rows = rows.where(~F.col(self.partition).isin(extended))
+            partitions, shared = partitions - extended, shared - extended
+        if not partitions:
+            return
         if shared:
             neighbours = self._matching(self.read_partitions(shared), keys, "anti")
             rows = rows.selectExpr(*casts(self.columns)).unionByName(neighbours)
@@ -141,34 +154,54 @@ class KeyedTable(Table):
             for folder in {file.split("/")[-2] for file in left_over}:
                 self._write_empty(f"{self.path}/{folder}")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that writing them makes few data files in each partition."""
+        placed = rows.withColumn(self.partition, self.partition_value)
+        return placed.hint("rebalance", self.partition).drop(self.partition)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert rows, or replace the stored ones that have the same key. Returns the rows, pinned."""
-        placed = rows.withColumn(self.partition, self.partition_value).hint("rebalance", self.partition)
-        rows = pin(placed.drop(self.partition))
+        rows = pin(self.clustered(rows))
         self.replace(rows, rows)
         return rows
 
-    def compact(self) -> dict[str, int]:
-        """Rewrite the partitions that have over twice the files that they need. Returns how many each had."""
-        file_system, root = _file_system(self.spark, self.path)
-        crowded = {}
-        for folder in file_system.listStatus(root) if self.exists() else ():
-            column, _, value = folder.getPath().getName().partition("=")
-            if column == self.partition:
-                content = file_system.getContentSummary(folder.getPath())
-                if content.getFileCount() > 2 * math.ceil(content.getLength() / FILE_BYTES):
-                    crowded[value] = content.getFileCount()
-        if crowded:
-            rows = self.read_partitions(crowded).withColumn(self.partition, self.partition_value)
-            # Unlike a repartition, a rebalance splits a partition or a day that is too large for one task.
-            self._swap_in(rows.hint("rebalance", self.partition, *self.sort_by))
-        return crowded
+    def compact(self, file_bytes: int = FILE_BYTES) -> dict[str, int]:
+        """Merge the data files of partitions that have over twice as many as they need. Returns how many each had.
+
+        Small files shrink when they are merged, so a partition is looked at again until it needs nothing more.
+        """
+        if file_bytes < 1:
+            raise ValueError("The size of a data file must be positive.")
+        before, files_now = {}, {}
+        while crowded := [each for each in self._crowded(file_bytes) if each.files != files_now.get(each.value)]:
+            files_now = {each.value: each.files for each in crowded}
+            before = files_now | before
+            self._merge({each.value: max(1, round(each.bytes / file_bytes)) for each in crowded})
+        return before
+
+    def _crowded(self, file_bytes: int) -> list:
+        """Spark lists the data files, and one row comes back for each partition that has too many."""
+        if not self.exists():
+            return []
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        value = F.regexp_extract("path", f"/{self.partition}=([^/]+)/[^/]+$", 1).alias("value")
+        sizes = files.groupBy(value).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        return sizes.where(f"value != '' AND files > 1 + 2 * bytes / {file_bytes}").collect()
+
+    def _merge(self, files: dict[str, int]) -> None:
+        """Rewrite each of some partitions as the given number of equal data files, each from a task of its own."""
+        firsts = list(accumulate(files.values(), initial=0))
+        columns = {self.partition: "string", "_files": "int", "_first": "int"}
+        plan = local_frame(self.spark, columns, list(zip(files, files.values(), firsts)))
+        places = {self.partition: self.partition_value.cast("string"), "_row": F.monotonically_increasing_id()}
+        rows = join_lookup(self.read_partitions(files).withColumns(places), plan, [self.partition])
+        self._swap_in(rows.repartitionById(firsts[-1], F.expr("_first + int(pmod(xxhash64(_row), _files))")))
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, keys.select(*self.key), self.key, how, nulls_match=True)
 
     def _stored_folders(self, partitions: Collection[str]) -> list[str]:
-        file_system, root = _file_system(self.spark, self.path)
+        file_system, root = hadoop_path(self.spark, self.path)
         if not file_system.exists(root):
             return []
         names = (f"/{self.partition}={value}" for value in sorted(partitions))

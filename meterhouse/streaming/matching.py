@@ -50,7 +50,7 @@ def stream_match_refunds(
 ) -> DataFrame:
     """Pair refunds with their charges as both stream in, whichever comes first."""
     stream = Stream(Warehouse.at(spark, location), "match_refunds", pace)
-    matches = stream.warehouse.month_table("live/refund_matches", _MATCH_COLUMNS, [*RIDE_KEY, "amount"], "pickup_ts")
+    matches = stream.warehouse.day_table("live/refund_matches", _MATCH_COLUMNS, [*RIDE_KEY, "amount"], "pickup_ts")
     stream.for_each_result(refund_matches(stream.read(data_dir, "raw_trips")), "update", LARGE_STATE, matches.upsert)
     return matches.read()
 

@@ -10,7 +10,6 @@ from meterhouse.plans.reports.distance import miles_counts, miles_summary
 from meterhouse.plans.reports.longest import record_trips
 from meterhouse.schemas import TRUSTED_COLUMNS
 from meterhouse.session import local_frame, pin
-from meterhouse.sources.tables import KeyedTable
 from meterhouse.streaming.runner import CATCH_UP, LARGE_STATE, SMALL_STATE, Pace, Stream
 from meterhouse.trips.cleaning import hundredths, measured_trips
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
@@ -18,7 +17,6 @@ from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.refined import DAILY_SERIES, MILES_SUMMARY_COLUMNS
 
 SPELL_GAP_MINUTES = 5
-ZONE_GROUPS = 16
 
 _RECORD_FIELDS = ("pickup_ts", "dropoff_ts", "distance_mi", "duration_min")
 _RECORD_COLUMNS = {
@@ -66,13 +64,13 @@ def pickup_slots(trips: DataFrame) -> DataFrame:
     )
 
 
-def chain_slots(slots: DataFrame) -> DataFrame:
-    """Join ``pickup_slots`` into spells. However busy a zone is, a year gives it 105,408 slots at most."""
-    in_order = Window.partitionBy("pickup_zone_id").orderBy("slot")
+def chain_spells(parts: DataFrame, *by: str) -> DataFrame:
+    """Join a zone's slots, or spells, that follow each other closely enough. A year has 105,408 slots at most."""
+    in_order = Window.partitionBy("pickup_zone_id", *by).orderBy("first_pickup")
     pause = elapsed_micros(F.lag("last_pickup").over(in_order), "first_pickup")
-    breaks = slots.withColumn("after_break", pause >= SPELL_GAP_MINUTES * MICROS_PER_MINUTE)
+    breaks = parts.withColumn("after_break", pause >= SPELL_GAP_MINUTES * MICROS_PER_MINUTE)
     numbered = breaks.withColumn("spell_no", F.count_if("after_break").over(in_order))
-    spells = numbered.groupBy("pickup_zone_id", "spell_no").agg(
+    spells = numbered.groupBy("pickup_zone_id", *by, "spell_no").agg(
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
         F.sum("trips").alias("trips"),
@@ -80,6 +78,38 @@ def chain_slots(slots: DataFrame) -> DataFrame:
     return spells.drop("spell_no")
 
 
+class SpellTables:
+    """The stored spells, kept so that a changed slot costs only its own day.
+
+    A spell that stays clear of midnight is final within its day, and is stored under it. The others, at most two
+    per zone and day, are kept as ends as well; chained across days, they are stored under the null day.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        columns, key = {**_SPELL_COLUMNS, "day": "date"}, ["pickup_zone_id", "day"]
+        self._slots = warehouse.day_table("live/zone_slots", {**columns, "slot": "bigint"}, [*key, "slot"], "day")
+        self._ends = warehouse.month_table("live/zone_day_ends", columns, key, "day")
+        self._spells = warehouse.day_table("live/zone_busy_spells", columns, key, "day")
+
+    def read(self) -> DataFrame:
+        return self._spells.read().drop("day")
+
+    def update(self, slots: DataFrame) -> None:
+        """Store changed slots, and chain the spells of their zones' days anew."""
+        key, gap = list(self._spells.key), F.expr(f"INTERVAL {SPELL_GAP_MINUTES} MINUTES")
+        changed = self._slots.upsert(slots.withColumn("day", F.col("first_pickup").cast("date")))
+        days = pin(changed.select(*key).distinct())
+        stored = self._slots.read_partitions(self._slots.partitions_of(days)).join(days, key, "semi")
+        spells = pin(chain_spells(stored, "day"))
+
+        is_end = (F.col("first_pickup") - gap).cast("date") != (F.col("last_pickup") + gap).cast("date")
+        self._ends.replace(days, self._ends.clustered(spells.where(is_end)))
+        zones = days.select("pickup_zone_id").distinct()
+        overnight = chain_spells(self._ends.read().join(zones, "pickup_zone_id", "semi"))
+        final = spells.where(~is_end).unionByName(overnight, allowMissingColumns=True)
+        self._spells.replace(pin(days.unionByName(zones, allowMissingColumns=True)), self._spells.clustered(final))
+
+
 def stream_daily_series(
     spark: SparkSession,
     data_dir: str,
@@ -169,24 +199,11 @@ def stream_zone_busy_spells(
 ) -> DataFrame:
     """Track unbroken spells of pickups in each zone, so that silences in the feed stand out.
 
-    The stream counts pickups in slots, and the spells of each zone with a changed slot are chained anew.
-    Unlike a session window, that lets a late trip join two spells and spreads a hot zone over all tasks.
+    The stream counts pickups in slots, and the spells around each changed slot are chained anew. Unlike a
+    session window, that lets a late trip join two spells and spreads a hot zone over all tasks.
     """
-    warehouse = Warehouse.at(spark, location)
-    zone_group = F.pmod("pickup_zone_id", F.lit(ZONE_GROUPS))
-
-    def zone_table(name: str, columns: dict[str, str], key: list[str]) -> KeyedTable:
-        return KeyedTable(spark, warehouse.path(f"live/{name}"), columns, key, "zone_group", zone_group)
-
-    slots = zone_table("zone_slots", {**_SPELL_COLUMNS, "slot": "bigint"}, ["pickup_zone_id", "slot"])
-    spells = zone_table("zone_busy_spells", _SPELL_COLUMNS, ["pickup_zone_id"])
-
-    def store(changed: DataFrame) -> None:
-        zones = pin(slots.upsert(changed).select("pickup_zone_id").distinct())
-        in_zones = slots.read_partitions(slots.partitions_of(zones)).join(zones, "pickup_zone_id", "semi")
-        spells.replace(zones, chain_slots(in_zones))
-
-    stream = Stream(warehouse, "zone_busy_spells", pace)
+    stream = Stream(Warehouse.at(spark, location), "zone_busy_spells", pace)
+    spells = SpellTables(stream.warehouse)
     trips = measured_trips(stream.read(data_dir, "raw_trips"), limits)
-    stream.for_each_result(pickup_slots(trips), "update", LARGE_STATE, store)
+    stream.for_each_result(pickup_slots(trips), "update", LARGE_STATE, spells.update)
     return spells.read()

@@ -24,6 +24,9 @@ from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, trip_rules, valid_
 
 KM_PER_MILE = Decimal("1.609344")
 
+# What a stream quarantines a valid trip under if a value overflows; the validity rules are 1 to 8.
+OVERFLOW_RULE = 9
+
 # Raw columns that reach the trusted layer unchanged under another name.
 TRUSTED_NAMES = {
     PICKUP: "pickup_ts",
@@ -56,6 +59,11 @@ def overflow_checks() -> Mapping[str, Column]:
     }
 
 
+def overflows() -> Column:
+    """Whether a raw record has any value that would not fit its trusted column."""
+    return F.coalesce(F.greatest(*overflow_checks().values()), F.lit(False))
+
+
 def _narrowed(name: str, convert: Callable[[Column], Column]) -> Column:
     """A converted raw column with null for NaN. A value that overflows is an error, in ANSI mode or not."""
     overflow = F.raise_error(f"{name} overflows its trusted column")

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import join_lookup, skip_known
 from meterhouse.operators.ordering import top_per_group
 from meterhouse.schemas import Columns
 from meterhouse.session import pin
@@ -23,6 +23,13 @@ WAVE_ROWS_PER_CORE = 5_000_000
 RETRIES = 2
 LOGGED_FILES = 50
 
+# Streamed rows, and their journal entries, name the batch that brought them, so that a replay can find them.
+BATCH_MARK = "stream_batch"
+BATCH_COLUMN: Columns = {BATCH_MARK: "string"}
+
+# What an attempt may add to its entry; a note tells of something odd that did not stop the load.
+_REMARKS: Columns = {"note": "string", **BATCH_COLUMN}
+
 JOURNAL_COLUMNS: Columns = {
     "source_file": "string",
     "revision": "int",
@@ -35,6 +42,7 @@ JOURNAL_COLUMNS: Columns = {
     "last_trip_id": "bigint",
     "load_no": "int",
     "recorded_at": "timestamp",
+    **_REMARKS,
 }
 
 
@@ -116,7 +124,7 @@ class Layer:
         if not self.journal.exists():
             return rows
         held = self.journal.read().where("outcome != 'failed'").select("source_file")
-        return join_lookup(rows, held, ["source_file"], "anti")
+        return skip_known(rows, held, ["source_file"])
 
     def newer(self, deliveries: DataFrame) -> DataFrame:
         """Those of ``deliveries``, one row each, whose revision is above the one that the layer holds."""
@@ -128,7 +136,7 @@ class Layer:
     def next_trip_id(self, at_least: int = 1) -> int:
         """An id above all stored ones.
 
-        The journal knows the last id unless a run stopped between writing and journalling. Looking for
+        The journal knows the last id unless a stream appended, or a run stopped before journalling. Looking for
         higher ids covers that, and Parquet's statistics answer without reading any other row group.
         """
         if not self.table.exists():
@@ -163,6 +171,43 @@ class Layer:
         self._log(entries)
         return entries
 
+    def reopen_batch(self, attempts: DataFrame, mark: str) -> DataFrame:
+        """Those of a stream batch's pinned attempts that are not journalled yet, after removing their rows so far.
+
+        As a rule the batch is new and nothing is found, which Parquet's statistics show.
+        """
+        if self.journal.exists():
+            done = self.journal.read().where(F.col(BATCH_MARK) == mark).select("source_file")
+            attempts = pin(attempts.join(done, "source_file", "anti"))
+        if self.table.exists():
+            table, marked = self.table.with_columns(BATCH_COLUMN), F.col(BATCH_MARK).eqNullSafe(mark)
+            left = table.read_partitions(table.partitions_of(attempts)).where(marked)
+            touched = pin(left.select("source_file").distinct().join(attempts, "source_file", "semi"))
+            if not touched.isEmpty():
+                table.replace(touched, table.rows_of(touched).where(~marked))
+        return attempts
+
+    def append(self, attempts: DataFrame, rows: DataFrame, mark: str) -> None:
+        """Add a stream batch's rows to what the layer holds of their files, and journal the new totals.
+
+        ``attempts`` come from ``reopen_batch``, and have as ``added_rows`` the number of each file's ``rows``.
+        """
+        own = join_lookup(rows, attempts.select("source_file"), ["source_file"], "semi")
+        self.table.with_columns(BATCH_COLUMN).append(own.withColumn(BATCH_MARK, F.lit(mark)))
+
+        held = self.finished().select("source_file", F.struct("*").alias("held"))
+        totals = {
+            "outcome": F.lit("appended"),
+            "input_rows": F.expr("input_rows + zeroifnull(held.input_rows)"),
+            "valid_rows": F.expr("valid_rows + zeroifnull(held.valid_rows)"),
+            "rows_before": F.expr("zeroifnull(held.rows_after)"),
+            "rows_after": F.expr("added_rows + zeroifnull(held.rows_after)"),
+            "last_trip_id": F.col("held.last_trip_id"),
+            BATCH_MARK: F.lit(mark),
+        }
+        self._record(attempts.join(held, "source_file", "left").withColumns(totals), self._highest("load_no") + 1)
+        self.entry.sync()
+
     def _plan(self, attempts: DataFrame) -> list[Wave]:
         """Cut the attempts into waves. Only one summary row per table partition is collected."""
         summaries = attempts.groupBy("file_group").agg(
@@ -209,9 +254,13 @@ class Layer:
         last_id = F.max("trip_id") if "trip_id" in self.table.columns else F.lit(None)
         after = self._stored(wave).agg(F.count("*").alias("rows_after"), last_id.alias("last_trip_id"))
         outcome = "CASE WHEN reason IS NOT NULL THEN 'failed' WHEN rows_after = 0 THEN 'cleared' ELSE 'replaced' END"
-        stamps = {"outcome": F.expr(outcome), "load_no": F.lit(load_no), "recorded_at": F.current_timestamp()}
         entries = entries.join(after, "source_file", "left").fillna(0, ["rows_before", "rows_after"])
-        self.journal.append(entries.withColumns(stamps).hint("rebalance"))
+        self._record(entries.withColumn("outcome", F.expr(outcome)), load_no)
+
+    def _record(self, entries: DataFrame, load_no: int) -> None:
+        unsaid = {name: F.lit(None) for name in _REMARKS if name not in entries.columns}
+        stamps = {"load_no": F.lit(load_no), "recorded_at": F.current_timestamp()}
+        self.journal.append(entries.withColumns(unsaid | stamps).hint("rebalance"))
 
     def _stored(self, wave: Wave):
         return self.table.read_partitions(wave.partitions).groupBy("source_file")

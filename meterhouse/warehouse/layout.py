@@ -116,6 +116,11 @@ class Warehouse:
         """A table for upserts by ``key``, partitioned by the month of the year of its key column ``time``."""
         return KeyedTable(self.spark, self.path(name), columns, key, "month", F.month(F.col(time).cast("date")))
 
+    def day_table(self, name: str, columns: Columns, key: Sequence[str], time: str) -> KeyedTable:
+        """Like ``month_table`` for a larger table, partitioned by the day of the year, or 0 for a null time."""
+        day = F.zeroifnull(F.dayofyear(F.col(time).cast("date")))
+        return KeyedTable(self.spark, self.path(name), columns, key, "day_of_year", day)
+
     def _namespace(self, name: str) -> Namespace:
         return Namespace(self.catalog_prefix + name, self.path(name), NAMESPACES[name])
 

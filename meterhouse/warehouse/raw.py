@@ -45,10 +45,15 @@ def load_landed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     ``files`` has ``source_file``, and a ``reason`` for those that failed to land. These, and files that
     are missing or unreadable, are journalled as failed and keep their earlier rows.
     """
-    verified = verify_landed(files, warehouse.landing)
+    return load_verified(warehouse, verify_landed(files, warehouse.landing))
+
+
+def load_verified(warehouse: Warehouse, verified: DataFrame) -> DataFrame:
+    """``load_landed`` for files that ``verify_landed`` has judged."""
 
     def rows_of(wave: Wave) -> DataFrame:
         return wave.own_rows(as_deliveries(read_landed(wave.accepted, warehouse.landing, wave.input_rows)))
 
-    attempts = verified.withColumns({"revision": F.lit(0), "valid_rows": F.col("input_rows")})
+    note = F.concat(F.nullifzero("lost_ids"), F.lit(" ids that no bigint can hold were stored as null"))
+    attempts = verified.withColumns({"revision": F.lit(0), "valid_rows": F.col("input_rows"), "note": note})
     return warehouse.raw.load(attempts, rows_of)

@@ -5,6 +5,7 @@ would overflow its column is refused there, so it never fails the job that write
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from meterhouse.trips.cleaning import (
     with_trip_ids,
 )
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits, is_valid, valid_rows
-from meterhouse.warehouse.layer import Wave
+from meterhouse.warehouse.layer import Wave, require_loaded
 from meterhouse.warehouse.layout import Warehouse
 from meterhouse.warehouse.raw import DELIVERY, as_deliveries, latest_per_file, load_deliveries
 
@@ -66,9 +67,10 @@ def load_unfinished(
 
 
 def load_both_layers(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
-    """Give the raw and the trusted layer those files of ``raw`` that they do not hold yet."""
+    """Give the raw and the trusted layer those files of ``raw`` that they do not hold yet, or raise."""
     loads = [lambda: load_deliveries(warehouse, raw), lambda: load_unfinished(warehouse, raw, limits)]
-    run_together(warehouse.spark, loads)
+    _, cleaned = run_together(warehouse.spark, loads)
+    require_loaded(cleaned)
 
 
 def load_from_raw_layer(warehouse: Warehouse, files: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -87,6 +89,19 @@ def load_from_raw_layer(warehouse: Warehouse, files: DataFrame, limits: Limits =
     return warehouse.trusted.load(attempts, rows_of)
 
 
+def reclean(warehouse: Warehouse, files: Sequence[str] | None, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Clean the stored raw rows of the named files, or of all, again, and return the new journal entries.
+
+    Each file's trips are replaced all or nothing, and ``LoadError`` follows if any is refused. Names that the raw
+    layer does not hold are passed over, and keep whatever trips they have.
+    """
+    held = warehouse.raw.finished()
+    chosen = held if files is None else held.where(F.col("source_file").isin(list(files)))
+    entries = load_from_raw_layer(warehouse, pin(chosen), limits)
+    require_loaded(entries)
+    return entries
+
+
 def apply_deliveries(
     warehouse: Warehouse, rows: DataFrame, limits: Limits = DEFAULT_LIMITS, *, skip_superseded: bool = False
 ) -> None:

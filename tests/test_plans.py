@@ -2,11 +2,15 @@
 
 import re
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.jobs import all_jobs
+from meterhouse.operators import joins
 from meterhouse.operators.batches import thin_copies
 from meterhouse.plans.analytics.revenue import revenue_rollup
 from meterhouse.plans.loads.trusted import cluster_by_date
@@ -16,12 +20,13 @@ from meterhouse.plans.quality.rules import rejects_by_rule, speed_outliers, thre
 from meterhouse.plans.reports.questions import answer_questions
 from meterhouse.plans.steps.columns import project_trusted
 from meterhouse.schemas import DROPOFF, PICKUP
-from meterhouse.session import run_together, session_settings
-from meterhouse.sources.inputs import read_raw
+from meterhouse.session import run_together, session_settings, shared_folder
+from meterhouse.sources.inputs import read_input, read_raw
+from meterhouse.sources.landing import not_yet_landed
 from meterhouse.trips.validity import DEFAULT_LIMITS
 from meterhouse.warehouse.raw import load_deliveries
 from meterhouse.warehouse.trusted import load_unfinished, new_trips
-from tests.compare import plan_of
+from tests.compare import plan_of, tuples
 from tests.samples import month_file
 
 # The JVM interprets any method that is longer.
@@ -39,6 +44,46 @@ def largest_method(result) -> int:
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))))
 
 
+def rows_shuffled(result, column: str) -> int:
+    """Run a query with a fixed plan, and count the rows that went through shuffles carrying the column."""
+    result.collect()
+    nodes, rows = [result._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().names()):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
+def test_a_long_list_of_landed_names_shuffles_no_skipped_files_content(spark, city, fixed_plans):
+    published = read_input(spark, city, "published_files")
+    pending = [name for (name,) in tuples(published.select("file_name"))][:3]
+    landed = published.where(~F.col("file_name").isin(pending)).selectExpr("replace(file_name, '.gz') AS file_name")
+    with mock.patch.object(joins, "BROADCAST_BYTES", 0):
+        new = not_yet_landed(published, landed)
+    assert rows_shuffled(new, "content") == 3
+    assert sorted(row.file_name for row in new.collect()) == sorted(pending)
+
+
+def test_refund_matching_shuffles_only_refunds_and_their_trips(spark, city, fixed_plans):
+    refunds = read_raw(spark, city).where("total_amount < 0").count()
+    assert 0 < rows_shuffled(all_jobs()["net_revenue_after_refunds"](spark, city), "vendor_id") <= 2 * refunds
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_trips", "longest_by_distance", "longest_by_duration", "union_labelled", "longest_trips_per_day"]
+)
+def test_records_and_repeats_are_found_in_one_scan(spark, city, name):
+    plan = plan_of(all_jobs()[name](spark, city))
+    assert plan.count("ReadSchema") == 1 and not re.search("ExistingRDD|Subquery", plan)
+
+
+def test_scoring_trips_stores_them_once(spark, city):
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
+    all_jobs()["score_suspicious_trips"](spark, city)
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) - before) == 1
+
+
 def test_cleaning_neither_shuffles_nor_calls_python(spark, city):
     plan = plan_of(new_trips(read_raw(spark, city), DEFAULT_LIMITS, first_id=1))
     assert not re.search("Exchange|Python|Arrow", plan)

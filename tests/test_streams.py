@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.operators.constraints import require_key
+from meterhouse.plans.loads.compaction import compact_layers
 from meterhouse.plans.loads.trusted import load_trusted, quarantine_rejects
 from meterhouse.streaming import layers, matching, reports
 from meterhouse.streaming.runner import Pace
@@ -93,7 +94,7 @@ def test_compaction_changes_no_row_and_lets_a_stopped_stream_resume(spark, tmp_p
         run()
 
     stored = tuples(warehouse.trusted.read())
-    assert tuples(layers.compact_layers(spark, warehouse.location)) == [("trips", "2022-02", 3)]
+    assert tuples(compact_layers(spark, warehouse.location)) == [("trips", "2022-02", 3)]
     assert len(warehouse.trusted.read().inputFiles()) == 2
     assert_same_rows(tuples(warehouse.trusted.read()), stored)
     assert sum(row.row_count for row in run().collect()) == 4
