@@ -14,6 +14,9 @@ from meterhouse.session import pin
 # Lineage is cut, and convergence tested, after this many steps of the walk.
 _STEPS_PER_CHECK = 8
 
+# Sums in another order differ by less than this, so the walk is sure to end.
+_ROUNDING_NOISE = 1e-13
+
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``node``: its long-run share of visits, within about ``tolerance`` in total.
@@ -21,30 +24,32 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     The walk follows an edge by weight with chance ``damping``. Otherwise, and from nodes without outgoing
     edges, it jumps to any node. Jumps pass through an extra node, null, so a step is one join and one sum.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("Without some chance of a jump, the walk need not converge.")
     moves = pin(_moves(edges, damping))
     onward = as_lookup(moves)
     shares = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
-    for _ in range(math.ceil(math.log(tolerance, damping) / _STEPS_PER_CHECK)):
+    change = math.inf
+    while change > max(tolerance, _ROUNDING_NOISE):
         walked = shares
         for _ in range(_STEPS_PER_CHECK):
             arrivals = walked.join(onward, F.expr("node <=> source")).groupBy(F.col("target").alias("node"))
             walked = arrivals.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
         earlier, shares = shares, pin(walked)
         changes = shares.union(earlier.selectExpr("node", "-share")).groupBy("node").agg(F.sum("share").alias("by"))
-        if changes.agg(F.zeroifnull(F.sum(F.abs("by")))).first()[0] <= tolerance:
-            break
+        change = changes.agg(F.zeroifnull(F.sum(F.abs("by")))).first()[0]
     visited = shares.where("node IS NOT NULL")
     return visited.select("node", (F.col("share") / visited.agg(F.sum("share")).scalar()).alias("score"))
 
 
 def _moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each step. The extra node may stay where it is, which keeps the walk from oscillating."""
+    """The ``chance`` of each step. Half of the extra node's walkers stay, so that shares do not oscillate."""
     ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
     nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     follows = edges.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outgoing AS chance")
     leaves = nodes.selectExpr("source", "NULL", f"1 - IF(outgoing > 0, {damping}D, 0)")
-    lands = nodes.select(F.lit(None), "source", damping / nodes.agg(F.count("*")).scalar())
-    stays = nodes.limit(1).selectExpr("NULL", "NULL", f"1 - {damping}D")
+    lands = nodes.select(F.lit(None), "source", 0.5 / nodes.agg(F.count("*")).scalar())
+    stays = nodes.limit(1).selectExpr("NULL", "NULL", "0.5D")
     return follows.union(leaves).union(lands).union(stays)
 
 

@@ -1,5 +1,6 @@
 """Joins of a large, possibly skewed table to a lookup of unknown size."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from meterhouse.session import pin
 
 BROADCAST_BYTES = 64 * 1024**2
-SALTS = 32
 
 # Keys are counted in hash slots, so that finding the hot ones shuffles a bounded number of rows per task.
 _SLOTS = 2**16
-_HOT_SHARE = 1 / 500
+_SALTS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
 
 # A Bloom filter has at most this many 64-bit words, which keeps it within BROADCAST_BYTES.
@@ -84,14 +84,15 @@ def join_lookup(
     *,
     nulls_match: bool = False,
     broadcast_bytes: int | None = None,
-    salts: int = SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` so that no hot key ends up in one task.
 
     The lookup is measured first, so it should be stored or pinned. Within ``broadcast_bytes``, by default
     ``BROADCAST_BYTES``, it is broadcast and ``rows`` are not shuffled. Beyond that, rows that cannot reach the
-    result are dropped before a plain join, in which only keys measured to hold a large share of ``rows`` are
-    salted. Pass ``salts=1`` to skip that measuring when their keys are unique. ``how`` is inner, left, semi or anti.
+    result are dropped before a plain join. There ``salts``, by default a few per shuffle partition, are shared out
+    by each key's measured share of ``rows``, so only hot keys' lookup rows are repeated. Pass ``salts=1`` to skip
+    that measuring when the keys of ``rows`` are unique. ``how`` is inner, left, semi or anti.
     """
     keys, salt = list(on), unused_name("_salt", rows, lookup)
     if measured_bytes(lookup) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
@@ -99,12 +100,14 @@ def join_lookup(
     else:
         if how in ("inner", "semi"):
             rows = likely_matches(rows, lookup, keys)
-        slot = F.pmod(_key_hash(rows, keys), F.lit(_SLOTS))
-        if salts > 1 and (hot := _hot_slots(rows, slot)):
+        slot = F.pmod(_key_hash(rows, keys), F.lit(_SLOTS)).cast("int")
+        salts = salts or _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if salts > 1 and (hot := _hot_slots(rows, slot, salts)):
+            by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+            spread = F.when(slot.isin(list(hot)), by_slot[slot]).otherwise(1)
             # The input partition is a salt that a retried task reproduces and that also separates equal rows.
-            rows = rows.withColumn(salt, F.when(slot.isin(hot), F.spark_partition_id() % salts).otherwise(0))
-            last_salt = F.when(slot.isin(hot), salts - 1).otherwise(0)
-            lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+            rows = rows.withColumn(salt, F.spark_partition_id() % spread)
+            lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
             keys.append(salt)
         lookup = lookup.hint("merge")
 
@@ -119,8 +122,8 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType) for key in on))
 
 
-def _hot_slots(rows: DataFrame, slot: Column) -> list[int]:
-    """The slots with more than ``_HOT_SHARE`` of the rows. At most ``_SLOTS`` counts are collected."""
+def _hot_slots(rows: DataFrame, slot: Column, salts: int) -> dict[int, int]:
+    """The slots whose share of the rows earns them several of the salts. At most ``_SLOTS`` counts are collected."""
     counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
-    limit = max(1, _HOT_SHARE * sum(counts.values()))
-    return sorted(number for number, count in counts.items() if count > limit)
+    rows_per_salt = max(1, sum(counts.values()) / salts)
+    return {number: math.ceil(count / rows_per_salt) for number, count in counts.items() if count > rows_per_salt}

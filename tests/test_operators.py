@@ -93,7 +93,8 @@ def test_only_the_hot_keys_of_a_large_lookup_are_repeated(spark):
 
     skewed = even.selectExpr("IF(key % 3 = 0, 5, key) AS key")
     joined = join_lookup(skewed, lookup, ["key"], broadcast_bytes=0)
-    assert re.search(r"explode\(sequence\(0, CASE WHEN \(pmod\(xxhash64.* = \d+\) THEN 31 ELSE 0", plan_of(joined))
+    # One hash slot holds a third of the rows, and so gets a third of the session's 32 salts.
+    assert re.search(r"explode\(sequence.*keys: \[\d+\], values: \[11\]", plan_of(joined))
     assert tuples(joined.selectExpr("count(*)", "count_if(_salt = 2 * key)")) == [(30_000, 30_000)]
 
 
