@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.texts import Words, batch_column, bounded_slices, lists_of, struct_of, whole_text, with_fields
@@ -60,6 +60,23 @@ class ToxicityModel:
         score = F.least(F.lit(1.0), (1 - _TIE_BREAK) * F.col(calibrated) + _TIE_BREAK * F.col(raw))
         return scored.withColumn("score", score).drop(features, raw, calibrated)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later runs need neither labels nor fitting."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        summary = [(self.toxic_share, self.lexicon, self.trees is not None)]
+        columns = "toxic_share double, lexicon map<string, double>, has_trees boolean"
+        spark.createDataFrame(summary, columns).write.parquet(f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        toxic_share, lexicon, has_trees = spark.read.parquet(f"{path}/summary").first()
+        if not has_trees:
+            return cls(toxic_share, lexicon)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(toxic_share, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -81,7 +98,9 @@ def fit_toxicity(
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     marks = marks.where("key IS NOT NULL AND label IN (0, 1)").groupBy("key").agg(F.max("label").alias("label"))
-    chosen = F.broadcast(marks.orderBy(F.xxhash64("key"), "key").limit(max_rows))
+    # Tickets run up to the number of labels, so that those that cannot win are dropped before they are gathered.
+    ticket = F.pmod(F.xxhash64("key"), F.lit(max(1, marks.count())))
+    chosen = F.broadcast(marks.where(ticket < 2 * max_rows + 100).orderBy(ticket, "key").limit(max_rows))
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).join(chosen, "key")
     sample = _with_folds(pin_as_table(texts.groupBy("key", "label").agg(F.max("text").alias("text"))))
 
@@ -96,7 +115,9 @@ def fit_toxicity(
         for fold, terms in enumerate(without_fold)
     )
     described = pin_as_table(reduce(DataFrame.union, folds).drop("text"))
-    described = described.repartition(math.ceil(described.count() / _ROWS_PER_TASK))
+    # In a fixed order, the same rows always grow the same trees.
+    tasks = math.ceil(described.count() / _ROWS_PER_TASK)
+    described = described.repartitionById(tasks, F.pmod(F.hash("key"), F.lit(tasks))).sortWithinPartitions("key")
 
     # One fold is kept from the trees to calibrate them, unless they could not learn without it.
     can_spare = len({mark for fold, mark in weights if fold}) == 2

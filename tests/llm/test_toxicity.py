@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.llm import jobs
-from meterhouse.llm.toxicity import fit_toxicity
+from meterhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from meterhouse.llm.toxicity_features import TIERS, Lexicon, dense_features
-from tests.compare import plan_of, records, tuples
+from tests.compare import plan_of, tuples
 from tests.llm.samples import ODD_TEXTS, as_documents, in_order, prose, words_of
 
 LABEL_COLUMNS = "doc_id bigint, toxic int"
@@ -50,6 +50,13 @@ def test_odd_and_very_long_texts_get_a_score_without_a_shuffle(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = as_documents(spark, [abusive(1), prose(2), None])
+    for name, original in (("fitted", model), ("constant", ToxicityModel(0.25, {}))):
+        original.save(spark, str(tmp_path / name))
+        assert in_order(ToxicityModel.load(spark, str(tmp_path / name)).score(docs)) == in_order(original.score(docs))
+
+
 @pytest.mark.parametrize("marks, constant", [([], 0.0), ([(4, 0), (5, None)], 0.0), ([(4, 1)], 1.0)])
 def test_without_both_classes_the_model_is_a_constant(spark, marks, constant):
     docs = as_documents(spark, ODD_TEXTS)
@@ -74,8 +81,21 @@ def test_features_see_disguises_shouting_and_who_is_addressed():
     assert all(values[-1] == 0 for values in features.values())
 
 
-def test_the_job_is_accurate_and_calibrated_on_held_out_documents(spark, city, documents, labels):
-    scored = records(jobs.score_toxicity(spark, city))
+@pytest.fixture(scope="module")
+def scored(spark, city) -> list[dict]:
+    return in_order(jobs.score_toxicity(spark, city))
+
+
+def test_neither_held_out_labels_nor_other_columns_move_a_score(spark, city, scored, tmp_path):
+    flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    jobs.read_table(spark, city, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    bare = jobs.read_table(spark, city, "documents").select("doc_id", "text")
+    bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    again = in_order(jobs.score_toxicity(spark, str(tmp_path)))
+    assert [row["score"] for row in again] == pytest.approx([row["score"] for row in scored], abs=1e-12)
+
+
+def test_the_job_is_accurate_and_calibrated_on_held_out_documents(scored, documents, labels):
     assert len(scored) == len(documents)
     for row in scored:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
