@@ -23,6 +23,9 @@ _FURNITURE_WORDS = _DISCUSSION_WORDS | frozenset(
     " cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
     " promo related share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+
+# A name with one of these words describes the page, as in "has-sidebar", rather than the element that bears it.
+_QUALIFYING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -129,7 +132,7 @@ class DensityTree:
         mains, articles = (self._totals(tag == name for tag in tags) for name in ("main", "article"))
         in_article = self._inherited(tag in ("article", "main") for tag in tags)
         in_code = self._inherited(tag in ("pre", "code") for tag in tags)
-        paragraphs = self._totals(tag == "p" for tag in tags)
+        paragraphs, headings = (self._totals(tag in names for tag in tags) for names in ({"p"}, HEADINGS))
 
         def is_furniture(element: int) -> bool:
             tag, attributes = tags[element], self._page.attributes[element]
@@ -139,9 +142,8 @@ class DensityTree:
             if mains[element] or (titled and (articles[element] or in_article[element])):
                 return False
             if tag in _FURNITURE_TAGS:
-                return True
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = set() if in_code[element] or tag in HEADINGS else set(map(str.lower, _NAME_WORDS.findall(names)))
+                return not (tag == "header" and headings[element] and in_article[element])
+            words = set() if in_code[element] or tag in HEADINGS else _name_words(attributes)
             if words & _DISCUSSION_WORDS:
                 return not titled
             # Layouts wrap whole pages in a form, or in a block named for the sidebar that it makes room for.
@@ -169,3 +171,10 @@ class DensityTree:
         for element in self._elements:
             flags[element] = flags[element] or flags[self._parents[element]]
         return flags
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words of those classes, ids and roles that say what an element is."""
+    names = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role")).split()
+    split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
+    return {word for words in split if not words & _QUALIFYING_WORDS for word in words}

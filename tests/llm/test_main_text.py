@@ -34,6 +34,8 @@ LAYOUTS = {
     "<footer>{blurb}</footer></article><section id='comments'>{talk}</section></main><aside>{blurb}</aside>",
     "named": "<div class='top-menu'>{links}</div><div class='cookieNotice'>{blurb}</div><div class='with-sidebar'>"
     "<div class=post>{title}{first}<div class='ad'>{blurb}</div>{second}</div><div id=sidebar>{blurb}</div></div>",
+    "names about the page": "<div class='post has-ads tag-cookies'><h2>A plain title</h2>{body}</div>"
+    "<div class=replies>{talk}</div>",
     "nameless": "<div>{links}</div><div>{blurb}</div><div><div>{title}{body}</div><div>{links}</div></div>"
     "<div>{blurb} <a href=/terms>Terms</a></div>",
     "meaningless names": "<div class=a1>{links}</div><div class=b2><div class=c3>{title}<div class=d4>{body}</div>"
