@@ -98,7 +98,8 @@ def test_odd_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path):
     small, large = "x" * 999, "é" * 500
     texts = [None, "", small, small, large, large, large, record(1).decode(), prose(1, 500_000), "\r\n\r\n\0"]
     urls = [None, "", "http://a.example/é x\r\nWARC-Type: revisit", *["http://a.example/"] * 7]
-    pq.write_table(pa.table({"page_id": range(10), "url": urls, "html": texts, "content": urls}), tmp_path / "pages.parquet")
+    pages = pa.table({"page_id": range(10), "url": urls, "html": texts, "content": urls})
+    pq.write_table(pages, tmp_path / "pages.parquet")
 
     def expected(page_id: int, text: str | None) -> tuple:
         payload, kind = (text or "").encode(), ("revisit", 6) if page_id in (4, 5) else ("response", None)
