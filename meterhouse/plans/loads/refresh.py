@@ -80,7 +80,8 @@ def refresh_warehouse(
     """Run the whole load from the table of published files, and return the stored daily report.
 
     ``year`` overrides the one in ``limits``. Without ``months`` every file is taken, since one that is
-    named after another year may hold late trips of this one. Unreadable files are left out; ``audit/raw_loads`` says why.
+    named after another year may hold late trips of this one. Unreadable files are left out;
+    ``audit/raw_loads`` says why.
     """
     limits = replace(limits, year=year or limits.year)
     if months is None:

@@ -1,0 +1,15 @@
+"""The names, order and types of result columns, which other systems rely on and row comparisons do not see."""
+
+from pathlib import Path
+
+import pytest
+
+from meterhouse.jobs import all_jobs
+from meterhouse.schemas import ddl
+
+PUBLISHED = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+@pytest.mark.parametrize("name", PUBLISHED)
+def test_a_job_returns_its_published_columns(spark, empty, name):
+    assert ddl(dict(all_jobs()[name](spark, empty).dtypes)) == PUBLISHED[name]

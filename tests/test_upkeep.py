@@ -167,7 +167,8 @@ def test_a_stream_quarantines_an_overflow_and_carries_on(spark, tmp_path, wareho
 
 def test_reports_equal_a_recount_after_backfills_streams_and_merges(spark, tmp_path, warehouse):
     started = datetime.now(UTC) - timedelta(seconds=1)
-    data_dir = write_inputs(tmp_path / "in", raw_trips=[trip(), trip(miles=0.0)], published_files=[published(MARCH, WHOLE)])
+    files = [published(MARCH, WHOLE)]
+    data_dir = write_inputs(tmp_path / "in", raw_trips=[trip(), trip(miles=0.0)], published_files=files)
     backfill_months(spark, data_dir, location=warehouse)
     for day in (1, 2):
         write_part(tmp_path, "raw_trips", [trip(f"2022-04-0{day}", file=APRIL)] * 3 + [trip(total=-1.0, file=APRIL)])
@@ -197,7 +198,8 @@ def test_one_file_is_recleaned_from_the_raw_layer_and_the_others_keep_rows_and_i
     rows = [trip(), trip(seconds=30, miles=0.1), trip(seconds=5, miles=0.1, tip_amount=1e12)]
     files = [published(name, rows) for name in (MARCH, APRIL)]
     ingest_new_files(spark, write_inputs(tmp_path / "in", published_files=files), location=warehouse)
-    april, raw = tuples(warehouse.trusted.read().where(F.col("source_file") == APRIL)), data_files(warehouse.path("raw"))
+    april = tuples(warehouse.trusted.read().where(F.col("source_file") == APRIL))
+    raw = data_files(warehouse.path("raw"))
 
     changes = reclean_stored_files(spark, warehouse.location, files=[MARCH], limits=Limits(min_seconds=10))
     assert_same_rows(tuples(changes.select("recleaned", "trips_before", "trips_after")), [(True, 1, 2), (False, 1, 1)])
@@ -227,8 +229,8 @@ def test_checks_find_nulls_and_repeats_planted_in_the_stored_tables(spark, tmp_p
 
     audit = tuples(audit_warehouse(spark, warehouse.location))
     assert len(audit) == 14 and {row[3] for row in audit} == {2}
-    broken = {("ingested_at", "not_null"), ("distance_km", "not_null"), ("trip_id", "unique"), ("pickup_date", "unique")}
-    assert {row[1:3] for row in audit if row[4]} == broken
+    broken = {"ingested_at": "not_null", "distance_km": "not_null", "trip_id": "unique", "pickup_date": "unique"}
+    assert dict(row[1:3] for row in audit if row[4]) == broken
 
 
 def test_a_new_piece_leaves_its_neighbours_data_files_untouched(spark, tmp_path, warehouse):
