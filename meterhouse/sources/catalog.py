@@ -69,7 +69,11 @@ class CatalogEntry:
     def analyze(self, columns: Sequence[str] = ()) -> None:
         """Store the table's size and row count, and statistics of the given columns, for the optimizer."""
         scope = f" FOR COLUMNS {', '.join(columns)}" if columns else ""
-        self.table.spark.sql(f"ANALYZE TABLE {self.full_name} COMPUTE STATISTICS{scope}")
+        statement = f"ANALYZE TABLE {self.full_name} COMPUTE STATISTICS{scope}"
+        self.table.spark.sql(statement)
+        # Spark forgets the row count if only the size has changed since the last time; a second run puts it back.
+        if not columns and not self.stored_row_count():
+            self.table.spark.sql(statement)
 
     def stored_row_count(self) -> int:
         """The row count that the last ``analyze`` stored."""

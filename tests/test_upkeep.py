@@ -32,7 +32,7 @@ from meterhouse.sources.folders import TaskFolder
 from meterhouse.streaming import layers, matching, reports
 from meterhouse.trips.cleaning import OVERFLOW_RULE
 from meterhouse.warehouse.downloads import DownloadError, Patience, download, request_journal
-from meterhouse.warehouse.refined import DAILY_SERIES, REPORTS, VOLUME_SUMMARY
+from meterhouse.warehouse.refined import DAILY_SERIES, REPORTS, VOLUME_SUMMARY, Report
 from meterhouse.warehouse.trusted import finalize
 from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.samples import month_file, parquet_bytes, published, trip, write_inputs, write_part
@@ -280,6 +280,16 @@ def test_compaction_reaches_its_target_changes_no_trip_and_then_rests(spark, cit
     assert len(compacted) == sum(row["files_after"] for row in account)
 
 
+def test_statistics_keep_their_row_count_when_only_a_reports_size_changes(spark, warehouse):
+    report = Report("remarks", "One remark.", {"remark": "string"})
+    for remark in ("short", "a good deal longer"):
+        warehouse.store_report(report, local_frame(spark, report.columns, [(remark,)]))
+        entry = warehouse.report(report)
+        entry.register()
+        entry.analyze()
+        assert entry.stored_row_count() == 1
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
