@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterhouse.llm.texts import bounded_slices, lists_of, offsets_of, ranges, whole_text
+from meterhouse.llm.texts import SLICE_BYTES, bounded_slices, lists_of, offsets_of, ranges, release_memory, whole_text
 from meterhouse.operators.joins import unused_name
 from meterhouse.session import pin_as_table
 
@@ -55,6 +55,7 @@ def cut_pieces(
                     sizes = np.diff(borders) + 1
                     keys, done = rows.column(0).slice(done, len(sizes)), done + len(sizes)
                     yield _pieces(key, keys, np.insert(ids, borders[1:], end_id), sizes, capacity)
+                release_memory()
 
     shape = docs.selectExpr(f"`{key}`", "0 AS piece", "0L AS start", "0L AS length", "X'' AS ids")
     return docs.select(key, whole_text(text).alias(text)).mapInArrow(cut, shape.schema)
@@ -98,33 +99,46 @@ class _WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after the other: their ids end to end, and the borders between the texts."""
-        words, text_borders = zip(*map(_split_words, bounded_slices(texts)))
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        ids_of_word, codes = self._encode_words(encoded.dictionary), encoded.indices
-        for first, borders in zip(offsets_of([len(part) for part in words]), text_borders):
-            found = ids_of_word.take(codes.slice(first, borders[-1]))
-            yield found.values.to_numpy(), found.offsets.to_numpy()[borders]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [np.empty(0, "<u4")]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            (found,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(found.ids, "<u4"))
-        ids = np.concatenate(parts)
-        borders = np.searchsorted(offsets_of(self._widths[ids]), offsets_of(pc.binary_length(words).to_numpy()))
-        return lists_of(pa.array(ids), np.diff(borders))
+        ids_of_word, codes, borders = self._encode_distinct(texts)
+        first = 0
+        for some in bounded_slices(texts):
+            own, first = borders[first : first + len(some) + 1], first + len(some)
+            found = ids_of_word.take(codes[own[0] : own[-1]])
+            yield found.values.to_numpy(), found.offsets.to_numpy()[own - own[0]]
+
+    def _encode_distinct(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
+        """The ids of each distinct word, each word's place among those, and each text's first word."""
+        words, borders = _split_words(texts)
+        words = words.dictionary_encode()
+        release_memory()
+        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int32)]
+        for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
+            some = words.dictionary.slice(first, _WORDS_PER_CALL)
+            spelled = some.to_numpy(zero_copy_only=False).tolist()
+            (found,) = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, "<u4"))
+            ends = np.searchsorted(offsets_of(self._widths[ids[-1]]), offsets_of(pc.binary_length(some).to_numpy()))
+            counts.append(np.diff(ends).astype(np.int32))
+        return lists_of(pa.array(np.concatenate(ids)), np.concatenate(counts)), words.indices, borders
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' bytes, cut before each space that precedes a visible character, and each text's first word."""
-    joined = b"".join(texts.cast(pa.binary()).to_pylist())
-    data, text_starts = np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_BEGINS_SPACE[data[1:]]
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    """The texts' own bytes, cut before each space that precedes a visible character, and each text's first word."""
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data, end = np.frombuffer(content, np.uint8), int(text_starts[-1])
+    cuts = []
+    for start in range(text_starts[0], end, SLICE_BYTES):
+        stop = min(start + SLICE_BYTES, end)
+        is_cut, following = data[start:stop] == ord(" "), data[start + 1 : stop + 1]
+        is_cut[: len(following)] &= ~_BEGINS_SPACE[following]
+        # A space that ends a text precedes nothing, whatever the next text begins with.
+        is_cut[text_starts[(text_starts > start) & (text_starts <= stop)] - start - 1] = False
+        is_cut[text_starts[(text_starts >= start) & (text_starts < stop)] - start] = True
+        cuts.append((start + np.flatnonzero(is_cut)).astype(np.int32))
+    cuts = np.concatenate([*cuts, text_starts[-1:]])
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
     return words, np.searchsorted(cuts, text_starts)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.joins import unused_name
 
 # The input that a task works on at once, since work arrays take tens of bytes per character.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 # Unicode's general categories, by their first letter or in full, grouped into the classes that histograms count.
 _CATEGORIES = {
@@ -56,6 +56,11 @@ def bounded_slices(rows: pa.Array | pa.RecordBatch, limit: int = SLICE_BYTES) ->
         yield rows
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. Workers are reused, and would keep their peak through later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def batch_column(prepare: Callable[[], Callable[..., pa.Array]], returns: str, *inputs: Column | str) -> Column:
     """A column computed in Python, a bounded slice of rows at a time.
 
@@ -68,6 +73,7 @@ def batch_column(prepare: Callable[[], Callable[..., pa.Array]], returns: str, *
         for batch in batches:
             for rows in bounded_slices(batch):
                 yield work(*rows.flatten())
+            release_memory()
 
     # Spark would otherwise compute the column a second time for any filter that mentions it.
     return compute.asNondeterministic()(F.struct(*inputs))
