@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.batches import enlarged
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import as_lookup, join_lookup
 from meterhouse.operators.ordering import sort_evenly
 from meterhouse.session import pin, pin_as_table
 
@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
-    # An aggregation and a join, which Spark can split for a node with very many links; a window it cannot.
-    return links.join(links.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    # Spark can split a join for a node with very many links, but not a window, nor a join straight onto an aggregate.
+    return links.join(as_lookup(pin(links.groupBy("node").agg(F.min("root").alias("smallest")))), "node")
 
 
 def _are_stars(links: DataFrame) -> bool:
