@@ -2,6 +2,7 @@
 
 import json
 import math
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -24,8 +25,12 @@ _SHARED_TEXT_BYTES = 48 * 1024**2
 _WORDS_PER_CALL = 256
 _ID_BYTES = 4
 
-# The bytes that may begin a white-space character in UTF-8.
-_BEGINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Classes of UTF-8 bytes. Beyond ASCII, only the four bytes listed can begin a white-space character.
+_BYTES = np.arange(256)
+_IS_GAP = np.isin(_BYTES, list(b" \n"))
+_IS_STOP = np.isin(_BYTES, list(b",."))
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def cut_pieces(
@@ -76,7 +81,10 @@ def _pieces(key: str, keys: pa.Array, ids: np.ndarray, sizes: np.ndarray, capaci
 def _require_byte_level(definition: dict) -> None:
     split = definition["pre_tokenizer"] or {}
     by_words = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-    spans_words = any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"])
+    spans_words = any(
+        set(token["content"]) & set(" \n,.") or token["lstrip"] or token["rstrip"]
+        for token in definition["added_tokens"]
+    )
     if definition["normalizer"] or spans_words or not by_words:
         raise ValueError("Packing needs a byte-level tokenizer that neither normalises text nor joins words.")
 
@@ -84,8 +92,8 @@ def _require_byte_level(definition: dict) -> None:
 class _WordTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, but sends it each distinct word only once.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a visible character, so the
-    stretches between such spaces can be tokenised on their own.
+    A byte-level tokenizer always starts a new token at the last white space before a visible character, and at
+    punctuation after a letter, so the stretches between such places can be tokenised on their own.
     """
 
     def __init__(self, definition: str):
@@ -94,8 +102,11 @@ class _WordTokenizer:
         self._tokenizer.no_padding()
         # Ordinary tokens are spelled with one character per byte.
         widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        widths |= {number: len(t.content.encode()) for number, t in self._tokenizer.get_added_tokens_decoder().items()}
+        added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        widths |= {number: len(token) for number, token in added.items()}
         self._widths = np.array([widths.get(number, 0) for number in range(max(widths) + 1)], np.int32)
+        # Added tokens are taken out first, so white space before one is treated as at the end of a text.
+        self._opens_word = _IS_VISIBLE & ~np.isin(_BYTES, [token[0] for token in added.values()])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after the other: their ids end to end, and the borders between the texts."""
@@ -108,7 +119,7 @@ class _WordTokenizer:
 
     def _encode_distinct(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
         """The ids of each distinct word, each word's place among those, and each text's first word."""
-        words, borders = _split_words(texts)
+        words, borders = _split_words(texts, self._opens_word)
         words = words.dictionary_encode()
         release_memory()
         ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int32)]
@@ -122,8 +133,8 @@ class _WordTokenizer:
         return lists_of(pa.array(np.concatenate(ids)), np.concatenate(counts)), words.indices, borders
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' own bytes, cut before each space that precedes a visible character, and each text's first word."""
+def _split_words(texts: pa.Array, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts' own bytes, cut where a new token is sure to start, and each text's first word."""
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
     text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
@@ -131,10 +142,12 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = []
     for start in range(text_starts[0], end, SLICE_BYTES):
         stop = min(start + SLICE_BYTES, end)
-        is_cut, following = data[start:stop] == ord(" "), data[start + 1 : stop + 1]
-        is_cut[: len(following)] &= ~_BEGINS_SPACE[following]
-        # A space that ends a text precedes nothing, whatever the next text begins with.
+        is_cut, following = _IS_GAP[data[start:stop]], data[start + 1 : stop + 1]
+        is_cut[: len(following)] &= opens_word[following]
+        # White space that ends a text precedes nothing, whatever the next text begins with.
         is_cut[text_starts[(text_starts > start) & (text_starts <= stop)] - start - 1] = False
+        stops = np.flatnonzero(_IS_STOP[data[start:stop]])
+        is_cut[stops] = _IS_LETTER[data[start + stops - 1]]
         is_cut[text_starts[(text_starts >= start) & (text_starts < stop)] - start] = True
         cuts.append((start + np.flatnonzero(is_cut)).astype(np.int32))
     cuts = np.concatenate([*cuts, text_starts[-1:]])

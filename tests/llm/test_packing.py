@@ -46,7 +46,7 @@ def sequences_of(packed: list[dict], capacity: int) -> int:
 
 def test_tokenising_word_by_word_gives_the_ids_of_whole_texts(spark, tokenizer_path):
     chance = random.Random(2)
-    bits = [*" \n\t  　\x85\x1fa1é.’€日", "  ", "'s", "<|endoftext|>"]
+    bits = [*" \n\t  　\x85\x1fa1é.,’€日", "  ", "\n\n", "'s", "<|endoftext|>"]
     jumbles = ["".join(chance.choices(bits, k=chance.randint(1, 14))) for _ in range(3000)]
     texts = [*ODD_TEXTS, *jumbles, prose(1, 450_000), " the" * 63, " the" * 64, " the" * 127, "x" * 9000, None]
     docs = as_documents(spark, texts).withColumn("length", F.lit("clash"))
