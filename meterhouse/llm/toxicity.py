@@ -33,6 +33,9 @@ from meterhouse.session import local_frame, pin_as_table
 _FOLDS = 5
 _ROWS_PER_TASK = 10_000
 
+# A leaf needs this many rows, or a quarter of the rarer class, so that one mislabelled oddity cannot make a rule.
+_ROWS_PER_LEAF = 20
+
 # A stem must begin this many words of toxic texts. That of a single word would only catch strangers.
 _WORDS_PER_STEM = 3
 
@@ -123,6 +126,8 @@ def fit_toxicity(
     can_spare = len({mark for fold, mark in weights if fold}) == 2
     spared = (F.col("fold") == 0) & F.lit(can_spare)
     booster = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, seed=1)
+    rarer_class = min(toxic_share, 1 - toxic_share) * sum(weights.values())
+    booster.setMinInstancesPerNode(min(_ROWS_PER_LEAF, math.ceil(rarer_class / 4)))
     boosted = booster.fit(described.where(~spared))
     return ToxicityModel(toxic_share, lexicon, boosted, _calibrate(boosted, described.where(spared)))
 
