@@ -119,7 +119,7 @@ def join_lookup(
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the key in the types that ``rows`` have, so that it also agrees with a lookup of narrower ones."""
-    return F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType) for key in on))
+    return F.xxhash64(*(F.col(f"`{key}`").cast(rows.schema[key].dataType.simpleString()) for key in on))
 
 
 def _hot_slots(rows: DataFrame, slot: Column, salts: int) -> dict[int, int]:
