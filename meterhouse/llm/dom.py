@@ -1,6 +1,8 @@
 """A page as a tree of elements and a list of texts, built without recursion and forgiving of unclosed tags."""
 
+import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 # HTML's elements by how they behave: without content, never shown, headings, holders of running text, and holders
@@ -28,11 +30,15 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
 }
 
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+
 
 class Page(HTMLParser):
     """Elements are numbered in page order from the body, 0, so a parent always comes before its children.
 
     ``texts`` pairs each decoded text with its element. A space paired with None stands wherever a block or line ends.
+    ``unclosed`` has the elements that were still open at the end of the page.
     """
 
     def __init__(self, html: str):
@@ -40,11 +46,27 @@ class Page(HTMLParser):
         self.tags, self.attributes, self.parents = ["body"], [{}], [0]
         self.texts: list[tuple[int | None, str]] = []
         self._stack, self._open, self._unseen = [0], defaultdict(list), 0
+        html = _LONG_REFERENCE.sub(lambda reference: "&#0" + reference[1].lstrip("0")[:8], html)
         # Browsers read "<![" as the start of a comment, where the parser would insist on SGML's keywords.
         self.feed(html.replace("<![", "<! ["))
         # What is left over is a tag or comment cut off by the end of the page, unless it is plain text.
         if not self.rawdata.startswith("<"):
             self.close()
+        self.unclosed = frozenset(self._stack)
+
+    def totals(self, own: Iterable[int]) -> list[int]:
+        """Each element's value summed with those of all inside it."""
+        totals = list(own)
+        for element in range(len(totals) - 1, 0, -1):
+            totals[self.parents[element]] += totals[element]
+        return totals
+
+    def inherited(self, own: Iterable[bool]) -> list[bool]:
+        """Whether each element, or any around it, has a flag."""
+        flags = list(own)
+        for element, parent in enumerate(self.parents):
+            flags[element] = flags[element] or flags[parent]
+        return flags
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):

@@ -6,29 +6,14 @@ for further parts. Markup that declares something to be furniture enters the sam
 """
 
 import math
-import re
-from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterhouse.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Page
+from meterhouse.llm.furniture import declared_noise
 from meterhouse.llm.texts import batch_column, whole_text
 
-# The elements, and the words in classes, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav".split())
-_DISCUSSION_WORDS = frozenset("comment comments discussion replies reply responses".split())
-_FURNITURE_WORDS = _DISCUSSION_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie"
-    " cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo related share sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-
-# A name with one of these words describes the page, as in "has-sidebar", rather than the element that bears it.
-_QUALIFYING_WORDS = frozenset("category has no tag with without".split())
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 # A block is a list of links from this share of linked text; a further part needs this share of the core's sum.
 _LINK_LIST_SHARE = 2 / 3
 _PART_SHARE = 1 / 5
@@ -58,18 +43,18 @@ class DensityTree:
             if element is not None:
                 own[element] += len(" ".join(text.split()))
 
-        self._chars, self._titles = self._totals(own), self._totals(tag == "h1" for tag in page.tags)
-        self._text_blocks = self._totals(tag in TEXT_BLOCKS for tag in page.tags)
+        self._chars, self._titles = page.totals(own), page.totals(tag == "h1" for tag in page.tags)
+        self._text_blocks = page.totals(tag in TEXT_BLOCKS for tag in page.tags)
         is_link = [tag == "a" and "href" in attributes for tag, attributes in zip(page.tags, page.attributes)]
-        linked = self._inherited(is_link)
-        self._noise = noise = self._declared_noise(own)
-        self._wanted = self._totals(own[n] * (not noise[n]) for n in elements)
-        self._prose = self._totals(own[n] * (not noise[n] and not linked[n]) for n in elements)
-        self._links = self._totals(is_link[n] and not noise[n] for n in elements)
+        linked = page.inherited(is_link)
+        self._noise = noise = declared_noise(page, own)
+        self._wanted = page.totals(own[n] * (not noise[n]) for n in elements)
+        self._prose = page.totals(own[n] * (not noise[n] and not linked[n]) for n in elements)
+        self._links = page.totals(is_link[n] and not noise[n] for n in elements)
 
         # Inline formatting is not counted, or an emphasised word would halve its paragraph's density.
         counted = [page.tags[n] in BLOCKS or is_link[n] for n in elements]
-        tags, links = self._totals(counted), self._totals(counted[n] and (linked[n] or noise[n]) for n in elements)
+        tags, links = page.totals(counted), page.totals(counted[n] and (linked[n] or noise[n]) for n in elements)
         self.density = [self._density(self._chars[n], self._prose[n], tags[n], links[n]) for n in elements]
         # An element's own text counts as one more child.
         self.density_sum = [0.0 if noise[n] or linked[n] else self._density(own[n], own[n], 1, 0) for n in elements]
@@ -125,56 +110,3 @@ class DensityTree:
         tag, wanted = self._tags[element], self._wanted[element]
         is_list = tag in BLOCKS and self._links[element] >= (1 if tag in ("div", "section") else 3 if tag == "p" else 2)
         return is_list and not self._titles[element] and wanted - self._prose[element] >= _LINK_LIST_SHARE * wanted
-
-    def _declared_noise(self, own: list[int]) -> list[bool]:
-        """What the markup itself calls furniture, and if it names an article or main part, all that lies outside."""
-        tags, elements = self._tags, self._elements
-        mains, articles = (self._totals(tag == name for tag in tags) for name in ("main", "article"))
-        in_article = self._inherited(tag in ("article", "main") for tag in tags)
-        in_code = self._inherited(tag in ("pre", "code") for tag in tags)
-        paragraphs, headings = (self._totals(tag in names for tag in tags) for names in ({"p"}, HEADINGS))
-
-        def is_furniture(element: int) -> bool:
-            tag, attributes = tags[element], self._page.attributes[element]
-            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-                return True
-            titled, share = self._titles[element], self._chars[element] / max(1, self._chars[0])
-            if mains[element] or (titled and (articles[element] or in_article[element])):
-                return False
-            if tag in _FURNITURE_TAGS:
-                return not (tag == "header" and headings[element] and in_article[element])
-            words = set() if in_code[element] or tag in HEADINGS else _name_words(attributes)
-            if words & _DISCUSSION_WORDS:
-                return not titled
-            # Layouts wrap whole pages in a form, or in a block named for the sidebar that it makes room for.
-            wraps_page = share > 0.5 if titled or articles[element] else share > 0.9 and paragraphs[element] > 1
-            return (tag == "form" or bool(words & _FURNITURE_WORDS)) and not wraps_page
-
-        furniture = self._inherited(map(is_furniture, elements))
-        rest = self._totals(own[n] * (not furniture[n]) for n in elements)
-        for name in ("article", "main"):
-            named = [tags[n] == name and rest[n] > (0 if self._titles[n] else _PART_SHARE * rest[0]) for n in elements]
-            if any(named):
-                return [bool(noise or not inside) for noise, inside in zip(furniture, self._inherited(named))]
-        return furniture
-
-    def _totals(self, own: Iterable[int]) -> list[int]:
-        """Each element's value summed with those of all inside it."""
-        totals = list(own)
-        for element in reversed(self._elements[1:]):
-            totals[self._parents[element]] += totals[element]
-        return totals
-
-    def _inherited(self, own: Iterable[bool]) -> list[bool]:
-        """Whether each element, or any around it, has a flag."""
-        flags = list(own)
-        for element in self._elements:
-            flags[element] = flags[element] or flags[self._parents[element]]
-        return flags
-
-
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    """The words of those classes, ids and roles that say what an element is."""
-    names = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role")).split()
-    split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
-    return {word for words in split if not words & _QUALIFYING_WORDS for word in words}

@@ -49,6 +49,15 @@ LAYOUTS = {
     "inside a form": "<form><div>{links}</div><div>{title}{first}<div>{links}</div>{second}</div></form>",
     "more comments than article": "<div>{title}{body}</div><div class='comment-list'>{talk}</div>",
     "unnamed comments": "<article>{title}{body}</article><div>{talk}</div>",
+    "comments under a heading": "<div>{title}{body}</div><div><h3>Comments (6)</h3>{talk}</div>",
+    "thread in the article": "<article>{title}{body}<section><h3>4 replies</h3>{chat}</section></article>",
+    "comments as articles": "<article>{title}{body}<article><p>{blurb}</article></article><article>{talk}</article>",
+    "run-together names": "<div>{title}{body}<ol class=commentlist><li>{blurb}</ol><div class=topnav>{blurb}</div>"
+    "<div aria-label=Advertisement>{blurb}</div></div>",
+    "named article header": "<div><div class=entry-header>{title}</div><div class=entry-content>{body}</div></div>",
+    "two headers": "<header><h1>Site</h1></header><div><header>{title}</header>{body}</div>",
+    "roles": "<div role=main>{title}{body}</div><div>{talk}</div>",
+    "unclosed menu, no article": "<nav>{links}<div>{title}{body}</div><footer><p>{blurb}",
     "unclosed menu": "<nav>{links}<article>{title}{body}<p hidden>{blurb}<p style='display: none'>{blurb}<a hr",
 }
 
@@ -68,6 +77,15 @@ def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     assert main_text(page) == "Fish & chips! <p> café 1 < 2 R&D AT&T"
 
 
+def test_a_reference_of_thousands_of_digits_is_decoded_as_browsers_do():
+    assert main_text(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "\ufffd A \ufffd"
+
+
+def test_an_articles_own_section_on_comments_stays():
+    page = "<div>{title}{first}<h2>Comments</h2>{second}</div>".format(**PARTS)
+    assert main_text(page) == " ".join([TITLE, *BODY[:2], "Comments", *BODY[2:]])
+
+
 def test_links_lower_the_density_of_the_same_text():
     tree = DensityTree(Page(f"<div>{BODY[0]}</div><div><a href=x>{BODY[0]}</a></div>"))
     assert tree.density[1] > 10 * tree.density[2]
