@@ -26,6 +26,9 @@ _LONGEST_START = 11
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 
+# The lines after a version line that can belong to its head. A false start is given up at the first that cannot.
+_FIELD_LINES = re.compile(rb"(?:(?:[!-9;-~]+:|[ \t]).*\r\n)*")
+
 
 class Entry(NamedTuple):
     """A record with its lower-cased header names and its block, or a stretch with the ``damage`` found there."""
@@ -55,10 +58,10 @@ class _Stream:
     def __init__(self, chunks: Iterable[bytes], position: int = 0):
         self._chunks, self._held, self.position = iter(chunks), bytearray(), position
 
-    def peek(self, size: int) -> bytes:
-        while len(self._held) < size and self._fetch():
+    def peek(self, size: int, after: int = 0) -> bytes:
+        while len(self._held) < after + size and self._fetch():
             pass
-        return bytes(self._held[:size])
+        return bytes(self._held[after : after + size])
 
     def skip(self, size: int) -> None:
         del self._held[:size]
@@ -142,13 +145,13 @@ def _record(stream: _Stream, limit: int) -> Entry:
     if not re.fullmatch(r"[0-9]{1,18}", declared) or int(declared) > limit:
         raise _BadRecord("unusable content length")
     size = head_bytes + int(declared) + len(_BLANK_LINE)
-    content = stream.peek(size)
-    if len(content) < size:
+    ending = stream.peek(len(_BLANK_LINE), after=head_bytes + int(declared))
+    if len(ending) < len(_BLANK_LINE):
         raise _BadRecord("record cut short")
-    if not content.endswith(_BLANK_LINE):
+    if ending != _BLANK_LINE:
         raise _BadRecord("record does not end where its length says")
 
-    entry = Entry(stream.position, size, headers, content[head_bytes : -len(_BLANK_LINE)])
+    entry = Entry(stream.position, size, headers, stream.peek(int(declared), after=head_bytes))
     if not _has_digest(entry.block, headers.get("warc-block-digest")):
         raise _BadRecord("wrong block digest")
     if headers["warc-type"] == "response" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
@@ -161,18 +164,27 @@ def _record(stream: _Stream, limit: int) -> Entry:
     return entry
 
 
-def _head(stream: _Stream) -> tuple[dict[str, str], int]:
-    """The next record's fields, and the bytes that they take with the version line and the blank line."""
-    if not _VERSION_LINE.match(stream.peek(_LONGEST_START)):
+def _field_lines(stream: _Stream) -> re.Match:
+    """What lies between the version line at the stream's position and the blank line that ends its head."""
+    if not (version := _VERSION_LINE.match(stream.peek(_LONGEST_START))):
         raise _BadRecord("no version line")
     size = 1024
-    while (end := (ahead := stream.peek(size)).find(_BLANK_LINE)) < 0:
+    while True:
+        ahead = stream.peek(size)
+        lines = _FIELD_LINES.match(ahead, version.end())
+        if ahead.startswith(b"\r\n", lines.end()):
+            return lines
+        if ahead.find(b"\n", lines.end()) >= 0:
+            raise _BadRecord("malformed header field")
         if len(ahead) < size or size >= _MAX_HEAD_BYTES:
             raise _BadRecord("head without an end")
         size *= 4
 
-    headers = {}
-    for line in _FOLD.sub(" ", ahead[:end].decode(errors="replace")).split("\r\n")[1:]:
+
+def _head(stream: _Stream) -> tuple[dict[str, str], int]:
+    """The next record's fields, and the bytes that they take with the version line and the blank line."""
+    lines, headers = _field_lines(stream), {}
+    for line in _FOLD.sub(" ", lines[0].decode(errors="replace")).split("\r\n")[:-1]:
         field = _FIELD.fullmatch(line)
         name = field and field[1].lower()
         # A head that was cut short runs on into the next record's, and so repeats fields.
@@ -181,7 +193,7 @@ def _head(stream: _Stream) -> tuple[dict[str, str], int]:
         headers[name] = ", ".join(filter(None, [headers.get(name), field[2].strip()]))
     if not headers.keys() >= set(_MANDATORY_FIELDS):
         raise _BadRecord("mandatory field missing")
-    return headers, end + len(_BLANK_LINE)
+    return headers, lines.end() + len(b"\r\n")
 
 
 def _has_digest(content: bytes, labelled: str | None) -> bool:

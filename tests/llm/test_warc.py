@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import time
 from itertools import accumulate
 
 import pyarrow as pa
@@ -85,6 +86,20 @@ def test_a_start_is_found_across_the_border_of_two_reads():
     assert scanned(b"") == []
 
 
+@pytest.mark.parametrize(
+    "false_start, damage",
+    [
+        (b"WARC/1.1\r\n", "malformed header field"),
+        (record(1, bytes(1000)).replace(b"length: 1000", b"length: 400000000"), "record cut short"),
+    ],
+    ids=["version lines", "huge lengths"],
+)
+def test_a_long_run_of_false_starts_is_one_gap_and_is_not_reread(false_start, damage):
+    began = time.process_time()
+    assert scanned(record(0) + false_start * 30_000 + record(2)) == ["0", damage, "2"]
+    assert time.process_time() - began < 10
+
+
 def test_a_storage_error_is_raised_rather_than_quarantined():
     class Flaky(io.BytesIO):
         def read(self, size):
