@@ -42,18 +42,20 @@ _NAMES = (
 )
 _VALUE = r"""(?:"([^"\n]{1,128})"|'([^'\n]{1,128})'|["']?([^\s"']*[^\s"'.,;:)\]]))"""
 
-# Where a credential's value stands: assigned, in a sentence, after an option, in a header, and in a URL.
+# Where a credential's value stands: assigned, in a sentence, after an option, in a header, an element or a URL.
 _CONTEXTS = re.compile(
-    rf"""(?:(?:{_NAMES})(?:s|[_-]\w{{1,16}})?["']?\x20*(?::=|=>|[:=])\x20*
+    rf"""(?:(?:{_NAMES})(?:s|[_-]\w{{1,16}})?["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*
     |(?:{_NAMES})\x20(?:is|was|ist|est|es):?\x20+(?=[^\s\d!@#$%^&*_+]*[\d!@#$%^&*_+])
     |--(?:{_NAMES})\x20+
     |authorization:\x20*(?:bearer|basic)\x20+){_VALUE}
+    |(?:{_NAMES})>([^\s<>]+)</
     |://[^\s/:@]+:([^\s/@]+)@""".replace("\n    ", ""),
     re.IGNORECASE,
 )
 
 # Values that point at a secret instead of holding one: variables, template slots and calls.
 _REFERENCE = re.compile(r"\$[A-Z_][A-Z0-9_]*$|\$[{(]|\{|<[\w -]+>|\[\w+$|%\w+%$|[A-Za-z_]+(?:\.[A-Za-z_]+)+(?:$|[(\[])")
+_CALL = re.compile(r"""[a-z_][A-Za-z_]*\((?:[a-z_.]*[),](?![^\s,;)])|["'])""")
 
 # A text that lacks all of these has no secret, which a linear-time scan settles for nearly all texts.
 _CLUES = f"(?i:{_NAMES}|authorization:)|://[^/]*@|AKIA|[0-9a-f]{{16}}"
@@ -131,6 +133,6 @@ def _spans(text: str, model: GuessModel, min_cost: float) -> Iterator[Span]:
     for kind, (pattern, shortest) in SHAPES.items():
         yield from (Span(kind, *hit.span(1)) for hit in re.finditer(pattern, text, re.ASCII) if len(hit[1]) >= shortest)
     for context in _CONTEXTS.finditer(text):
-        value = context[context.lastindex]
-        if not _REFERENCE.match(value) and (cost := model.cost(value)) >= min_cost:
-            yield Span(GUESSED_KIND, *context.span(context.lastindex), cost)
+        value, (start, end) = context[context.lastindex], context.span(context.lastindex)
+        if not (_REFERENCE.match(value) or _CALL.match(text, start)) and (cost := model.cost(value)) >= min_cost:
+            yield Span(GUESSED_KIND, start, end, cost)

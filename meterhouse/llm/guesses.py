@@ -3,11 +3,14 @@
 All costs are base-10 logarithms of a number of guesses, so the costs of consecutive segments add up.
 """
 
+import heapq
 import re
-from collections import defaultdict
+from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import pairwise
 from math import inf, log10
+from operator import eq
 from typing import NamedTuple
 
 # The rows of a US keyboard, unshifted and shifted, and the alphabet as a keyboard of one row.
@@ -25,6 +28,10 @@ _KEY_PLACES = [
 
 # The steps, in rows and columns, from a key to its neighbours on a staggered keyboard.
 _STEPS = ((0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0))
+_KEY_STEPS = [
+    {(a, b): (v - y, u - x) for a, (y, x) in places.items() for b, (v, u) in places.items() if (v - y, u - x) in _STEPS}
+    for places in _KEY_PLACES
+]
 
 # Characters that are typed in place of the letters they resemble.
 _SUBSTITUTES = str.maketrans("013457@$!", "oieastasi")
@@ -58,61 +65,79 @@ class GuessModel:
 
     def cost(self, value: str) -> float:
         """The cost of the cheapest split; 0 for an empty value."""
-        segments = self.split(value)
-        return sum(segment.cost for segment in segments) + _SEGMENT_COST * max(0, len(segments) - 1)
+        return deque(self._cheapest_endings(value), maxlen=1)[0][0] if value else 0.0
 
     def split(self, value: str) -> list[Segment]:
-        """The cheapest split into patterns and brute-force spans, found in time linear in the value's length.
-
-        ``best[n]`` is the least cost of the first ``n`` characters. Brute force costs the same for a character
-        wherever its span began, so only the cheapest open span needs carrying along.
-        """
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-
-        best, last, span = [0.0], [None], Segment("brute force", 0, 0, inf)
-        for place, character in enumerate(value):
-            if best[place] < best[span.start] + span.cost:
-                span = span._replace(start=place, cost=0.0)
-            span = span._replace(end=place + 1, cost=span.cost + brute_force_cost(character))
-            last.append(min([span, *ending_at.pop(place + 1, ())], key=lambda each: best[each.start] + each.cost))
-            best.append(best[last[-1].start] + last[-1].cost + _SEGMENT_COST)
-
+        """The cheapest split into patterns and brute-force spans."""
+        last = [segment for _, segment in self._cheapest_endings(value)]
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(last[end - 1])
+            end = segments[-1].start
         return segments[::-1]
 
+    def _cheapest_endings(self, value: str) -> Iterator[tuple[float, Segment]]:
+        """For each prefix of the value, its least cost and the last segment of that split, in linear time.
+
+        ``best[n]`` is what a segment that starts at ``n`` has before it. Brute force costs the same for a character
+        wherever its span began, so only the cheapest open span is carried along. Patterns are drawn as they come
+        due, so a long value takes a few numbers per character however many it holds.
+        """
+        patterns, ending_at = self.patterns(value), defaultdict(list)
+        upcoming = next(patterns, None)
+        best, span_start, span_cost = array("d", [0.0]), 0, inf
+        for end, character in enumerate(value, 1):
+            while upcoming and _due(upcoming) <= end:
+                ending_at[upcoming.end].append(upcoming)
+                upcoming = next(patterns, None)
+            if best[-1] < best[span_start] + span_cost:
+                span_start, span_cost = end - 1, 0.0
+            span_cost += brute_force_cost(character)
+            least, last = best[span_start] + span_cost, None
+            for segment in ending_at.pop(end, ()):
+                if best[segment.start] + segment.cost < least:
+                    least, last = best[segment.start] + segment.cost, segment
+            best.append(least + _SEGMENT_COST)
+            yield least, last or Segment("brute force", span_start, end, span_cost)
+
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every stretch of the value that one of the patterns explains."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _walks(value))
-
-    def _words(self, value: str) -> Iterator[Segment]:
-        lowered = "".join(character.lower()[0] for character in value)
-        for spelling in dict.fromkeys([lowered, lowered.translate(_SUBSTITUTES)]):
-            for start in range(len(value)):
-                end = start + _SHORTEST_PATTERN
-                while end <= len(value) and (word := spelling[start:end]) in self._beginnings:
-                    if word in self._ranks:
-                        substituted = sum(a != b for a, b in zip(word, lowered[start:end]))
-                        choices = _case_choices(value[start:end]) + substituted
-                        yield Segment("word", start, end, log10(self._ranks[word]) + choices * log10(2))
-                    end += 1
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        unit_costs = {}
-        for period in range(1, min(_LONGEST_PATTERN, len(value) // 2) + 1):
-            length = period
-            for end, (earlier, character) in enumerate(zip(value, value[period:]), period + 1):
-                length = length + 1 if character == earlier else period
-                # A unit that is itself a repeat has been found with a shorter period.
-                if length >= 2 * period and (unit := value[end - period : end]) not in (unit * 2)[1:-1]:
-                    if unit not in unit_costs:
-                        unit_costs[unit] = self.cost(unit)
-                    times = length // period
-                    yield Segment("repeat", end - times * period, end, unit_costs[unit] + log10(times))
+        """Every stretch of the value that one of the patterns explains, from left to right."""
+        lowered = value.translate({ord(character): character.lower()[0] for character in set(value)})
+        spellings = dict.fromkeys([lowered, lowered.translate(_SUBSTITUTES)])
+        words = (self._words(value, lowered, spelling) for spelling in spellings)
+        walks = (_walks(value, len(places), steps) for places, steps in zip(_KEY_PLACES, _KEY_STEPS))
+        return heapq.merge(*words, _dates(value), *self._repeats(value), *walks, key=_due)
+
+    def _words(self, value: str, lowered: str, spelling: str) -> Iterator[Segment]:
+        for start in range(len(value)):
+            end = start + _SHORTEST_PATTERN
+            while end <= len(value) and (word := spelling[start:end]) in self._beginnings:
+                if word in self._ranks:
+                    substituted = sum(a != b for a, b in zip(word, lowered[start:end]))
+                    choices = _case_choices(value[start:end]) + substituted
+                    yield Segment("word", start, end, log10(self._ranks[word]) + choices * log10(2))
+                end += 1
+
+    def _repeats(self, value: str) -> list[Iterator[Segment]]:
+        return [self._repeats_of(value, period) for period in range(1, min(_LONGEST_PATTERN, len(value) // 2) + 1)]
+
+    def _repeats_of(self, value: str, period: int) -> Iterator[Segment]:
+        echoes = bytes(map(eq, value, value[period:]))
+        for run in re.finditer(b"\1{%d,}" % period, echoes):
+            start, unit_costs = run.start(), {}
+            # A unit that is itself a repeat is found with a shorter period.
+            if value[start : start + period] in value[start + 1 : start + 2 * period - 1]:
+                continue
+            for end in range(start + 2 * period, run.end() + period + 1):
+                if (unit := value[end - period : end]) not in unit_costs:
+                    unit_costs[unit] = self.cost(unit)
+                times = (end - start) // period
+                yield Segment("repeat", end - times * period, end, unit_costs[unit] + log10(times))
+
+
+def _due(segment: Segment) -> int:
+    """Where a pattern is found: a repeat at its end, since it may reach back any distance, others at their start."""
+    return segment.end if segment.pattern == "repeat" else segment.start
 
 
 def brute_force_cost(character: str) -> float:
@@ -137,17 +162,15 @@ def _dates(value: str) -> Iterator[Segment]:
                 yield Segment("date", start, end, log10(365 * _YEARS_TRIED * separators))
 
 
-def _walks(value: str) -> Iterator[Segment]:
+def _walks(value: str, keys: int, key_steps: dict[tuple[str, str], tuple[int, int]]) -> Iterator[Segment]:
     """Runs of neighbouring keys. They cost a first key, a length, and a direction at the start and each turn."""
-    for places in _KEY_PLACES:
-        keys = [places.get(character) for character in value]
-        steps = [(b[0] - a[0], b[1] - a[1]) if a and b else None for a, b in zip(keys, keys[1:])]
-        for start in range(len(steps)):
-            turns, heading = 0, None
-            for end, step in enumerate(steps[start : start + _LONGEST_PATTERN], start + 2):
-                if step not in _STEPS:
-                    break
-                turns, heading = turns + (step != heading), step
-                if end - start >= _SHORTEST_PATTERN:
-                    guesses = len(places) / 2 * (end - start) * len(_STEPS) ** turns
-                    yield Segment("walk", start, end, log10(guesses) + _case_choices(value[start:end]) * log10(2))
+    steps = list(map(key_steps.get, pairwise(value)))
+    for start in (start for start, (first, second) in enumerate(pairwise(steps)) if first and second):
+        turns, heading = 0, None
+        for end, step in enumerate(steps[start : start + _LONGEST_PATTERN], start + 2):
+            if not step:
+                break
+            turns, heading = turns + (step != heading), step
+            if end - start >= _SHORTEST_PATTERN:
+                guesses = keys / 2 * (end - start) * len(_STEPS) ** turns
+                yield Segment("walk", start, end, log10(guesses) + _case_choices(value[start:end]) * log10(2))
