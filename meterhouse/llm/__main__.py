@@ -10,12 +10,15 @@ from meterhouse.session import build_session, scratch_space
 COMMANDS = (
     jobs.extract_articles,
     jobs.archive_pages,
+    jobs.recover_archives,
     jobs.judge_documents,
     jobs.score_toxicity,
     jobs.group_near_duplicates,
     jobs.scan_secrets,
     jobs.encode_documents,
     jobs.pack_documents,
+    jobs.build_sequences,
+    jobs.pair_conversations,
     jobs.search_embeddings,
 )
 

@@ -1,13 +1,17 @@
-"""The jobs against their SQL, and from the command line."""
+"""The jobs against their SQL, on awkward tables and from the command line. Turns and damage are made up."""
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from meterhouse.llm import jobs
 from meterhouse.llm.__main__ import main
 from meterhouse.llm.crosscheck import ARCHIVED_PAGES_SQL, SECRET_COUNTS_SQL
+from meterhouse.llm.warc import write_archives
 from tests.compare import assert_same_rows, tuples
+from tests.llm.samples import ODD_TEXTS, prose
 
 
 @pytest.mark.parametrize(
@@ -25,3 +29,72 @@ def test_a_job_agrees_with_its_sql(spark, city, job, table, statement):
 def test_the_command_line_writes_a_jobs_result(spark, city, documents, tmp_path):
     main(["group_near_duplicates", city, "--output", str(tmp_path / "groups")])
     assert pq.read_table(tmp_path / "groups").num_rows == len(documents)
+
+
+def test_built_sequences_hold_the_ids_that_the_plan_places(spark, city):
+    planned = jobs.pack_documents(spark, city).groupBy("sequence_id").sum("length")
+    built = jobs.build_sequences(spark, city).selectExpr("sequence_id", "length(ids) DIV 4")
+    assert_same_rows(tuples(built), tuples(planned))
+
+
+def test_the_command_line_pairs_two_tables_of_conversations(spark, tmp_path):
+    for side, answer in (("chosen", "Yes."), ("rejected", "No.")):
+        turns = {"conv_id": [1, 1], "turn": [0, 1], "role": ["user", "assistant"], "text": ["Well?", answer]}
+        pq.write_table(pa.table(turns), tmp_path / f"{side}.parquet")
+    main(["pair_conversations", str(tmp_path), "--output", str(tmp_path / "pairs")])
+    (pair,) = pq.read_table(tmp_path / "pairs").to_pylist()
+    assert "Well?" in pair["prompt"] and "Yes." in pair["chosen"] and "No." in pair["rejected"]
+
+
+def test_the_command_line_recovers_a_folder_of_archives(spark, tmp_path):
+    write_archives(spark.sql("SELECT 1L AS page_id, 'u' AS url, '<p>' AS html"), str(tmp_path / "crawl"))
+    (archive,) = (tmp_path / "crawl").iterdir()
+    archive.write_bytes(b"noise" + archive.read_bytes())
+    main(["recover_archives", str(tmp_path / "crawl"), "--output", str(tmp_path / "entries")])
+    found = pq.read_table(tmp_path / "entries", columns=["offset", "damage", "payload"])
+    assert_same_rows(tuples(found), [(0, "no version line", None), (5, None, b"<p>")])
+
+
+@pytest.fixture(scope="module")
+def cluttered(tmp_path_factory) -> tuple[str, int]:
+    """A folder of tables with null, repeated and extreme ids and with clashing extra columns, and their row count."""
+    folder = tmp_path_factory.mktemp("cluttered")
+    texts = [*ODD_TEXTS, *(prose(n // 2) for n in range(24)), "x" * 100_000]
+    ids = [None if n % 7 == 0 else 20 * (n // 3 * 3 - 9) for n in range(len(texts) - 2)] + [2**63 - 1, -(2**63)]
+    names = "score kept ids piece length offset node root n id key label payload content _fields _salt a.b `q`".split()
+
+    def cycled(*values) -> list:
+        return [values[n % len(values)] for n in range(len(ids))]
+
+    vectors = cycled([1.0, 2.0], None, [], [0.0, 0.0], [3e38, -3e38], [None, 1.0], [float("nan"), 1.0], [1e-44, 0.0])
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": cycled("en", None, ""), "n_chars": cycled(None, 1)},
+        "labels": {"doc_id": ids, "toxic": cycled(0, 0, None, 0, 0, 0, 0, 0, 1)},
+        "pages": {"page_id": ids, "url": cycled(None, "u"), "html": texts},
+        "embeddings": {"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float32()))},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns | dict.fromkeys(names, cycled("mine", None))), folder / f"{name}.parquet")
+    return str(folder), len(ids)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.encode_documents,
+        jobs.score_toxicity,
+        jobs.judge_documents,
+        jobs.scan_secrets,
+        jobs.group_near_duplicates,
+        jobs.extract_articles,
+        jobs.archive_pages,
+    ],
+)
+def test_every_cluttered_row_gets_one_result(spark, cluttered, job):
+    folder, rows = cluttered
+    assert len(tuples(job(spark, folder))) == rows
+
+
+@pytest.mark.parametrize("job", [jobs.search_embeddings, jobs.build_sequences, corpus_pipeline.run])
+def test_jobs_that_regroup_rows_get_through_cluttered_tables(spark, cluttered, job):
+    assert tuples(job(spark, cluttered[0]))
