@@ -40,7 +40,8 @@ _NAMES = (
     "pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private|auth)[ _-]?key"
     "|passwort|kennwort|mot de passe|contraseña"
 )
-_VALUE = r"""(?:"([^"\n]{1,128})"|'([^'\n]{1,128})'|["']?([^\s"']*[^\s"'.,;:)\]]))"""
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;:)\]]))"""
+_QUOTED_GROUPS = (1, 2)
 
 # Where a credential's value stands: assigned, in a sentence, after an option, in a header, an element or a URL.
 _CONTEXTS = re.compile(
@@ -132,7 +133,13 @@ def _per_text(
 def _spans(text: str, model: GuessModel, min_cost: float) -> Iterator[Span]:
     for kind, (pattern, shortest) in SHAPES.items():
         yield from (Span(kind, *hit.span(1)) for hit in re.finditer(pattern, text, re.ASCII) if len(hit[1]) >= shortest)
-    for context in _CONTEXTS.finditer(text):
+    position = reached = 0
+    while context := _CONTEXTS.search(text, position):
         value, (start, end) = context[context.lastindex], context.span(context.lastindex)
-        if not (_REFERENCE.match(value) or _CALL.match(text, start)) and (cost := model.cost(value)) >= min_cost:
+        # A quotation may name further credentials, and what seems to close it may open the next one's value.
+        position = start if context.lastindex in _QUOTED_GROUPS else context.end()
+        if end <= reached or _REFERENCE.match(value) or _CALL.match(text, start):
+            continue
+        if (cost := model.cost(value)) >= min_cost:
+            reached = end
             yield Span(GUESSED_KIND, start, end, cost)
