@@ -25,7 +25,7 @@ from meterhouse.llm.texts import (
     whole_text,
     with_fields,
 )
-from meterhouse.llm.weights import CopyWeights, sketches
+from meterhouse.llm.weights import with_copy_weights
 from meterhouse.operators.ordering import top_per_group
 
 # The references travel with every task, so a column with more values than this is refused as not being a language.
@@ -72,18 +72,18 @@ def fit_references(
     Each text has one vote whatever its length, and the copies of a text share theirs. Character shares are averaged
     as square roots, which lies close to the Jensen-Shannon centroid and gives a minority of junk little pull.
     """
-    copies = CopyWeights(docs, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                for texts in bounded_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    for kind, names, votes in _votes(texts, copies, limits):
+                for rows in bounded_slices(batch.filter(pc.equal(batch["lang"], language))):
+                    for kind, names, votes in _votes(rows["text"], rows["weight"].to_numpy(), limits):
                         labels = {"lang": pa.repeat(language, len(names)), "kind": pa.repeat(kind, len(names))}
                         yield pa.record_batch({**labels, "name": names, "votes": votes}).filter(votes > 0)
 
-    labelled = docs.select(whole_text(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    votes = labelled.mapInArrow(count, "lang string, kind string, name string, votes double")
+    labelled = docs.select(whole_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    weighted = with_copy_weights(labelled).dropna(subset="lang")
+    votes = weighted.mapInArrow(count, "lang string, kind string, name string, votes double")
     sums = votes.groupBy("lang", "kind", "name").agg(F.sum("votes").cast("float").alias("votes"))
     per_kind = max(common_words, len(CHARACTER_CLASSES))
     largest = top_per_group(sums, ["lang", "kind"], [F.desc("votes"), "name"], per_kind)
@@ -97,10 +97,10 @@ def fit_references(
     return {language: _reference(tallies[language], common_words, all_votes) for language in sorted(tallies)}
 
 
-def _votes(texts: pa.Array, copies: CopyWeights, limits: QualityLimits) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+def _votes(texts: pa.Array, weights: np.ndarray, limits: QualityLimits) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
     """What the texts add to each character class, each word and each length bin."""
     words = Words(texts)
-    weights = copies.of(sketches(words)) * ~_fails_base(words.counts, _repeated_words(words), limits)
+    weights = weights * ~_fails_base(words.counts, _repeated_words(words), limits)
     yield "class", pa.array(CHARACTER_CLASSES), weights @ np.sqrt(_shares(character_classes(texts)))
 
     plain = words.plain_vocabulary().dictionary_encode()

@@ -3,17 +3,19 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.texts import Words, batch_column, lists_of, offsets_of, whole_text
+from meterhouse.operators.joins import join_lookup, unused_name
+from meterhouse.session import pin_as_table
 
 _SHINGLE_WORDS = 5
 
 # Odd multipliers, one for each of a text's minimum hashes.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 
-# Groups below this share of the corpus cannot skew it. That bounds the values kept at len(_MIXERS) / _LEAST_SHARE.
+# CopyWeights ignores groups up to this share of its sample, so it holds at most len(_MIXERS) / _LEAST_SHARE values.
 _LEAST_SHARE = 1 / 10_000
 
 
@@ -32,14 +34,35 @@ def sketches(words: Words) -> np.ndarray:
     return smallest.view(np.int64)
 
 
+def with_copy_weights(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add a ``weight`` with which each group of copies counts as about one, whatever its size or that of the corpus.
+
+    A text has as many copies as the second commonest value of its sketch: a shared line can cause one common value.
+    The counts stay in tables, and the texts are shuffled only if the copied ones' weights are too many to broadcast.
+    """
+    digest = unused_name("_digest", docs)
+    keyed = docs.withColumn(digest, F.unhex(F.md5(whole_text(text))))
+    sketched = pin_as_table(keyed.select(digest, _sketch(text).alias("sketch")).groupBy(digest, "sketch").count())
+    values = sketched.select(digest, "count", F.explode("sketch").alias("value"))
+    shared = pin_as_table(values.groupBy("value").agg(F.sum("count").alias("copies")).where("copies > 1"))
+    copies = F.get(F.sort_array(F.collect_list("copies"), asc=False), 1)
+    weights = join_lookup(values, shared, ["value"]).groupBy(digest).agg((1 / copies).alias("weight")).dropna()
+    weighted = join_lookup(keyed.drop("weight"), pin_as_table(weights), [digest], "left")
+    return weighted.fillna({"weight": 1.0}).drop(digest)
+
+
+def _sketch(text: str) -> Column:
+    def sketch_lists(texts: pa.Array) -> pa.Array:
+        return lists_of(sketches(Words(texts)).ravel(), np.full(len(texts), len(_MIXERS)))
+
+    return batch_column(lambda: sketch_lists, "array<bigint>", whole_text(text))
+
+
 class CopyWeights:
-    """Measures a corpus once, and then weighs its texts so that each large group of copies counts as about one."""
+    """Measures a sample once, and then weighs its texts so that each large group of copies counts as about one."""
 
     def __init__(self, docs: DataFrame, text: str = "text"):
-        def sketch_lists(texts: pa.Array) -> pa.Array:
-            return lists_of(sketches(Words(texts)).ravel(), np.full(len(texts), len(_MIXERS)))
-
-        sketched = docs.select(batch_column(lambda: sketch_lists, "array<bigint>", whole_text(text)).alias("sketch"))
+        sketched = docs.select(_sketch(text).alias("sketch"))
         counts = sketched.select(F.explode("sketch").alias("value")).groupBy("value").count()
         self._copies = dict(counts.where(F.col("count") > max(1, _LEAST_SHARE * docs.count())).collect())
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import jobs
 from meterhouse.llm.quality import fit_references, jensen_shannon_distance, judge_quality
+from meterhouse.operators import joins
 from tests.compare import plan_of, records
 from tests.llm.samples import ODD_TEXTS, as_documents, in_order, prose, words_of
 
@@ -61,6 +63,18 @@ def test_near_copies_of_junk_do_not_become_the_reference_however_many_they_are(s
     assert [row["kept"] for row in judged(spark, texts, ["en"] * 660)] == [True] * 60 + [False] * 600
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_copies_in_a_rare_language_share_one_vote_however_large_the_corpus(spark, broadcast_bytes):
+    distinct, others = [prose(1), prose(2), JUNK[3]], [f"note {n}" for n in range(40_000)]
+    expected = fit_references(as_documents(spark, distinct, lang=["rare"] * 3))["rare"]
+    copies = [JUNK[3], JUNK[3].replace(" ", "\n", 1)]
+    docs = as_documents(spark, [*distinct, *copies, *others], lang=["rare"] * 5 + ["en"] * len(others))
+    with mock.patch.object(joins, "BROADCAST_BYTES", broadcast_bytes):
+        found = fit_references(docs)["rare"]
+    assert found.class_shares == pytest.approx(expected.class_shares)
+    assert found.word_shares == pytest.approx(expected.word_shares)
+
+
 def test_without_a_reference_only_the_base_rules_apply(spark):
     rows = judged(spark, [prose(1), JUNK[0], "short"], [None] * 3)
     assert [(row["kept"], row["word_distance"]) for row in rows] == [(True, None), (True, None), (False, None)]
