@@ -14,8 +14,10 @@ from meterhouse.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Page
 from meterhouse.llm.furniture import declared_noise
 from meterhouse.llm.texts import batch_column, whole_text
 
-# A block is a list of links from this share of linked text; a further part needs this share of the core's sum.
+# A block is a list of links from this share of linked text.
 _LINK_LIST_SHARE = 2 / 3
+
+# A sibling that has no class or is below the threshold may be a footer, so it needs this share of the core's sum.
 _PART_SHARE = 1 / 5
 
 
@@ -98,8 +100,10 @@ class DensityTree:
         if self._look(element) != self._look(core):
             return False
         is_styled = "class" in self._page.attributes[element]
+        if is_styled and dense:
+            return True
         is_large = self.density_sum[element] >= _PART_SHARE * self.density_sum[core]
-        return (is_sibling and tag == "section") or (is_large and dense + is_styled + is_sibling >= 2)
+        return is_sibling and (tag == "section" or (is_large and (dense or is_styled)))
 
     def _look(self, element: int) -> tuple:
         """What parts of one article have in common: their tag, their class, and whether they hold paragraphs."""

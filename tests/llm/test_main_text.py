@@ -72,6 +72,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout].format(**PARTS)) == ARTICLE
 
 
+@pytest.mark.parametrize("paragraphs", [10, 300])
+@pytest.mark.parametrize("block", ["<div class=x>{}</div>", "<div><div class=x>{}</div></div>"])
+def test_an_unevenly_split_article_keeps_its_small_part(block, paragraphs):
+    core, closing = [prose(100 + n, 90) for n in range(paragraphs)], prose(8, 100)
+    parts = [PARTS["title"] + "".join(f"<p>{text}</p>" for text in core), f"<p>{closing}</p>"]
+    page = PARTS["links"] + f"<div class=y>{PARTS['blurb']}</div>".join(map(block.format, parts))
+    assert main_text(page) == " ".join([TITLE, *core, closing])
+
+
 def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     page = "<p>Fish &amp; <b>ch</b>ips&#33;\n\t&lt;p&gt; <a href=x>caf&eacute;</a><!-- no --><p>1 < 2<br>R&D<li>AT&T"
     assert main_text(page) == "Fish & chips! <p> café 1 < 2 R&D AT&T"
