@@ -61,14 +61,22 @@ _CALL = re.compile(r"""[a-z_][A-Za-z_]*\((?:[a-z_.]*[),](?![^\s,;)])|["'])""")
 # A text that lacks all of these has no secret, which a linear-time scan settles for nearly all texts.
 _CLUES = f"(?i:{_NAMES}|authorization:)|://[^/]*@|AKIA|[0-9a-f]{{16}}"
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_cost": pa.float64()}))
+_SPAN_FIELDS = {
+    "kind": pa.string(),
+    "start": pa.int32(),
+    "end": pa.int32(),
+    "guess_cost": pa.float64(),
+    "match_start": pa.int32(),
+}
+_SPANS = pa.list_(pa.struct(_SPAN_FIELDS))
 
 
 class Span(NamedTuple):
     kind: str
     start: int
     end: int
-    guess_cost: float | None = None
+    guess_cost: float | None
+    match_start: int
 
 
 def ranked_words(tokenizer_path: str) -> list[str]:
@@ -86,8 +94,10 @@ def find_secrets(
     Matches of the ``SHAPES`` are always listed, without a cost. A value in a credential's context is listed as a
     ``password`` if it costs an attacker who knows ``words`` at least ``min_cost``. Spans of different kinds may
     overlap; they are ordered by start and then by kind. A null or empty text has none.
+
+    ``match_start`` is where the whole shape begins: at the name for an ``assign``, and at ``start`` for other kinds.
     """
-    returns = "array<struct<kind string, start int, end int, guess_cost double>>"
+    returns = "array<struct<kind string, start int, end int, guess_cost double, match_start int>>"
     return docs.withColumn("secrets", _per_text(lambda _, spans: spans, _SPANS, returns, text, words, min_cost))
 
 
@@ -132,7 +142,8 @@ def _per_text(
 
 def _spans(text: str, model: GuessModel, min_cost: float) -> Iterator[Span]:
     for kind, (pattern, shortest) in SHAPES.items():
-        yield from (Span(kind, *hit.span(1)) for hit in re.finditer(pattern, text, re.ASCII) if len(hit[1]) >= shortest)
+        hits = re.finditer(pattern, text, re.ASCII)
+        yield from (Span(kind, *hit.span(1), None, hit.start()) for hit in hits if len(hit[1]) >= shortest)
     position = reached = 0
     while context := _CONTEXTS.search(text, position):
         value, (start, end) = context[context.lastindex], context.span(context.lastindex)
@@ -142,4 +153,4 @@ def _spans(text: str, model: GuessModel, min_cost: float) -> Iterator[Span]:
             continue
         if (cost := model.cost(value)) >= min_cost:
             reached = end
-            yield Span(GUESSED_KIND, start, end, cost)
+            yield Span(GUESSED_KIND, start, end, cost, start)
