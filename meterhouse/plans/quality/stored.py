@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.session import pin_in_small_tasks
 from meterhouse.trips.cleaning import REQUIRED_COLUMNS
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.refined import DAILY_SERIES
@@ -30,7 +31,8 @@ def count_violations(rows: DataFrame, required: Sequence[str], key: str | None =
         )
         for (column, check), violations in checks.items()
     )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    counts = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return pin_in_small_tasks(counts, rows.count()) if key else counts
 
 
 def audit_warehouse(spark: SparkSession, location: Location) -> DataFrame:

@@ -1,5 +1,7 @@
 """More input makes more tasks, not larger ones. All trips here are made up for the tests."""
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +11,11 @@ import pytest
 from meterhouse import session
 from meterhouse.operators.constraints import require_key
 from meterhouse.plans.loads.trusted import load_trusted
+from meterhouse.plans.quality.stored import count_violations
+from meterhouse.schemas import PICKUP
 from meterhouse.session import session_settings
+from meterhouse.sources.inputs import read_raw
+from tests.compare import tuples
 from tests.samples import trip, write_part
 
 PARTS, PART_ROWS = 6, 500
@@ -35,6 +41,20 @@ def assert_sorted_part_by_part(warehouse) -> None:
     require_key(warehouse.trusted.read(), "trip_id")
 
 
+def with_task_counts(spark, action: Callable) -> tuple:
+    """The result of an action, and the number of tasks in each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return result, [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+
+
 def test_a_load_sorts_a_bounded_share_of_its_input_per_task(spark, parts, warehouse):
     settings = spark.conf.getAll
     load_trusted(spark, parts, location=warehouse)
@@ -49,3 +69,11 @@ def test_small_tasks_are_never_larger_than_the_sessions_own(spark, own, applied)
         with session.small_tasks(spark):
             assert spark.conf.get(key) == str(applied)
         assert spark.conf.get(key) == own
+
+
+def test_repeated_keys_are_counted_in_as_many_tasks_as_the_rows_need(spark, parts, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", 100, raising=False)
+    counts, tasks = with_task_counts(spark, lambda: tuples(count_violations(read_raw(spark, parts), [], PICKUP)))
+    rows = PARTS * PART_ROWS
+    assert counts == [(PICKUP, "not_null", rows, 0), (PICKUP, "unique", rows, rows - PART_ROWS)]
+    assert {PARTS, rows // 100} <= set(tasks)
