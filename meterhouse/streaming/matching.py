@@ -1,39 +1,70 @@
 """Streams that recognize records belonging together, however far apart they arrive.
 
-With no bound on lateness, their state has to grow with the data; it is keyed by the whole record, so it
-spreads evenly, and it lives in RocksDB.
+With no bound on lateness, their state has to grow with the data. Records seen so far live in RocksDB, keyed by the
+whole record so that they spread evenly. Payments are kept in Parquet, since hardly any is ever asked for again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.exact import nan_to_null
 from meterhouse.operators.batches import thin_copies
+from meterhouse.operators.joins import likely_matches
 from meterhouse.schemas import RIDE_KEY, TRIP_COLUMNS, TRUSTED_COLUMNS
+from meterhouse.session import pin
+from meterhouse.sources.tables import KeyedTable
 from meterhouse.streaming.runner import CATCH_UP, LARGE_STATE, Pace, Stream
 from meterhouse.trips.cleaning import TRUSTED_NAMES, without_nan
+from meterhouse.warehouse.layer import BATCH_COLUMN, BATCH_MARK
 from meterhouse.warehouse.layout import Location, Warehouse
 
-_MATCH_COLUMNS = {
-    **{name: TRUSTED_COLUMNS[name] for name in RIDE_KEY},
-    "amount": "double",
-    "charges": "bigint",
-    "refunds": "bigint",
-}
+_RIDE_COLUMNS = {name: TRUSTED_COLUMNS[name] for name in RIDE_KEY}
+_LEDGER_COLUMNS = {**_RIDE_COLUMNS, "total_amount": "double", "pickup_date": "date", **BATCH_COLUMN}
+_MATCH_COLUMNS = {**_RIDE_COLUMNS, "amount": "double", "charges": "bigint", "refunds": "bigint"}
+_MATCH_KEY = (*RIDE_KEY, "amount")
 
 
-def refund_matches(raw: DataFrame) -> DataFrame:
-    """The rides and amounts that have both charges and refunds, with the number of each.
+def payments_of(raw: DataFrame) -> DataFrame:
+    """The charges and refunds whose ride is fully known, under the trusted names of its columns."""
+    return raw.withColumnsRenamed(TRUSTED_NAMES).dropna(subset=RIDE_KEY).where(nan_to_null("total_amount") != 0)
 
-    Counting both kinds under one key keeps one state row per ride, where a stream join would keep every
-    copy and emit every pair.
+
+def refund_matches(raw: DataFrame, is_new: Column | bool = True) -> DataFrame:
+    """The rides and amounts of stored rows that have both charges and refunds, with the number of each.
+
+    Only those with a row that ``is_new`` are listed. Few charges are ever refunded, so the others are dropped before
+    the shuffle. Counting both kinds under one key gives one row per ride, where a join would give every pair.
     """
-    signed = nan_to_null("total_amount")
-    payments = raw.withColumnsRenamed(TRUSTED_NAMES).dropna(subset=RIDE_KEY).where(signed != 0)
-    counts = payments.groupBy(*RIDE_KEY, F.abs(signed).alias("amount")).agg(
-        F.count_if(signed > 0).alias("charges"), F.count_if(signed < 0).alias("refunds")
+    signed = F.col("total_amount")
+    payments = payments_of(raw).withColumn("amount", F.abs(signed))
+    related = likely_matches(payments, payments.where(signed < 0), _MATCH_KEY)
+    counts = related.groupBy(*_MATCH_KEY).agg(
+        F.count_if(signed > 0).alias("charges"),
+        F.count_if(signed < 0).alias("refunds"),
+        F.bool_or(F.lit(is_new)).alias("changed"),
     )
-    return counts.where("charges > 0 AND refunds > 0")
+    return counts.where("charges > 0 AND refunds > 0 AND changed").drop("changed")
+
+
+class RefundSink:
+    """Adds each batch's payments to a ledger, and stores the new totals of the matches that they belong to.
+
+    A replayed batch replaces its own rows in the ledger. The ledger is the stream's state, so it lies in the
+    stream's checkpoint and goes with it.
+    """
+
+    def __init__(self, stream: Stream, matches: KeyedTable):
+        name, key = f"{stream.folder}/ledger", [BATCH_MARK, "pickup_date"]
+        self._ledger = stream.warehouse.month_table(name, _LEDGER_COLUMNS, key, "pickup_date")
+        self._matches = matches
+
+    def __call__(self, payments: DataFrame, mark: str) -> None:
+        ledger = self._ledger
+        rows = payments.withColumns({BATCH_MARK: F.lit(mark), "pickup_date": F.col("pickup_ts").cast("date")})
+        days = pin(rows.select(*ledger.key).distinct())
+        if months := ledger.partitions_of(days):
+            ledger.replace(days, rows, months)
+        self._matches.upsert(refund_matches(ledger.read_partitions(months), F.col(BATCH_MARK) == mark))
 
 
 def first_sightings(raw: DataFrame) -> DataFrame:
@@ -49,9 +80,10 @@ def stream_match_refunds(
     spark: SparkSession, data_dir: str, *, location: Location = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair refunds with their charges as both stream in, whichever comes first."""
-    stream = Stream(Warehouse.at(spark, location), "match_refunds", pace)
-    matches = stream.warehouse.day_table("live/refund_matches", _MATCH_COLUMNS, [*RIDE_KEY, "amount"], "pickup_ts")
-    stream.for_each_result(refund_matches(stream.read(data_dir, "raw_trips")), "update", LARGE_STATE, matches.upsert)
+    stream = Stream(Warehouse.at(spark, location), "match_payments", pace)
+    matches = stream.warehouse.day_table("live/refund_matches", _MATCH_COLUMNS, _MATCH_KEY, "pickup_ts")
+    payments = payments_of(stream.read(data_dir, "raw_trips")).select(*RIDE_KEY, "total_amount")
+    stream.for_each_batch(payments, RefundSink(stream, matches))
     return matches.read()
 
 

@@ -135,6 +135,20 @@ def test_repeats_are_remembered_across_restarts(spark, awkward, tmp_path, wareho
     assert_matches_sql(result, matching.stream_drop_repeats, awkward)
 
 
+def test_charges_wait_for_their_refunds_outside_the_state_store(spark, tmp_path, warehouse):
+    def counts_after(*totals: float) -> list[tuple]:
+        write_part(tmp_path, "raw_trips", [trip(total=total) for total in totals])
+        matches = matching.stream_match_refunds(spark, str(tmp_path), location=warehouse.location)
+        return sorted(tuples(matches.select("amount", "charges", "refunds")))
+
+    assert counts_after(0.0, float("nan")) == []
+    assert counts_after(5.0, 5.0, -7.0, 9.0) == []
+    assert counts_after(-5.0, 7.0) == [(5.0, 2, 1), (7.0, 1, 1)]
+    assert counts_after(7.0) == [(5.0, 2, 1), (7.0, 2, 1)]
+    (checkpoint,) = Path(warehouse.path("streams").removeprefix("file:")).iterdir()
+    assert not (checkpoint / "state").exists()
+
+
 def test_a_late_trip_joins_two_spells(spark, tmp_path, warehouse):
     write_part(tmp_path, "raw_trips", [trip("2022-05-01 10:00"), trip("2022-05-01 10:05")])
     assert reports.stream_zone_busy_spells(spark, str(tmp_path), location=warehouse).count() == 2
