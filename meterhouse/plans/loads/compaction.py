@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.session import local_frame, pin
+from meterhouse.session import local_frame, pin, pin_in_small_tasks
 from meterhouse.sources.tables import FILE_BYTES
 from meterhouse.warehouse.layer import BATCH_COLUMN, Layer
 from meterhouse.warehouse.layout import Location, Warehouse
@@ -35,6 +35,7 @@ def compact_trusted_table(spark: SparkSession, location: Location, *, file_bytes
         F.count_distinct("trip_id").alias("distinct_trip_ids"),
         F.sum("total_amount").alias("revenue"),
     )
+    trips = pin_in_small_tasks(trips, layer.read().count())
     after = _data_files(layer).toDF("source_file", "files_after", "bytes_after")
     return trips.join(before, "source_file").join(after, "source_file")
 

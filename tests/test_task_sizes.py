@@ -15,7 +15,7 @@ from meterhouse.plans.quality.stored import count_violations
 from meterhouse.schemas import PICKUP
 from meterhouse.session import session_settings
 from meterhouse.sources.inputs import read_raw
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 from tests.samples import trip, write_part
 
 PARTS, PART_ROWS = 6, 500
@@ -41,8 +41,8 @@ def assert_sorted_part_by_part(warehouse) -> None:
     require_key(warehouse.trusted.read(), "trip_id")
 
 
-def with_task_counts(spark, action: Callable) -> tuple:
-    """The result of an action, and the number of tasks in each of its stages."""
+def with_stages(spark, action: Callable) -> tuple:
+    """The result of an action, and what Spark recorded of each stage that it ran."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -50,9 +50,9 @@ def with_task_counts(spark, action: Callable) -> tuple:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    return result, [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    return result, [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def test_a_load_sorts_a_bounded_share_of_its_input_per_task(spark, parts, warehouse):
@@ -73,7 +73,19 @@ def test_small_tasks_are_never_larger_than_the_sessions_own(spark, own, applied)
 
 def test_repeated_keys_are_counted_in_as_many_tasks_as_the_rows_need(spark, parts, monkeypatch):
     monkeypatch.setattr(session, "SMALL_TASK_ROWS", 100, raising=False)
-    counts, tasks = with_task_counts(spark, lambda: tuples(count_violations(read_raw(spark, parts), [], PICKUP)))
+    counts, stages = with_stages(spark, lambda: tuples(count_violations(read_raw(spark, parts), [], PICKUP)))
     rows = PARTS * PART_ROWS
     assert counts == [(PICKUP, "not_null", rows, 0), (PICKUP, "unique", rows, rows - PART_ROWS)]
-    assert {PARTS, rows // 100} <= set(tasks)
+    assert {PARTS, rows // 100} <= {stage.numTasks() for stage in stages}
+
+
+def test_compaction_sorts_a_file_by_date_without_moving_its_trips_one_by_one(spark, parts, warehouse):
+    trips, table = load_trusted(spark, parts), warehouse.trusted.table
+    table.append(trips.repartition(PARTS))
+    merged, stages = with_stages(spark, table.compact)
+    assert merged == {"2022-02": PARTS}
+    (file,) = Path(table.path.removeprefix("file:")).glob("*/*.parquet")
+    dates = pq.read_table(file, columns=["pickup_date"])["pickup_date"].to_pylist()
+    assert dates == sorted(dates)
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages) <= PARTS * len(set(dates))
+    assert_same_rows(tuples(table.read()), tuples(trips))
