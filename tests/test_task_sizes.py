@@ -15,6 +15,7 @@ from meterhouse.plans.quality.stored import count_violations
 from meterhouse.schemas import PICKUP
 from meterhouse.session import session_settings
 from meterhouse.sources.inputs import read_raw
+from meterhouse.streaming.layers import stream_clean_trips
 from tests.compare import assert_same_rows, tuples
 from tests.samples import trip, write_part
 
@@ -62,6 +63,11 @@ def test_a_load_sorts_a_bounded_share_of_its_input_per_task(spark, parts, wareho
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_sorts_a_bounded_share_of_its_batch_per_task(spark, parts, warehouse):
+    stream_clean_trips(spark, parts, location=warehouse)
+    assert_sorted_part_by_part(warehouse)
+
+
 @pytest.mark.parametrize("own, applied", [("1g", 2**24), ("134217728b", 2**24), ("2MB", 2**21), ("4096", 4096)])
 def test_small_tasks_are_never_larger_than_the_sessions_own(spark, own, applied):
     key = "spark.sql.files.maxPartitionBytes"
