@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterhouse import session
+from meterhouse.jobs import all_jobs
 from meterhouse.operators.constraints import require_key
 from meterhouse.plans.loads.trusted import load_trusted
 from meterhouse.plans.quality.stored import count_violations
 from meterhouse.schemas import PICKUP
 from meterhouse.session import session_settings
-from meterhouse.sources.inputs import read_raw
+from meterhouse.sources.inputs import INPUT_TABLES, read_raw
 from meterhouse.streaming.layers import stream_clean_trips
 from tests.compare import assert_same_rows, tuples
 from tests.samples import trip, write_part
@@ -95,3 +96,16 @@ def test_compaction_sorts_a_file_by_date_without_moving_its_trips_one_by_one(spa
     assert dates == sorted(dates)
     assert 0 < max(stage.shuffleWriteRecords() for stage in stages) <= PARTS * len(set(dates))
     assert_same_rows(tuples(table.read()), tuples(trips))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_months",
+    ],
+)
+def test_jobs_that_fill_the_trusted_table_sort_in_small_tasks(spark, parts, warehouse, name):
+    for table in INPUT_TABLES.keys() - {"raw_trips"}:
+        write_part(Path(parts), table, [])
+    all_jobs()[name](spark, parts, location=warehouse.location)
+    assert_sorted_part_by_part(warehouse)
