@@ -105,6 +105,7 @@ def test_compaction_sorts_a_file_by_date_without_moving_its_trips_one_by_one(spa
         "build_refined",
         "check_not_null",
         "check_unique_key",
+        "cluster_by_date",
     ],
 )
 def test_jobs_that_fill_the_trusted_table_sort_in_small_tasks(spark, parts, warehouse, name):
