@@ -114,6 +114,7 @@ def test_compaction_sorts_a_file_by_date_without_moving_its_trips_one_by_one(spa
         "reconcile_layers",
         "reload_trusted_files",
         "table_statistics",
+        "resume_trusted_load",
     ],
 )
 def test_jobs_that_fill_the_trusted_table_sort_in_small_tasks(spark, parts, warehouse, name):
