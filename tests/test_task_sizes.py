@@ -12,6 +12,7 @@ from meterhouse import session
 from meterhouse.jobs import all_jobs
 from meterhouse.operators.constraints import require_key
 from meterhouse.plans.loads.trusted import load_trusted
+from meterhouse.plans.quality.reconciliation import reconcile_layers
 from meterhouse.plans.quality.stored import count_violations
 from meterhouse.schemas import PICKUP
 from meterhouse.session import session_settings
@@ -86,6 +87,15 @@ def test_repeated_keys_are_counted_in_as_many_tasks_as_the_rows_need(spark, part
     assert {PARTS, rows // 100} <= {stage.numTasks() for stage in stages}
 
 
+def test_reconciliation_checks_trip_ids_in_as_many_tasks_as_the_rows_need(spark, parts, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", 100)
+    days, stages = with_stages(spark, lambda: reconcile_layers(spark, parts).collect())
+    rows = PARTS * PART_ROWS
+    assert sum(day.trusted_rows for day in days) == rows
+    assert all(day.balanced for day in days)
+    assert rows // 100 in {stage.numTasks() for stage in stages if stage.shuffleReadRecords() == rows}
+
+
 def test_compaction_sorts_a_file_by_date_without_moving_its_trips_one_by_one(spark, parts, warehouse):
     trips, table = load_trusted(spark, parts), warehouse.trusted.table
     table.append(trips.repartition(PARTS))
