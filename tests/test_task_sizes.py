@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse import session
 from meterhouse.jobs import all_jobs
@@ -15,11 +16,12 @@ from meterhouse.plans.loads.trusted import load_trusted
 from meterhouse.plans.quality.reconciliation import reconcile_layers
 from meterhouse.plans.quality.stored import count_violations
 from meterhouse.schemas import PICKUP
-from meterhouse.session import session_settings
+from meterhouse.session import session_settings, shared_folder
 from meterhouse.sources.inputs import INPUT_TABLES, read_raw
 from meterhouse.streaming.layers import stream_clean_trips
+from meterhouse.trips.cleaning import trusted_trips
 from tests.compare import assert_same_rows, tuples
-from tests.samples import trip, write_part
+from tests.samples import trip, write_inputs, write_part
 
 PARTS, PART_ROWS = 6, 500
 
@@ -36,6 +38,16 @@ def parts(spark, tmp_path, monkeypatch):
         yield str(tmp_path)
 
 
+@pytest.fixture
+def row_group(tmp_path, monkeypatch):
+    """A file and its reissue, each in one row group of few bytes that has the rows of several tasks."""
+    pickups = [datetime(2022, 6, 30) - timedelta(hours=step) for step in range(PARTS * PART_ROWS)]
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", PART_ROWS)
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 3 * PART_ROWS, raising=False)
+    reissued = [trip(pickup, total=7.0, revision=1) for pickup in pickups]
+    return write_inputs(tmp_path / "inputs", raw_trips=map(trip, pickups), reissued_trips=reissued)
+
+
 def assert_sorted_part_by_part(warehouse) -> None:
     files = Path(warehouse.trusted.table.path.removeprefix("file:")).glob("*/*.parquet")
     dates = [pq.read_table(file, columns=["pickup_date"])["pickup_date"].to_pylist() for file in files]
@@ -132,3 +144,53 @@ def test_jobs_that_fill_the_trusted_table_sort_in_small_tasks(spark, parts, ware
         write_part(Path(parts), table, [])
     all_jobs()[name](spark, parts, location=warehouse.location)
     assert_sorted_part_by_part(warehouse)
+
+
+def test_cutting_up_a_large_row_group_keeps_every_trip_and_leaves_nothing_behind(spark, row_group, warehouse):
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        settings = spark.conf.getAll
+        trips = load_trusted(spark, row_group, location=warehouse)
+        assert spark.conf.getAll == settings
+    assert_sorted_part_by_part(warehouse)
+    assert_same_rows(tuples(trips.drop("trip_id")), tuples(trusted_trips(read_raw(spark, row_group))))
+    assert not list(Path(shared_folder(spark)).glob("pieces-*"))
+
+
+def test_a_failure_while_cutting_up_a_task_keeps_the_stored_trips(spark, row_group, warehouse):
+    trips = load_trusted(spark, row_group, location=warehouse)
+    stored = tuples(trips)
+    last_fails = F.when(F.col("trip_id") == max(stored)[0], F.raise_error("made-up fault")).otherwise(0)
+    with pytest.raises(Exception, match="made-up fault"):
+        warehouse.trusted.table.replace(trips, trips.coalesce(1).withColumn("total_amount", last_fails))
+    assert_same_rows(tuples(warehouse.trusted.read()), stored)
+    assert not list(Path(shared_folder(spark)).glob("pieces-*"))
+
+
+def test_trips_are_written_only_once_if_no_task_has_too_many(spark, parts, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", PART_ROWS, raising=False)
+    _, stages = with_stages(spark, lambda: load_trusted(spark, parts, location=warehouse))
+    assert [stage.outputRecords() for stage in stages].count(PARTS * PART_ROWS) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_clean_trips",
+        "backfill_months",
+        "build_refined",
+        "check_not_null",
+        "check_unique_key",
+        "cluster_by_date",
+        "create_layers",
+        "describe_layers",
+        "failed_load_keeps_data",
+        "finalize_trusted",
+        "quarantine_rejects",
+        "reload_trusted_files",
+        "table_statistics",
+        "resume_trusted_load",
+    ],
+)
+def test_jobs_sort_a_large_row_group_in_several_tasks(spark, row_group, warehouse, name):
+    all_jobs()[name](spark, row_group, location=warehouse.location)
+    assert_sorted_part_by_part(warehouse)
