@@ -1,6 +1,7 @@
 """More input makes more tasks, not larger ones. All trips here are made up for the tests."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -20,7 +21,7 @@ from meterhouse.session import session_settings, shared_folder
 from meterhouse.sources.inputs import INPUT_TABLES, read_raw
 from meterhouse.streaming.layers import stream_clean_trips
 from meterhouse.trips.cleaning import trusted_trips
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import trip, write_inputs, write_part
 
 PARTS, PART_ROWS = 6, 500
@@ -48,6 +49,23 @@ def row_group(tmp_path, monkeypatch):
     return write_inputs(tmp_path / "inputs", raw_trips=map(trip, pickups), reissued_trips=reissued)
 
 
+@pytest.fixture
+def interleaved(tmp_path, monkeypatch):
+    """Writes one row group whose rows take turns among as many source files as a task keeps open."""
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", PART_ROWS)
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 3 * PART_ROWS)
+    months = (divmod(row % session.OPEN_FILES_PER_TASK, 12) for row in range(PARTS * PART_ROWS))
+    files = [f"yellow_tripdata_{2022 + year}-{month + 1:02d}.parquet" for year, month in months]
+    return lambda **values: write_inputs(tmp_path / "inputs", raw_trips=[trip(file=file, **values) for file in files])
+
+
+def assert_written_part_by_part(layer) -> None:
+    rows_by_task = Counter()
+    for file in Path(layer.table.path.removeprefix("file:")).glob("*/*.parquet"):
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert list(rows_by_task.values()) == [PART_ROWS] * PARTS
+
+
 def assert_sorted_part_by_part(warehouse) -> None:
     files = Path(warehouse.trusted.table.path.removeprefix("file:")).glob("*/*.parquet")
     dates = [pq.read_table(file, columns=["pickup_date"])["pickup_date"].to_pylist() for file in files]
@@ -194,3 +212,14 @@ def test_trips_are_written_only_once_if_no_task_has_too_many(spark, parts, wareh
 def test_jobs_sort_a_large_row_group_in_several_tasks(spark, row_group, warehouse, name):
     all_jobs()[name](spark, row_group, location=warehouse.location)
     assert_sorted_part_by_part(warehouse)
+
+
+def test_new_layers_take_many_interleaved_files_in_small_tasks(spark, interleaved, warehouse):
+    job, inputs, settings = all_jobs()["create_layers"], interleaved(), spark.conf.getAll
+    counts = job(spark, inputs, location=warehouse)
+    assert spark.conf.getAll == settings
+    assert_matches_sql(counts, job, inputs)
+    assert_written_part_by_part(warehouse.raw)
+    raw = read_raw(spark, inputs)
+    assert_same_rows(tuples(warehouse.raw.read().select(*raw.columns)), tuples(raw))
+    assert not list(Path(shared_folder(spark)).glob("pieces-*"))
