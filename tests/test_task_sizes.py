@@ -223,3 +223,9 @@ def test_new_layers_take_many_interleaved_files_in_small_tasks(spark, interleave
     raw = read_raw(spark, inputs)
     assert_same_rows(tuples(warehouse.raw.read().select(*raw.columns)), tuples(raw))
     assert not list(Path(shared_folder(spark)).glob("pieces-*"))
+
+
+def test_the_null_check_takes_many_interleaved_files_in_small_tasks(spark, interleaved, warehouse):
+    job, inputs = all_jobs()["check_not_null"], interleaved()
+    assert_matches_sql(job(spark, inputs, location=warehouse), job, inputs)
+    assert_written_part_by_part(warehouse.raw)
