@@ -235,3 +235,9 @@ def test_described_layers_take_many_interleaved_files_in_small_tasks(spark, inte
     tables = all_jobs()["describe_layers"](spark, interleaved(), location=warehouse).collect()
     assert [table.row_count for table in tables if table.layer != "refined"] == [PARTS * PART_ROWS] * 2
     assert_written_part_by_part(warehouse.raw)
+
+
+def test_the_quarantine_takes_many_interleaved_files_in_small_tasks(spark, interleaved, warehouse):
+    job, inputs = all_jobs()["quarantine_rejects"], interleaved(miles=0.0)
+    assert_matches_sql(job(spark, inputs, location=warehouse), job, inputs)
+    assert_written_part_by_part(warehouse.quarantine)
