@@ -241,3 +241,9 @@ def test_the_quarantine_takes_many_interleaved_files_in_small_tasks(spark, inter
     job, inputs = all_jobs()["quarantine_rejects"], interleaved(miles=0.0)
     assert_matches_sql(job(spark, inputs, location=warehouse), job, inputs)
     assert_written_part_by_part(warehouse.quarantine)
+
+
+def test_a_backfill_takes_many_interleaved_files_in_small_tasks(spark, interleaved, warehouse):
+    files = all_jobs()["backfill_months"](spark, interleaved(), location=warehouse).collect()
+    assert sum(file.raw_rows for file in files) == sum(file.trusted_rows for file in files) == PARTS * PART_ROWS
+    assert_written_part_by_part(warehouse.raw)
