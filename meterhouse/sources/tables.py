stream_zone_busy_spells: shuffle a batch's slots once, by day

Symptom: The stream took 887 CPU seconds a GB on 3 million trips, and with 211 shuffle partitions it did not get through 300,000 trips in 120 s.
Evidence: Spark turns adaptive execution off in a stream with state and drops the rebalance hint, so all 12 state partitions wrote a file for every day (46 task seconds); 1,092 tasks then read those files straight back, and two more shuffles chained and stored the spells.
Fix: Slots are partitioned by day, in time order, before they are stored, and that layout also serves for chaining and for writing the spells; only days that already had slots are read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2447 -> 628 s, shuffle 0.83 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.57 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2925 -> 1003 s, shuffle 3.15 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.11 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2496 -> 622 s, shuffle 0.76 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.57 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -104,6 +104,14 @@ class KeyedTable(Table):
         """The partitions in which the given keys belong."""
         return {row[0] for row in keys.select(self.partition_value).distinct().collect()}
 
+    def stored_partitions(self) -> set[str]:
+        """The partitions that have been written, from one listing of the table's folder."""
+        file_system, root = hadoop_path(self.spark, self.path)
+        if not file_system.exists(root):
+            return set()
+        names, prefix = (each.getPath().getName() for each in file_system.listStatus(root)), f"{self.partition}="
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """All rows of some partitions, without listing the others."""
         folders = self._stored_folders(partitions)

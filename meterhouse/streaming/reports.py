@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import MICROS_PER_MINUTE, elapsed_micros, from_epoch_micros, slot_micros
 from meterhouse.functions.exact import total
+from meterhouse.operators.joins import join_lookup
 from meterhouse.plans.reports.days import daily_figures
 from meterhouse.plans.reports.distance import miles_counts, miles_summary
 from meterhouse.plans.reports.longest import record_trips
@@ -95,19 +96,32 @@ class SpellTables:
         return self._spells.read().drop("day")
 
     def update(self, slots: DataFrame) -> None:
-        """Store changed slots, and chain the spells of their zones' days anew."""
+        """Store changed slots, and chain the spells of their zones' days anew.
+
+        One shuffle by day serves for chaining and for writing few data files; a day has at most 288 slots per zone.
+        The tables' own clustering needs adaptive execution, which Spark turns off in a stream with state.
+        """
         key, gap = list(self._spells.key), F.expr(f"INTERVAL {SPELL_GAP_MINUTES} MINUTES")
-        changed = self._slots.upsert(slots.withColumn("day", F.col("first_pickup").cast("date")))
+        tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_day = slots.withColumn("day", F.col("first_pickup").cast("date")).repartition(tasks, "day")
+        earlier = self._slots.stored_partitions()
+        # Slots that are in time order are much cheaper to sort into each zone's chain.
+        changed = self._slots.upsert(by_day.sortWithinPartitions("slot"))
         days = pin(changed.select(*key).distinct())
-        stored = self._slots.read_partitions(self._slots.partitions_of(days)).join(days, key, "semi")
-        spells = pin(chain_spells(stored, "day"))
+
+        # The batch has all slots of a day that is new to the table, so only the other days are read back.
+        reopened = {day for day in self._slots.partitions_of(days) if str(day) in earlier}
+        stored = join_lookup(self._slots.read_partitions(reopened), days, key, "semi")
+        new = changed.where(~self._slots.partition_value.isin(reopened))
+        spells = pin(chain_spells(stored.unionByName(new).repartition(tasks, "day"), "day"))
 
         is_end = (F.col("first_pickup") - gap).cast("date") != (F.col("last_pickup") + gap).cast("date")
         self._ends.replace(days, self._ends.clustered(spells.where(is_end)))
         zones = days.select("pickup_zone_id").distinct()
         overnight = chain_spells(self._ends.read().join(zones, "pickup_zone_id", "semi"))
-        final = spells.where(~is_end).unionByName(overnight, allowMissingColumns=True)
-        self._spells.replace(pin(days.unionByName(zones, allowMissingColumns=True)), self._spells.clustered(final))
+        overnight = self._spells.clustered(overnight.withColumn("day", F.lit(None).cast("date")))
+        final = spells.where(~is_end).unionByName(overnight)
+        self._spells.replace(pin(days.unionByName(zones, allowMissingColumns=True)), final)
 
 
 def stream_daily_series(
