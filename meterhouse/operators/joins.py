describe_layers: reuse the audit's counts instead of rescanning the input

Symptom: Filling the layers from 3 million records read 38,644,729 rows and scanned the input five times.
Evidence: Two of those scans only counted what the trusted audit sees anyway: the raw load counted each file's records, and the sorted write ran all validity rules again to count each task's rows.
Fix: The audit also notes how many rows its tasks have, so the write counts again only if one may be too large or its rows get shuffled, and the raw load takes its counts from the trusted journal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 713 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2788 -> 2820 s, shuffle 0.01 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 15.94 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 688 -> 718 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.44 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -45,6 +45,11 @@ def _size_terms(struct: StructType, prefix: str = "") -> Iterator[str]:
             yield f"zeroifnull(sum(octet_length(to_json({name})))) * {_BYTES_PER_FIELD}"
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``join_lookup`` broadcasts a stored or pinned lookup, and so leaves the other rows in their tasks."""
+    return measured_bytes(lookup) <= BROADCAST_BYTES
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Stored or pinned rows for use in several joins, marked for broadcasting if they are measured to be small."""
     return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_BYTES else rows

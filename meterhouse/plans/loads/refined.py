@@ -16,6 +16,7 @@ from meterhouse.session import local_frame, run_together
 from meterhouse.sources.inputs import read_raw
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse import refined
+from meterhouse.warehouse.layer import LoadError
 from meterhouse.warehouse.layout import Location, Warehouse
 from meterhouse.warehouse.raw import load_deliveries
 
@@ -115,17 +116,20 @@ def describe_layers(
     layers = (warehouse.raw, warehouse.trusted)
     for layer in layers:
         layer.clear()
-    run_together(
-        spark,
-        [
-            lambda: load_deliveries(warehouse, raw),
-            lambda: load_trusted(spark, data_dir, location=warehouse, limits=limits),
-        ],
-    )
-    for layer in layers:
-        layer.entry.register()
-        layer.entry.analyze()
-    rebuild_reports(warehouse)
+    try:
+        load_trusted(spark, data_dir, location=warehouse, limits=limits)
+    except LoadError:
+        # The raw layer also takes the records that cannot be cleaned.
+        load_deliveries(warehouse, raw)
+        raise
+
+    def finish_layers() -> None:
+        load_deliveries(warehouse, raw, counted=warehouse.trusted.journal.read())
+        for layer in layers:
+            layer.entry.register()
+            layer.entry.analyze()
+
+    run_together(spark, [finish_layers, partial(rebuild_reports, warehouse)])
 
     listing = []
     for entry in (*(layer.entry for layer in layers), *map(warehouse.report, refined.REPORTS)):

@@ -1,5 +1,6 @@
 """Session set-up, the shared scratch folder, and small helpers that need a session."""
 
+import math
 import re
 import tempfile
 import threading
@@ -202,15 +203,17 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def bounded_tasks(rows: DataFrame) -> Iterator[DataFrame]:
+def bounded_tasks(rows: DataFrame, task_rows: float = math.inf) -> Iterator[DataFrame]:
     """The same rows for use inside the block, in ``small_tasks`` of at most ``MAX_TASK_ROWS`` each.
 
     Bytes alone do not bound a task: a row group can have any size, and similar rows compress to next to nothing.
     So each task's rows are counted, and if one has too many, all are streamed into small scratch files first.
+    If no small task can have more than ``task_rows``, and that is few enough, nothing needs counting.
     """
     spark = rows.sparkSession
     with small_tasks(spark), ExitStack() as held:
-        if not rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_TASK_ROWS).isEmpty():
+        crowded = rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_TASK_ROWS)
+        if task_rows > MAX_TASK_ROWS and not crowded.isEmpty():
             path = held.enter_context(_temporary_folder(spark, "pieces"))
             rows.write.option("maxRecordsPerFile", SMALL_TASK_ROWS).parquet(path)
             # Opening a file costs a whole task's bytes, so that no two are packed into one task again.

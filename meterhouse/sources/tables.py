@@ -4,6 +4,7 @@ All changes go through Spark's own writers, and any Parquet reader can use the f
 Parquet table, they expect one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -123,15 +124,18 @@ class KeyedTable(Table):
         """The stored rows of the given stored or pinned keys."""
         return self._matching(self.read_partitions(self.partitions_of(keys)), keys, "semi")
 
-    def replace(self, keys: DataFrame, rows: DataFrame, partitions: set[str] | None = None) -> None:
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, partitions: set[str] | None = None, task_rows: float = math.inf
+    ) -> None:
         """Make ``rows`` the only rows of ``keys``; a key without new rows is left with none.
 
         ``keys`` must be stored or pinned, and cover every row; pass their ``partitions`` if they are known.
         Keys that are all new to a partition are appended to it, so its stored data files stay untouched. Other
         partitions are staged and swapped in when all tasks have succeeded, so a failed job changes none of them.
+        A sorted table passes ``task_rows``, the most of ``rows`` that a task can have, on to ``bounded_tasks``.
         """
         if not self.exists():
-            self._swap_in(rows)
+            self._swap_in(rows, task_rows)
             return
 
         partitions = partitions or self.partitions_of(keys)
@@ -154,11 +158,12 @@ class KeyedTable(Table):
         if shared:
             neighbours = self._matching(self.read_partitions(shared), keys, "anti")
             rows = rows.selectExpr(*casts(self.columns)).unionByName(neighbours)
+            task_rows = math.inf
 
         # The swap passes over a partition for which nothing was written; its old files give it away.
         replaced_whole = partitions - shared
         old_files = set(self.read_partitions(replaced_whole).inputFiles())
-        self._swap_in(rows)
+        self._swap_in(rows, task_rows)
         if old_files:
             left_over = old_files.intersection(self.read_partitions(replaced_whole).inputFiles())
             for folder in {file.split("/")[-2] for file in left_over}:
@@ -222,14 +227,15 @@ class KeyedTable(Table):
         names = (f"/{self.partition}={value}" for value in sorted(partitions))
         return [self.path + name for name in names if file_system.exists(root.suffix(name))]
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def _swap_in(self, rows: DataFrame, task_rows: float = math.inf) -> None:
+        self._write(rows, "overwrite", task_rows, partitionOverwriteMode="dynamic")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, task_rows: float = math.inf, **options: str) -> None:
         if self.partition not in rows.columns:
             rows = rows.withColumn(self.partition, self.partition_value)
         rows = rows.selectExpr(*casts(self.columns), self.partition)
-        with unsorted_writes(rows.sparkSession), bounded_tasks(rows) if self.sort_by else nullcontext(rows) as rows:
+        in_tasks = bounded_tasks(rows, task_rows) if self.sort_by else nullcontext(rows)
+        with unsorted_writes(rows.sparkSession), in_tasks as rows:
             if self.sort_by:
                 rows = rows.sortWithinPartitions(*self.sort_by)
             rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition)

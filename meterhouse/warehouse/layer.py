@@ -1,6 +1,7 @@
 """A layer: a table that is loaded file by file, and the journal of those loads."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -11,10 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import join_lookup, skip_known
+from meterhouse.operators.joins import fits_broadcast, join_lookup, skip_known
 from meterhouse.operators.ordering import top_per_group
 from meterhouse.schemas import Columns
-from meterhouse.session import OPEN_FILES_PER_TASK, bounded_tasks, pin
+from meterhouse.session import OPEN_FILES_PER_TASK, bounded_tasks, pin, small_tasks
 from meterhouse.sources.catalog import CatalogEntry
 from meterhouse.sources.tables import KeyedTable, Table
 
@@ -79,14 +80,22 @@ class Wave:
     def accepted(self) -> DataFrame:
         return self.files.where("reason IS NULL")
 
+    @property
+    def _deliveries(self) -> DataFrame:
+        return self.accepted.select("source_file", "revision", "file_group")
+
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that belong to an accepted file and revision of this wave, with its ``file_group``."""
         first = min(group.first_file for group in self.groups)
         last = max(group.last_file for group in self.groups)
         # The join alone would be right; the range lets the scan skip other waves' row groups.
         nearby = rows.where(F.col("source_file").between(first, last))
-        delivery = ["source_file", "revision"]
-        return join_lookup(nearby, self.accepted.select(*delivery, "file_group"), delivery)
+        return join_lookup(nearby, self._deliveries, ["source_file", "revision"])
+
+    def task_rows(self) -> float:
+        """The most ``own_rows`` that a small task can have; infinite if they were not measured or get shuffled."""
+        most = max(group.task_rows for group in self.groups)
+        return most if math.isfinite(most) and fits_broadcast(self._deliveries) else math.inf
 
 
 class Layer:
@@ -147,7 +156,9 @@ class Layer:
         stray = self.read().where(F.col("trip_id") >= floor).agg(F.max("trip_id")).collect()[0][0]
         return floor if stray is None else stray + 1
 
-    def load(self, attempts: DataFrame, rows_of: Callable[[Wave], DataFrame], *, lined_up: bool = False) -> DataFrame:
+    def load(
+        self, attempts: DataFrame, rows_of: Callable[[Wave], DataFrame], *, lined_up: bool = False, sized: bool = False
+    ) -> DataFrame:
         """Replace the rows of some files, each all or nothing, and return the new journal entries.
 
         ``attempts`` has one row per file: ``source_file``, ``revision``, ``input_rows``, ``valid_rows``
@@ -156,8 +167,13 @@ class Layer:
         fails, each of its partitions is retried alone; ``LoadError`` follows once all others are in.
 
         Pass ``lined_up`` if the rows come in order of their files, in tasks that are already sized by rows.
+        Pass ``sized`` if ``attempts`` are yet to be computed from the same scan as the rows, and tell in ``task_rows``
+        how far into a task each file's rows reach. That spares a sorted table its own count of each task's rows.
         """
-        attempts = pin(attempts.withColumn("file_group", self.table.partition_value))
+        if not sized:
+            attempts = attempts.withColumn("task_rows", F.lit(math.inf))
+        with small_tasks(attempts.sparkSession) if sized else nullcontext():
+            attempts = pin(attempts.withColumn("file_group", self.table.partition_value))
         load_no = self._highest("load_no") + 1
         write = partial(self._write, rows_of=rows_of, lined_up=lined_up)
 
@@ -217,6 +233,7 @@ class Layer:
         """Cut the attempts into waves. Only one summary row per table partition is collected."""
         summaries = attempts.groupBy("file_group").agg(
             F.sum("input_rows").alias("input_rows"),
+            F.max("task_rows").alias("task_rows"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
             F.bool_or(F.isnull("reason")).alias("any_accepted"),
@@ -252,7 +269,7 @@ class Layer:
         # A task that runs out of open files sorts all its remaining rows. A sorted table bounds its tasks itself.
         needs_bound = len(partitions) >= OPEN_FILES_PER_TASK and not (lined_up or self.table.sort_by)
         with bounded_tasks(rows) if needs_bound else nullcontext(rows) as rows:
-            self.table.replace(wave.accepted, rows, partitions)
+            self.table.replace(wave.accepted, rows, partitions, wave.task_rows())
 
     def _commit(self, wave: Wave, write: Callable, load_no: int) -> None:
         entries = wave.files.withColumn("rows_before", F.lit(0))

@@ -23,19 +23,23 @@ def latest_per_file(deliveries: DataFrame) -> DataFrame:
     return top_per_group(deliveries, ["source_file"], [F.desc("revision")], 1).drop("place")
 
 
-def count_deliveries(rows: DataFrame) -> DataFrame:
-    """One load attempt per delivery in ``rows``. The raw layer refuses none."""
-    counts = rows.groupBy(*DELIVERY).agg(F.count("*").alias("input_rows"))
+def count_deliveries(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """One load attempt per delivery in ``rows``. The raw layer refuses none.
+
+    Each row is one record, or stands for as many as its column ``weight`` says.
+    """
+    counts = rows.groupBy(*DELIVERY).agg((F.sum(weight) if weight else F.count("*")).alias("input_rows"))
     return counts.withColumns({"valid_rows": F.col("input_rows"), "reason": F.lit(None).cast("string")})
 
 
-def load_deliveries(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def load_deliveries(warehouse: Warehouse, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Store each file's highest revision in ``rows``, unless the layer has it or a later one already.
 
-    Returns the journal entries.
+    Returns the journal entries. If each delivery's ``input_rows`` are ``counted`` already, ``rows`` are spared a scan.
     """
     rows = without_nan(as_deliveries(rows))
-    attempts = warehouse.raw.newer(latest_per_file(count_deliveries(rows)))
+    counts = count_deliveries(rows) if counted is None else count_deliveries(counted, "input_rows")
+    attempts = warehouse.raw.newer(latest_per_file(counts))
     return warehouse.raw.load(attempts, lambda wave: wave.own_rows(rows))
 
 

@@ -32,24 +32,35 @@ LOOKUP_COLUMNS = ("pickup_date", "dropoff_date", "distance_mi")
 
 
 def audit_deliveries(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """One load attempt per delivery, refused with a ``reason`` if a valid trip has a value too large."""
+    """One load attempt per delivery, refused with a ``reason`` if a valid trip has a value too large.
+
+    ``task_rows`` is the highest place that any of the delivery's records has among the rows of its task.
+    """
     checks = overflow_checks()
     overflowing = F.coalesce(*(F.when(check, index) for index, check in enumerate(checks.values())))
-    judged = as_deliveries(raw).select(*DELIVERY, is_valid(limits).alias("valid"), overflowing.alias("column_no"))
+    # The id counts a task's rows in its lower 33 bits.
+    place = F.monotonically_increasing_id() % 2**33 + 1
+    judged = as_deliveries(raw).select(
+        *DELIVERY, is_valid(limits).alias("valid"), overflowing.alias("column_no"), place.alias("place")
+    )
     reasons = F.lit([f"{name} of a valid trip overflows its column" for name in checks])
     return judged.groupBy(*DELIVERY).agg(
         F.count("*").alias("input_rows"),
         F.count_if("valid").alias("valid_rows"),
         F.get(reasons, F.min(F.when(F.col("valid"), F.col("column_no")))).alias("reason"),
+        F.max("place").alias("task_rows"),
     )
 
 
 def load_audited(
-    warehouse: Warehouse, attempts: DataFrame, raw: DataFrame, limits: Limits = DEFAULT_LIMITS
+    warehouse: Warehouse, attempts: DataFrame, raw: DataFrame, limits: Limits = DEFAULT_LIMITS, *, sized: bool = False
 ) -> DataFrame:
-    """Load some of ``audit_deliveries(raw)``, at most one per file, and return the journal entries."""
+    """Load some of ``audit_deliveries(raw)``, at most one per file, and return the journal entries.
+
+    Pass ``sized`` if ``raw`` is a plain scan and the audit has not run yet; it then measures the write's tasks too.
+    """
     layer, raw = warehouse.trusted, as_deliveries(raw)
-    return layer.load(attempts, lambda wave: new_trips(wave.own_rows(raw), limits, layer.next_trip_id()))
+    return layer.load(attempts, lambda wave: new_trips(wave.own_rows(raw), limits, layer.next_trip_id()), sized=sized)
 
 
 def load_unfinished(
