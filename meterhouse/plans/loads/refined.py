describe_layers: let three reports share the daily pass over the trips

Symptom: After the loads, building the reports read the whole trusted table four times, in build_refined and refresh_warehouse too.
Evidence: The volume report counted 2,912,059 trips that the daily series also counts, and the longest-trips report compared all of them, eight columns wide, to keep two.
Fix: The daily pass also takes each day's highest distance and duration; the volume report adds up its counts, and the longest trips are looked for only on the record days, which the date-sorted files can skip to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 713 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2788 -> 2820 s, shuffle 0.01 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 15.94 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 688 -> 718 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.44 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from meterhouse.plans.loads.trusted import load_trusted
 from meterhouse.plans.reports.days import REPORT_DAY, activity_on, daily_figures
 from meterhouse.plans.reports.distance import describe_distance
-from meterhouse.plans.reports.longest import record_trips
+from meterhouse.plans.reports.longest import highest_measures, record_contenders, record_trips
 from meterhouse.plans.reports.volume import volume_of_loads
 from meterhouse.schemas import TRUSTED_COLUMNS
-from meterhouse.session import local_frame, run_together
+from meterhouse.session import local_frame, pin, run_together
 from meterhouse.sources.inputs import read_raw
 from meterhouse.trips.validity import DEFAULT_LIMITS, Limits
 from meterhouse.warehouse import refined
@@ -50,18 +50,20 @@ def rebuild_reports(warehouse: Warehouse, day: date = REPORT_DAY) -> None:
     """Replace, register and analyze the five reports, from the stored trusted table.
 
     The raw rows are those that its files were cleaned from, as journalled, whichever job or stream loaded them.
+    The pass that sums up each day also counts the trips, and tells on which days to look for the longest.
     """
     trips = warehouse.trusted.read()
+    days = pin(daily_figures(trips, *highest_measures()))
     recipes = [
-        (refined.VOLUME_SUMMARY, partial(volume_of_loads, warehouse.trusted.finished())),
-        (refined.DAY_ACTIVITY, partial(activity_on, day=day)),
-        (refined.LONGEST_TRIPS, record_trips),
-        (refined.DISTANCE_PROFILE, describe_distance),
-        (refined.DAILY_SERIES, daily_figures),
+        (refined.VOLUME_SUMMARY, lambda: volume_of_loads(warehouse.trusted.finished(), days)),
+        (refined.DAY_ACTIVITY, lambda: activity_on(trips, day)),
+        (refined.LONGEST_TRIPS, lambda: record_trips(record_contenders(trips, days))),
+        (refined.DISTANCE_PROFILE, lambda: describe_distance(trips)),
+        (refined.DAILY_SERIES, lambda: days),
     ]
 
     def rebuild(report: refined.Report, compute) -> None:
-        warehouse.store_report(report, compute(trips))
+        warehouse.store_report(report, compute())
         entry = warehouse.report(report)
         entry.register()
         entry.analyze()

@@ -32,9 +32,9 @@ def activity_on(trips: DataFrame, day: date = REPORT_DAY) -> DataFrame:
     return counts.select(F.lit(day).alias("report_date"), "*", F.current_timestamp().alias("computed_at"))
 
 
-def daily_figures(trips: DataFrame) -> DataFrame:
-    """The headline figures of each pickup date that has trips."""
-    return trip_figures(trip_sums(trips, "pickup_date"))
+def daily_figures(trips: DataFrame, *extra: Column) -> DataFrame:
+    """The headline figures of each pickup date that has trips, and any ``extra`` aggregates."""
+    return trip_figures(trip_sums(trips, "pickup_date", extra=extra))
 
 
 def crossings_by_day(trips: DataFrame) -> DataFrame:

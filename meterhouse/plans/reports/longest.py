@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.ordering import top_per_group
@@ -46,6 +46,21 @@ def record_trips(
     return records.where("trip IS NOT NULL").select(*by, "criterion", "trip.*").drop("rank")
 
 
+def highest_measures() -> list[Column]:
+    """Aggregates: the highest value of each measure that trips are ranked by, under the measure's own name."""
+    return [F.max(measure).alias(measure) for measure in CRITERIA.values()]
+
+
+def record_contenders(trips: DataFrame, days: DataFrame) -> DataFrame:
+    """The trips among which the overall ``record_trips`` are, given each pickup date's ``highest_measures``.
+
+    The filter lets a stored table skip the other days. Nulls rank first, so trips that have one stay in.
+    """
+    dates = [record.pickup_date for record in record_trips(days, fields=["pickup_date"]).collect()]
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in ("pickup_date", *CRITERIA.values())))
+    return trips.where(F.col("pickup_date").isin(dates) | has_null)
+
+
 def daily_longest(trips: DataFrame, k: int = 3) -> DataFrame:
     """Each pickup date's ``k`` trips with the most miles. A task sends on at most ``k`` trips of a day."""
     order = [F.desc("distance_mi"), "pickup_ts", "dropoff_ts", "total_amount"]

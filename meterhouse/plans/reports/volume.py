@@ -16,10 +16,11 @@ def volume_of_layers(raw: DataFrame, trips: DataFrame) -> DataFrame:
     return _with_discards(raw.agg(F.count("*").alias("raw_rows")).withColumn("trusted_rows", trusted_rows))
 
 
-def volume_of_loads(entries: DataFrame, trips: DataFrame) -> DataFrame:
-    """The volume report of stored trips, and of the journal entries of the files that they came from."""
+def volume_of_loads(entries: DataFrame, days: DataFrame) -> DataFrame:
+    """The volume report of stored trips, from their daily figures and the journal entries of their files."""
     raw_rows = F.zeroifnull(F.sum("input_rows")).alias("raw_rows")
-    return _with_discards(entries.agg(raw_rows).withColumn("trusted_rows", trips.agg(F.count("*")).scalar()))
+    trusted_rows = days.agg(F.zeroifnull(F.sum("trips"))).scalar()
+    return _with_discards(entries.agg(raw_rows).withColumn("trusted_rows", trusted_rows))
 
 
 def volume_of_raw(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

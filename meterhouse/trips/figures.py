@@ -1,5 +1,7 @@
 """The headline figures of a group of trips, in two steps so that partial sums can be merged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ TRIP_SUM_COLUMNS: Columns = {
 }
 
 
-def trip_sums(trips: DataFrame, *by: Column | str) -> DataFrame:
-    """The ``TRIP_SUM_COLUMNS`` of each group of trusted trips."""
+def trip_sums(trips: DataFrame, *by: Column | str, extra: Sequence[Column] = ()) -> DataFrame:
+    """The ``TRIP_SUM_COLUMNS`` of each group of trusted trips, and any ``extra`` aggregates."""
     return trips.groupBy(*by).agg(
         F.count("*").alias("trips"),
         total(hundredths(trips, "distance_mi")).alias("total_distance_mi"),
         total(hundredths(trips, "duration_min")).alias("total_duration_min"),
         total(hundredths(trips, "total_amount")).alias("revenue"),
+        *extra,
     )
 
 

@@ -4,11 +4,18 @@ from collections.abc import Callable
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse import LoadError, session
 from meterhouse.operators import joins
-from meterhouse.plans.loads.refined import describe_layers
+from meterhouse.plans.loads.refined import describe_layers, rebuild_reports
 from meterhouse.plans.loads.trusted import load_trusted
+from meterhouse.plans.reports.days import daily_figures
+from meterhouse.plans.reports.longest import highest_measures, record_contenders, record_trips
+from meterhouse.plans.reports.volume import volume_of_layers
+from meterhouse.sources.inputs import read_raw
+from meterhouse.trips.cleaning import trusted_trips
+from meterhouse.warehouse.refined import DAILY_SERIES, LONGEST_TRIPS, VOLUME_SUMMARY
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import month_file, trip, write_inputs, write_part
 
@@ -77,3 +84,30 @@ def test_small_tasks_that_a_shuffle_brings_together_are_still_cut_up(spark, tmp_
     with session.session_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
         trips = load_trusted(spark, str(tmp_path))
     assert trips.count() == 300 and largest_file(trips) <= 100
+
+
+def test_five_reports_read_all_trips_only_twice(spark, tmp_path, warehouse):
+    load_trusted(spark, write_inputs(tmp_path / "inputs", raw_trips=[trip(), trip("2022-02-02")]), location=warehouse)
+    plans = [plan for plan in plans_run(spark, lambda: rebuild_reports(warehouse)) if "trusted/trips" in plan]
+    assert sum("EqualTo(pickup_date" not in plan for plan in plans) == 2
+
+
+def test_reports_that_share_a_pass_equal_those_from_all_trips(spark, data_dir, warehouse):
+    describe_layers(spark, data_dir, location=warehouse)
+    trips = warehouse.trusted.read()
+    for report, expected in (
+        (VOLUME_SUMMARY, volume_of_layers(warehouse.raw.read(), trips).drop("computed_at")),
+        (LONGEST_TRIPS, record_trips(trips)),
+        (DAILY_SERIES, daily_figures(trips)),
+    ):
+        assert_same_rows(tuples(warehouse.report(report).table.read().select(*expected.columns)), tuples(expected))
+
+
+@pytest.mark.parametrize("blank", ["total_amount", "pickup_date", "distance_mi", "duration_min"])
+def test_contenders_hold_the_records_despite_ties_repeats_and_nulls(spark, tmp_path, blank):
+    rows = [trip(f"2022-02-0{day}", miles=9.0 if day > 2 else 1.0, seconds=600 * min(day, 2)) for day in range(1, 6)]
+    trips = trusted_trips(read_raw(spark, write_inputs(tmp_path, raw_trips=rows * 2)))
+    trips = trips.withColumn(blank, F.when(F.day("pickup_ts") != 5, F.col(blank)))
+    contenders = record_contenders(trips, daily_figures(trips, *highest_measures()))
+    assert contenders.count() < trips.count()
+    assert_same_rows(tuples(record_trips(contenders)), tuples(record_trips(trips)))
